@@ -28,7 +28,7 @@ def parse_dmy_date(text, century_cut: int = CENTURY_CUT) -> Column:
     yy_num = F.when(yy != "", yy.cast("int"))
     year = F.when(yy_num < century_cut, yy_num + 2000).otherwise(yy_num + 1900)
     iso = F.concat_ws("-", year.cast("string"), month, day)
-    return F.when(t.rlike(DMY_PATTERN), F.try_to_date(iso, F.lit("y-M-d")))
+    return F.when(t.rlike(DMY_PATTERN), F.try_to_date(iso, "y-M-d"))
 
 
 def monday_week_number(date) -> Column:
