@@ -11,10 +11,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopwise.plans.clickstream import MONTHLY_VISITS_SQL
+from shopwise.plans.funnel import PRODUCT_FUNNEL_COMPLETE_SQL
+from shopwise.plans.sqltext import ENRICHED_EVENTS_CTE
 from shopwise.session import new_run_folder
 from shopwise.sources import read_tables
 from shopwise.streaming import jobs
 
+# Once every row is consumed, each stream equals a batch statement.
+STREAM_INGEST_WEB_EVENTS_SQL = "SELECT * FROM web_events"
+STREAM_PRODUCT_FUNNEL_SQL = PRODUCT_FUNNEL_COMPLETE_SQL
+STREAM_MONTHLY_VISITS_SQL = MONTHLY_VISITS_SQL
+STREAM_RUNNING_BALANCES_SQL = """
+SELECT customer_id,
+       CAST(SUM(CASE WHEN txn_type = 'deposit' THEN 1 ELSE -1 END * COALESCE(txn_amount, 0)) AS BIGINT)
+         AS balance,
+       COUNT(*) AS txn_count, MAX(txn_date) AS last_txn_date
+FROM customer_transactions GROUP BY customer_id"""
+STREAM_HOURLY_PAGE_VIEWS_SQL = f"""
+WITH {ENRICHED_EVENTS_CTE}
+SELECT date_trunc('hour', event_time) AS window_start, page_name, COUNT(*) AS views
+FROM e WHERE event_name = 'Page View' GROUP BY 1, 2"""
+
 
 def _source(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return jobs.stream_source(spark, folder, table, glob=f"{table}.parquet")
