@@ -1,8 +1,11 @@
 """Reading raw tables under declared schemas, and storing results.
 
-Reads are plain Parquet scans: Spark prunes columns and pushes filters into
-them. The schema check runs on the file footer before any task starts, so a
-column that does not fit its declared type fails the job up front.
+Reads are plain Parquet scans under the declared schema, so Spark skips
+schema inference, prunes columns and pushes filters into the scan; a file
+column whose type cannot be read as declared fails the scan. The strict
+check used by the loading jobs also compares the file footers with the
+declared schema before any task starts, so a missing column or one that
+does not fit fails the job up front.
 """
 
 from __future__ import annotations
@@ -60,9 +63,16 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read raw table ``name`` from ``folder`` under its declared schema."""
-    return conform(spark.read.parquet(table_path(folder, name)), declared_schema(name), name)
+def read_table(spark: SparkSession, folder: str, name: str, strict: bool = False) -> DataFrame:
+    """Read raw table ``name`` from ``folder`` under its declared schema.
+
+    With ``strict``, the file's own schema is checked against the declared
+    one first (see :func:`conform`).
+    """
+    path = table_path(folder, name)
+    if strict:
+        return conform(spark.read.parquet(path), declared_schema(name), name)
+    return spark.read.schema(declared_schema(name)).parquet(path)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -119,7 +129,7 @@ def load_typed_tables(spark: SparkSession, folder: str, names, database: str,
     """
     counts = []
     for name in names:
-        raw = read_table(spark, folder, name)
+        raw = read_table(spark, folder, name, strict=True)
         stored = replace_table(raw, name, database, f"{warehouse}/{database}.db/{name}")
         counts.append(stored.select(F.lit(name).alias("table_name"),
                                     F.count(F.lit(1)).alias("row_count")))
