@@ -141,32 +141,48 @@ def purchasing_visit_ids(ev: DataFrame) -> DataFrame:
             .select("visit_id").distinct())
 
 
-def top_purchased_products(ev: DataFrame, k: int = 3,
-                           exclude=NON_PRODUCT_PAGES) -> DataFrame:
-    """The ``k`` pages with most cart adds in purchasing visits (ties by name)."""
-    from shopwise.operators.funnel import visit_page_counts
-
-    counts = (visit_page_counts(ev, ["page_name"])
-              .where(~F.col("page_name").isin(list(exclude)))
-              .groupBy("page_name")
-              .agg(F.sum(F.when(F.col("visit_purchased"), F.col("adds")).otherwise(0)).alias("c")))
-    return counts.where(F.col("c") > 0).orderBy(F.desc("c"), F.asc("page_name")).limit(k)
-
-
-def purchasing_visits(ev: DataFrame) -> DataFrame:
+def top_purchased_products(ev: DataFrame, k: int | None = 3, exclude=NON_PRODUCT_PAGES,
+                           attribution: str = "visit") -> DataFrame:
+    """The ``k`` most bought products, ties by name (all of them when ``k`` is None).
+
+    With ``attribution="visit"`` a product is bought when it was added to the
+    cart in a visit that purchases (c counts those adds). With
+    ``attribution="event"`` only Purchase events on the product's own page
+    count; since purchases are recorded on the confirmation page, this form is
+    usually empty and is kept for comparison with reports that counted that way.
+    """
+    if attribution == "event":
+        counts = (ev.where(_is(PURCHASE) & ~F.col("page_name").isin(list(exclude))
+                           & F.col("product_id").isNotNull())
+                  .groupBy("page_name").agg(F.count(F.lit(1)).alias("c")))
+    elif attribution == "visit":
+        from shopwise.operators.funnel import visit_page_counts
+
+        counts = (visit_page_counts(ev, ["page_name"])
+                  .where(~F.col("page_name").isin(list(exclude)))
+                  .groupBy("page_name")
+                  .agg(F.sum(F.when(F.col("visit_purchased"), F.col("adds")).otherwise(0)).alias("c")))
+    else:
+        raise ValueError("attribution is 'visit' or 'event'")
+    ranked = counts.where(F.col("c") > 0).orderBy(F.desc("c"), F.asc("page_name"))
+    return ranked if k is None else ranked.limit(k)
+
+
+def purchasing_visits(ev: DataFrame, event_identifier: DataFrame,
+                      page_hierarchy: DataFrame) -> DataFrame:
     """The first event of every visit that contains a purchase.
 
     First is the lowest sequence number, then the earliest time, page id and
-    event code. One grouped aggregation does it: each task keeps only its
-    best row per visit before the shuffle.
+    event code. One grouped aggregation keeps only those ordering fields (each
+    task keeps its best row per visit before the shuffle); the names and page
+    details are attached afterwards from the lookups, one row per visit.
     """
-    ordered = F.struct(*[F.col(c) for c in
-                         ("sequence_number", "event_time", "page_id", "event_type",
-                          "cookie_id", "event_name", "page_name", "product_category", "product_id")])
+    first = F.struct(*[F.col(c) for c in
+                       ("sequence_number", "event_time", "page_id", "event_type", "cookie_id")])
     per_visit = (ev.where(F.col("visit_id").isNotNull()).groupBy("visit_id")
-                 .agg(F.max(_is(PURCHASE)).alias("_buy"), F.min(ordered).alias("_first")))
-    return (per_visit.where("_buy")
-            .select("visit_id", *[F.col(f"_first.{c}").alias(c) for c in ENRICHED_COLUMNS[1:]]))
+                 .agg(F.max(_is(PURCHASE)).alias("_buy"), F.min(first).alias("_first"))
+                 .where("_buy").select("visit_id", "_first.*"))
+    return enrich_events(per_visit, event_identifier, page_hierarchy)
 
 
 def cart_or_purchase_events(ev: DataFrame) -> DataFrame:

@@ -39,30 +39,58 @@ CLEAN_COLUMNS = ["week_date", "week_number", "month_number", "calendar_year", "r
                  "avg_transaction"]
 
 
+def normalize_week_date(raw: DataFrame) -> DataFrame:
+    """Replace the ``d/M/yy`` week_date text with a DATE (bad text becomes NULL)."""
+    return raw.withColumn("week_date", parse_dmy_date(F.col("week_date")))
+
+
+def add_week_number(df: DataFrame) -> DataFrame:
+    """Add week_number: the Monday-based week of the calendar year, 0 to 53."""
+    return df.withColumn("week_number", monday_week_number(F.col("week_date")))
+
+
+def add_month_number(df: DataFrame) -> DataFrame:
+    """Add month_number, 1 to 12."""
+    return df.withColumn("month_number", F.month("week_date").cast("int"))
+
+
+def add_calendar_year(df: DataFrame) -> DataFrame:
+    """Add calendar_year."""
+    return df.withColumn("calendar_year", F.year("week_date").cast("int"))
+
+
+def add_age_band(df: DataFrame) -> DataFrame:
+    """Add age_band from the segment code."""
+    return df.withColumn("age_band", age_band(F.col("segment")))
+
+
+def add_demographic(df: DataFrame) -> DataFrame:
+    """Add demographic from the segment code."""
+    return df.withColumn("demographic", demographic(F.col("segment")))
+
+
+def add_avg_transaction(df: DataFrame) -> DataFrame:
+    """Add avg_transaction: sales per transaction to 2 places, NULL without transactions."""
+    return df.withColumn("avg_transaction", rounded_ratio("sales", "transactions", 2))
+
+
 def clean_weekly_sales(raw: DataFrame) -> DataFrame:
     """Parse the week date, add calendar numbers, labels and the average transaction.
 
     One output row per input row. Bad week_date text becomes NULL (with NULL
     calendar numbers) and the row stays. Columns beyond the known ones pass
-    through at the end.
+    through at the end. The steps chain into a single projection.
     """
-    week_date = parse_dmy_date(F.col("week_date"))
     known = {"week_date", "region", "platform", "segment", "customer_type", "transactions", "sales"}
     extra = [c for c in raw.columns if c not in known]
-    parsed = raw.withColumn("week_date", week_date)
-    return parsed.select(
-        "week_date",
-        monday_week_number(F.col("week_date")).alias("week_number"),
-        F.month("week_date").cast("int").alias("month_number"),
-        F.year("week_date").cast("int").alias("calendar_year"),
-        "region", "platform", "segment",
-        age_band(F.col("segment")).alias("age_band"),
-        demographic(F.col("segment")).alias("demographic"),
-        "customer_type",
-        F.col("transactions").cast("int").alias("transactions"),
-        F.col("sales").cast("bigint").alias("sales"),
-        rounded_ratio("sales", "transactions", 2).alias("avg_transaction"),
-        *extra)
+    typed = raw.withColumns({"transactions": F.col("transactions").cast("int"),
+                             "sales": F.col("sales").cast("bigint")})
+    steps = (normalize_week_date, add_week_number, add_month_number, add_calendar_year,
+             add_age_band, add_demographic, add_avg_transaction)
+    out = typed
+    for step in steps:
+        out = out.transform(step)
+    return out.select(*CLEAN_COLUMNS, *extra)
 
 
 def dated(ws: DataFrame) -> DataFrame:

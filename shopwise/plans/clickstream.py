@@ -183,7 +183,8 @@ def top_purchased_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def purchasing_visits(spark: SparkSession, folder: str) -> DataFrame:
     """The first event of each purchasing visit."""
-    return ops.purchasing_visits(enriched(spark, folder))
+    event_identifier, page_hierarchy = read_tables(spark, folder, "event_identifier", "page_hierarchy")
+    return ops.purchasing_visits(enriched(spark, folder), event_identifier, page_hierarchy)
 
 
 def cart_or_purchase_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -139,6 +139,25 @@ def load_typed_tables(spark: SparkSession, folder: str, names, database: str,
     return out
 
 
+def backfill_columns(df: DataFrame, exprs: dict, after: str | None = None) -> DataFrame:
+    """Add, rewrite or retype columns in one projection.
+
+    ``exprs`` maps column names to Column expressions. Existing columns are
+    replaced where they stand; new ones are inserted after column ``after``
+    (at the end when it is None), in the order given. Tables stored as files
+    are not changed in place: store the result as a new table.
+    """
+    new = [name for name in exprs if name not in df.columns]
+    out = []
+    for name in df.columns:
+        out.append(exprs[name].alias(name) if name in exprs else F.col(name))
+        if name == after:
+            out.extend(exprs[n].alias(n) for n in new)
+    if after is None or after not in df.columns:
+        out.extend(exprs[n].alias(n) for n in new)
+    return df.select(*out)
+
+
 def preview(df: DataFrame, order_by: list, n: int | None = 5) -> DataFrame:
     """First ``n`` rows in a total order (all rows when ``n`` is None).
 

@@ -316,7 +316,8 @@ def test_click_measures(shop):
                                                                ("Checkout", 3)]
     top = [tuple(r) for r in cs.top_purchased_products(ev, 3).collect()]
     assert top == [("Abalone", 1), ("Crab", 1), ("Lobster", 1)]
-    first = rows(cs.purchasing_visits(ev), "visit_id", "sequence_number", "page_name")
+    assert cs.top_purchased_products(ev, None, attribution="event").count() == 0
+    first = rows(cs.purchasing_visits(ev, ei, ph), "visit_id", "sequence_number", "page_name")
     assert first == [("v1", 1, "Home Page"), ("v4", 1, "Home Page")]
 
 

@@ -81,3 +81,16 @@ def test_append_by_name_keeps_duplicates_and_fails_cleanly(spark):
     with pytest.raises(SchemaMismatch):
         append_rows(bad, "purchases_target", "appends", f"{folder}/target")
     assert spark.read.parquet(f"{folder}/target").count() == 7
+
+
+def test_backfill_columns_places_and_retypes(spark):
+    from pyspark.sql import functions as F
+    from shopwise.sources import backfill_columns
+
+    df = spark.createDataFrame([("1/2/20", 3, 9)], "week_date STRING, transactions INT, sales BIGINT")
+    out = backfill_columns(df, {"transactions": F.col("transactions").cast("bigint"),
+                                "week_number": F.lit(5), "avg": F.col("sales") / F.col("transactions")},
+                           after="week_date")
+    assert out.columns == ["week_date", "week_number", "avg", "transactions", "sales"]
+    assert dict(out.dtypes)["transactions"] == "bigint"
+    assert out.first()["avg"] == 3.0
