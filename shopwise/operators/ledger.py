@@ -7,9 +7,8 @@ deposits add and purchases and withdrawals subtract).
 
 Scale notes. Allocation measures work on distinct rows; duplicates vanish in
 a partially aggregated ``distinct``. Stays need the allocations of one
-customer in order, a window partitioned by customer: allocations do not
-overlap, so a customer has at most one per day of history, which bounds the
-window's group. Balances aggregate transactions to (customer, month) first
+customer in order; they are ordered within (customer, month) blocks and the
+blocks are stitched together, so no window holds a whole customer. Balances aggregate transactions to (customer, month) first
 -- map-side, so a busy account shrinks to one row per month -- and only then
 order months per customer; months without transactions are produced by
 ``explode(sequence(...))`` from each active month up to the next one, without
@@ -74,12 +73,36 @@ def customer_stays(nodes: DataFrame) -> DataFrame:
 
     One row per stay: first start, last end (the open end if still open) and
     the number of allocations merged.
+
+    A customer's allocations are ordered within blocks of one month of start
+    dates, so no window holds more than a block of one customer. Each row
+    gets a break flag (it starts a new stay); the first row of a block is
+    compared with the last row of the customer's previous block, found with a
+    window over the (few) block summaries. A stay's id is the number of
+    breaks before it: the breaks of earlier blocks plus those inside the
+    block so far. Stays may span blocks; the final grouping merges them.
     """
-    order = Window.partitionBy("customer_id").orderBy("start_date", "end_date", "region_id", "node_id")
-    same = (F.lag("region_id").over(order).eqNullSafe(F.col("region_id"))
-            & F.lag("node_id").over(order).eqNullSafe(F.col("node_id")))
-    marked = allocations(nodes).withColumn("_new", F.when(same, 0).otherwise(1))
-    runs = marked.withColumn("_run", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    order = ["start_date", "end_date", "region_id", "node_id"]
+    rows = allocations(nodes).withColumn("_blk", F.trunc("start_date", "month"))
+    in_block = Window.partitionBy("customer_id", "_blk").orderBy(*order)
+    same_as_previous = (F.lag("region_id").over(in_block).eqNullSafe(F.col("region_id"))
+                        & F.lag("node_id").over(in_block).eqNullSafe(F.col("node_id")))
+    first_in_block = F.row_number().over(in_block) == 1
+    rows = (rows.withColumn("_brk", F.when(first_in_block | same_as_previous, 0).otherwise(1))
+            .withColumn("_local", F.sum("_brk").over(in_block.rowsBetween(Window.unboundedPreceding, 0))))
+    here = F.struct(*[F.col(c) for c in order])
+    blocks = rows.groupBy("customer_id", "_blk").agg(
+        F.min(here).alias("_first"), F.max(here).alias("_last"), F.sum("_brk").alias("_inner"))
+    by_block = Window.partitionBy("customer_id").orderBy("_blk")
+    previous = F.lag("_last").over(by_block)
+    continues = (previous["region_id"].eqNullSafe(F.col("_first.region_id"))
+                 & previous["node_id"].eqNullSafe(F.col("_first.node_id")))
+    blocks = blocks.withColumn("_open", F.when(previous.isNotNull() & continues, 0).otherwise(1))
+    blocks = blocks.withColumn(
+        "_before", F.coalesce(F.sum(F.col("_open") + F.col("_inner")).over(
+            by_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    runs = (rows.join(blocks.select("customer_id", "_blk", "_open", "_before"), ["customer_id", "_blk"])
+            .withColumn("_run", F.col("_before") + F.col("_open") + F.col("_local")))
     return (runs.groupBy("customer_id", "_run").agg(
         F.min("region_id").alias("region_id"),
         F.min("node_id").alias("node_id"),

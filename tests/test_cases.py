@@ -356,3 +356,22 @@ def test_funnel_invariant_with_odd_rows(spark, shop):
     assert counts["Lobster"]["abandoned"] + counts["Lobster"]["purchased"] == 1
     for r in counts.values():
         assert r["abandoned"] + r["purchased"] <= r["cart_adds"]
+
+
+def test_stays_across_month_blocks(spark):
+    # Made-up history: one stay crossing three months, then a move and a move back.
+    rows = [(9, 1, 1, D("2020-01-25"), D("2020-01-31")), (9, 1, 1, D("2020-02-01"), D("2020-02-10")),
+            (9, 1, 1, D("2020-02-11"), D("2020-03-05")), (9, 1, 2, D("2020-03-06"), D("2020-03-06")),
+            (9, 2, 2, D("2020-03-07"), D("2020-04-01")), (9, 1, 1, D("2020-04-02"), D("9999-12-31")),
+            (9, 1, 1, D("2020-04-02"), D("9999-12-31"))]
+    nodes = spark.createDataFrame(rows, "customer_id BIGINT, region_id BIGINT, node_id INT, "
+                                        "start_date DATE, end_date DATE")
+    assert rows_sorted(lg.customer_stays(nodes)) == [
+        (9, 1, 1, D("2020-01-25"), D("2020-03-05"), 3),
+        (9, 1, 1, D("2020-04-02"), D("9999-12-31"), 1),
+        (9, 1, 2, D("2020-03-06"), D("2020-03-06"), 1),
+        (9, 2, 2, D("2020-03-07"), D("2020-04-01"), 1)]
+
+
+def rows_sorted(df):
+    return sorted(tuple(r) for r in df.collect())
