@@ -140,6 +140,28 @@ def approx_reallocation_percentiles(nodes: DataFrame, regions: DataFrame,
     return ps.select("region_name", *[F.col("_p")[i].cast("int").alias(n) for i, n in enumerate(names)])
 
 
+def node_occupancy(nodes: DataFrame, regions: DataFrame) -> DataFrame:
+    """Customers allocated to each region and node at every month end.
+
+    Month ends run through the months in which allocations start; an open
+    allocation counts until the last of them. Each allocation is spread over
+    the month ends it covers (``explode(sequence(...))``, at most the months
+    of the table's span), and customers are counted per (month end, region,
+    node) with partial aggregation.
+    """
+    rows = allocations(nodes)
+    last_month = rows.agg(F.trunc(F.max("start_date"), "month")).scalar()
+    stop = F.least(F.trunc("end_date", "month"), last_month)
+    months = rows.where(F.trunc("start_date", "month") <= stop).select(
+        "customer_id", "region_id", "node_id", "end_date",
+                         F.explode(F.sequence(F.trunc("start_date", "month"), stop,
+                                              F.expr("INTERVAL 1 MONTH"))).alias("_m"))
+    covered = months.where(F.last_day("_m") <= F.col("end_date"))
+    return (covered.join(regions, "region_id")
+            .groupBy(F.last_day("_m").alias("month_end"), "region_name", "node_id")
+            .agg(F.count_distinct("customer_id").alias("customers")))
+
+
 def transaction_summary(txns: DataFrame) -> DataFrame:
     """Rows and total amount per transaction type."""
     return txns.groupBy("txn_type").agg(F.count(F.lit(1)).alias("txn_count"),

@@ -59,6 +59,18 @@ SELECT r.region_name,
        round(quantile_cont(a.end_date - a.start_date, 0.95), 2) AS p95
 FROM a JOIN regions r ON a.region_id = r.region_id GROUP BY r.region_name"""
 
+NODE_OCCUPANCY_SQL = """
+WITH a AS (SELECT DISTINCT * FROM customer_nodes),
+me AS (
+  SELECT last_day(CAST(unnest(generate_series(
+           CAST(date_trunc('month', MIN(start_date)) AS DATE),
+           CAST(date_trunc('month', MAX(start_date)) AS DATE), INTERVAL 1 MONTH)) AS DATE)) AS month_end
+  FROM a)
+SELECT me.month_end, r.region_name, a.node_id, COUNT(DISTINCT a.customer_id) AS customers
+FROM me JOIN a ON a.start_date <= me.month_end AND a.end_date >= me.month_end
+JOIN regions r ON a.region_id = r.region_id
+GROUP BY 1, 2, 3"""
+
 TRANSACTION_SUMMARY_SQL = """
 SELECT txn_type, COUNT(*) AS txn_count, CAST(SUM(txn_amount) AS BIGINT) AS total_amount
 FROM customer_transactions GROUP BY txn_type"""
@@ -180,6 +192,12 @@ def approx_reallocation_percentiles(spark: SparkSession, folder: str) -> DataFra
     return ops.approx_reallocation_percentiles(nodes, regions)
 
 
+def node_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers on each region and node at every month end, for capacity planning."""
+    nodes, regions = read_tables(spark, folder, "customer_nodes", "regions")
+    return ops.node_occupancy(nodes, regions)
+
+
 def transaction_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and amounts per transaction type."""
     (txns,) = read_tables(spark, folder, "customer_transactions")

@@ -13,6 +13,7 @@ CASES = [
     (lg.avg_merged_stay_days, lg.AVG_MERGED_STAY_DAYS_SQL),
     (lg.customer_stays, lg.CUSTOMER_STAYS_SQL),
     (lg.reallocation_percentiles, lg.REALLOCATION_PERCENTILES_SQL),
+    (lg.node_occupancy, lg.NODE_OCCUPANCY_SQL),
     (lg.transaction_summary, lg.TRANSACTION_SUMMARY_SQL),
     (lg.avg_deposits, lg.AVG_DEPOSITS_SQL),
     (lg.monthly_active_customers, lg.MONTHLY_ACTIVE_CUSTOMERS_SQL),
