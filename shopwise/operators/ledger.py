@@ -8,8 +8,9 @@ deposits add and purchases and withdrawals subtract).
 Scale notes. Allocation measures work on distinct rows; duplicates vanish in
 a partially aggregated ``distinct``. Stays need the allocations of one
 customer in order; they are ordered within (customer, month) blocks and the
-blocks are stitched together, so no window holds a whole customer. Balances aggregate transactions to (customer, month) first
--- map-side, so a busy account shrinks to one row per month -- and only then
+blocks are stitched together, so no window holds a whole customer.
+Balances aggregate transactions to (customer, month) first -- map-side, so
+a busy account shrinks to one row per month -- and only then
 order months per customer; months without transactions are produced by
 ``explode(sequence(...))`` from each active month up to the next one, without
 joining a calendar spine. Percentiles use Spark's exact ``percentile``, which
@@ -154,8 +155,8 @@ def node_occupancy(nodes: DataFrame, regions: DataFrame) -> DataFrame:
     stop = F.least(F.trunc("end_date", "month"), last_month)
     months = rows.where(F.trunc("start_date", "month") <= stop).select(
         "customer_id", "region_id", "node_id", "end_date",
-                         F.explode(F.sequence(F.trunc("start_date", "month"), stop,
-                                              F.expr("INTERVAL 1 MONTH"))).alias("_m"))
+        F.explode(F.sequence(F.trunc("start_date", "month"), stop,
+                             F.expr("INTERVAL 1 MONTH"))).alias("_m"))
     covered = months.where(F.last_day("_m") <= F.col("end_date"))
     return (covered.join(regions, "region_id")
             .groupBy(F.last_day("_m").alias("month_end"), "region_name", "node_id")
