@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopwise.functions import (
@@ -315,8 +315,3 @@ def combine_measures(df: DataFrame, key: str, groups: dict) -> DataFrame:
         outs.append(total.alias(name))
     return df.select(key, *outs)
 
-
-def weeks_spine(spark: SparkSession, first: dt.date, last: dt.date) -> DataFrame:
-    """Mondays from ``first`` to ``last``, as week_date."""
-    return spark.sql(
-        f"SELECT explode(sequence(DATE'{first}', DATE'{last}', INTERVAL 7 DAYS)) AS week_date")

@@ -7,8 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shopwise.operators import clickstream as cs
-from shopwise.operators import forecast, graph, ledger, model, segments
+from shopwise.operators import graph, ledger, model
 from shopwise.plans import analytics, clickstream, ledger as ledger_plans, weekly_sales
 from shopwise.sources import read_table
 
