@@ -38,8 +38,9 @@ def allocations(nodes: DataFrame) -> DataFrame:
     return nodes.distinct()
 
 
-def _closed_durations(nodes: DataFrame) -> DataFrame:
-    return (allocations(nodes).where(F.col("end_date") != F.lit(OPEN_END))
+def _closed_durations(nodes: DataFrame, merge_stays: bool = False) -> DataFrame:
+    spans = customer_stays(nodes) if merge_stays else allocations(nodes)
+    return (spans.where(F.col("end_date") != F.lit(OPEN_END))
             .withColumn("days", F.datediff("end_date", "start_date")))
 
 
@@ -63,9 +64,14 @@ def customers_per_region(nodes: DataFrame, regions: DataFrame) -> DataFrame:
             .agg(F.count_distinct("customer_id").alias("customers")))
 
 
-def avg_reallocation_days(nodes: DataFrame) -> DataFrame:
-    """Mean closed-allocation length in days (end minus start), to 2 places."""
-    totals = _closed_durations(nodes).agg(F.sum("days").alias("_d"), F.count(F.lit(1)).alias("_n"))
+def avg_reallocation_days(nodes: DataFrame, merge_stays: bool = False) -> DataFrame:
+    """Mean closed-allocation length in days (end minus start), to 2 places.
+
+    With ``merge_stays``, consecutive allocations on the same node count as
+    one stay (see :func:`customer_stays`).
+    """
+    totals = _closed_durations(nodes, merge_stays).agg(F.sum("days").alias("_d"),
+                                                       F.count(F.lit(1)).alias("_n"))
     return totals.select(rounded_ratio("_d", "_n", 2).alias("avg_days"))
 
 
@@ -115,26 +121,23 @@ def customer_stays(nodes: DataFrame) -> DataFrame:
 
 def avg_merged_stay_days(nodes: DataFrame) -> DataFrame:
     """Mean length of closed stays (same-node runs merged), to 2 places."""
-    stays = customer_stays(nodes).where(F.col("end_date") != F.lit(OPEN_END))
-    totals = stays.agg(F.sum(F.datediff("end_date", "start_date")).alias("_d"),
-                       F.count(F.lit(1)).alias("_n"))
-    return totals.select(rounded_ratio("_d", "_n", 2).alias("avg_days"))
+    return avg_reallocation_days(nodes, merge_stays=True)
 
 
-def reallocation_percentiles(nodes: DataFrame, regions: DataFrame,
-                             percentiles=PERCENTILES) -> DataFrame:
+def reallocation_percentiles(nodes: DataFrame, regions: DataFrame, percentiles=PERCENTILES,
+                             merge_stays: bool = False) -> DataFrame:
     """Exact interpolated percentiles of closed-allocation lengths per region, to 2 places."""
-    durations = _closed_durations(nodes).join(regions, "region_id")
+    durations = _closed_durations(nodes, merge_stays).join(regions, "region_id")
     ps = durations.groupBy("region_name").agg(
         F.percentile(F.col("days"), list(percentiles)).alias("_p"))
     names = [f"p{int(round(q * 100))}" for q in percentiles]
     return ps.select("region_name", *[F.round(F.col("_p")[i], 2).alias(n) for i, n in enumerate(names)])
 
 
-def approx_reallocation_percentiles(nodes: DataFrame, regions: DataFrame,
-                                    percentiles=PERCENTILES, accuracy: int = 10000) -> DataFrame:
+def approx_reallocation_percentiles(nodes: DataFrame, regions: DataFrame, percentiles=PERCENTILES,
+                                    accuracy: int = 10000, merge_stays: bool = False) -> DataFrame:
     """Sketch-based percentiles (rank error about 1/accuracy) of allocation lengths per region."""
-    durations = _closed_durations(nodes).join(regions, "region_id")
+    durations = _closed_durations(nodes, merge_stays).join(regions, "region_id")
     ps = durations.groupBy("region_name").agg(
         F.percentile_approx("days", list(percentiles), accuracy).alias("_p"))
     names = [f"p{int(round(q * 100))}" for q in percentiles]

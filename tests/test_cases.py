@@ -153,6 +153,8 @@ def test_allocation_lengths(bank):
     nodes, regions, _ = bank
     assert rows(lg.avg_reallocation_days(nodes)) == [(12.06,)]
     assert rows(lg.avg_merged_stay_days(nodes)) == [(13.79,)]
+    merged = rows(lg.reallocation_percentiles(nodes, regions, merge_stays=True))
+    assert [r[0] for r in merged] == ["Africa", "Europe"]
     assert rows(lg.reallocation_percentiles(nodes, regions)) == [("Africa", 11.0, 18.8, 23.8),
                                                                  ("Europe", 15.0, 17.0, 20.75)]
 
