@@ -15,8 +15,8 @@ other and are skipped in the same pass, so no separate ``distinct`` shuffle
 is needed.
 
 The rank itself iterates over the page graph (pages times pages edges at
-most) with DataFrame joins; the lineage is cut with ``checkpoint()`` in the
-session's checkpoint folder every few rounds.
+most) with DataFrame joins and grouped sums; the lineage is cut with
+``checkpoint()`` in the session's checkpoint folder every few rounds.
 """
 
 from __future__ import annotations
@@ -54,53 +54,49 @@ def page_transitions(ev: DataFrame, block: int = BLOCK) -> DataFrame:
 
 
 def pagerank(pages: DataFrame, edges: DataFrame, damping: float = DAMPING, tol: float = 1e-10,
-             max_iter: int = 300, check_every: int = 10) -> DataFrame:
+             max_iter: int = 500, check_every: int = 10) -> DataFrame:
     """PageRank of ``pages`` (column page_id) over weighted ``edges``.
 
     Pages without outgoing edges spread their rank evenly over all pages.
-    Iterates until the largest change in a round is below ``tol``.
     Returns page_id, rank; ranks sum to 1.
 
-    Each round reads the previous ranks once: rank flows along the edges,
-    and the rank of pages without edges flows into a NULL destination whose
-    total a window hands to every page. The plan therefore grows linearly
-    and is cut by a checkpoint every ``check_every`` rounds.
+    The ranks r satisfy r = s 1 + d r P for the transition matrix P and a
+    scalar s (teleport plus the rank of pages without edges, spread evenly),
+    so r is proportional to the solution x of x = 1 + d x P. Each round of
+    that iteration is one join of x with the moves and one grouped sum, with
+    no global total; the ranks are x over its sum at the end. Rounds stop
+    when the largest relative change of x falls below ``tol``; the lineage is
+    cut with a checkpoint at every check.
     """
     spark = pages.sparkSession
     ensure_checkpoint_dir(spark)
     nodes = pages.select("page_id").distinct().checkpoint()
-    n = nodes.count()
-    if n == 0:
+    if nodes.count() == 0:
         return nodes.withColumn("rank", F.lit(0.0))
     known = nodes.select(F.col("page_id").alias("dst_page_id"))
     out = edges.groupBy("src_page_id").agg(F.sum("weight").alias("_out"))
     moves = (edges.join(known, "dst_page_id", "left_semi")
              .join(out, "src_page_id")
-             .select("src_page_id", "dst_page_id", (F.col("weight") / F.col("_out")).alias("_p"))
+             .select("src_page_id", "dst_page_id", (damping * F.col("weight") / F.col("_out")).alias("_p"))
              .checkpoint())
-    zero_inflow = nodes.select(F.col("page_id").alias("dst_page_id"), F.lit(0.0).alias("_in"))
-    everything = Window.partitionBy()
-    ranks = nodes.select("page_id", F.lit(1.0 / n).alias("rank")).checkpoint()
+    base = nodes.select(F.col("page_id").alias("dst_page_id"), F.lit(1.0).alias("_x"))
+    x = nodes.select("page_id", F.lit(1.0).alias("x")).checkpoint()
     for i in range(1, max_iter + 1):
-        sent = (ranks.join(moves, ranks["page_id"] == moves["src_page_id"], "left")
-                .select("dst_page_id", (F.col("rank") * F.coalesce(F.col("_p"), F.lit(1.0))).alias("_in")))
-        inflow = sent.unionByName(zero_inflow).groupBy("dst_page_id").agg(F.sum("_in").alias("_in"))
-        dangling = F.sum(F.when(F.col("dst_page_id").isNull(), F.col("_in"))).over(everything)
-        new = (inflow.withColumn("_dangling", F.coalesce(dangling, F.lit(0.0)))
-               .where(F.col("dst_page_id").isNotNull())
-               .select(F.col("dst_page_id").alias("page_id"),
-                       (F.lit((1 - damping) / n)
-                        + damping * (F.col("_in") + F.col("_dangling") / n)).alias("rank")))
+        sent = (x.join(moves, x["page_id"] == moves["src_page_id"])
+                .select("dst_page_id", (F.col("x") * F.col("_p")).alias("_x")))
+        new = (sent.unionByName(base).groupBy("dst_page_id").agg(F.sum("_x").alias("x"))
+               .withColumnRenamed("dst_page_id", "page_id"))
         if i % check_every == 0 or i == max_iter:
             new = new.checkpoint()
-            delta = (new.join(ranks.withColumnRenamed("rank", "_old"), "page_id")
-                     .agg(F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0])
-            ranks = new
-            if delta is not None and delta < tol:
+            change = (new.join(x.withColumnRenamed("x", "_old"), "page_id")
+                      .agg(F.max(F.abs(F.col("x") - F.col("_old")) / F.col("x"))).first()[0])
+            x = new
+            if change is not None and change < tol:
                 break
         else:
-            ranks = new
-    return ranks
+            x = new
+    total = x.agg(F.sum("x")).scalar()
+    return x.select("page_id", (F.col("x") / total).alias("rank"))
 
 
 def page_transition_rank(ev: DataFrame, page_hierarchy: DataFrame, damping: float = DAMPING) -> DataFrame:
