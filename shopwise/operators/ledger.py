@@ -209,7 +209,7 @@ def closing_balances(txns: DataFrame) -> DataFrame:
     month = F.trunc("txn_date", "month")
     monthly = (txns.groupBy("customer_id", month.alias("_m"))
                .agg(F.sum(signed_amount("txn_type", "txn_amount")).alias("_net")))
-    last_month = txns.agg(F.max(month)).scalar()
+    last_month = monthly.agg(F.max("_m")).scalar()
     order = Window.partitionBy("customer_id").orderBy("_m")
     running = (monthly
                .withColumn("_bal", F.sum("_net").over(order.rowsBetween(Window.unboundedPreceding, 0)))
