@@ -10,6 +10,8 @@ does not fit fails the job up front.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,21 +88,40 @@ def ensure_database(spark: SparkSession, database: str) -> None:
 
 def replace_table(df: DataFrame, name: str, database: str, location: str,
                   partition_by: list[str] | None = None) -> DataFrame:
-    """Create or replace stored table ``database.name`` at ``location``.
+    """Create or replace stored table ``database.name`` with the rows of ``df``.
 
+    Each replacement is written to a new version folder below ``location``
+    and the catalog's (external) table is then pointed at it, so a failed
+    write leaves the previous version in place and no earlier files are
+    deleted; retiring old versions is left to the storage's retention rules.
     Returns the stored table, read back, so later steps start from the
     written files rather than recomputing the plan.
     """
     spark = df.sparkSession
     ensure_database(spark, database)
-    writer = df.write.mode("overwrite").format("parquet").option("path", location)
+    version = f"{location.rstrip('/')}/v{uuid.uuid4().hex}"
+    writer = df.write.format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(f"`{database}`.`{name}`")
-    return spark.read.parquet(location)
+    writer.save(version)
+    qualified = f"`{database}`.`{name}`"
+    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    spark.catalog.createTable(f"{database}.{name}", path=version, source="parquet")
+    if partition_by:
+        spark.sql(f"MSCK REPAIR TABLE {qualified}")
+    return spark.read.parquet(version)
 
 
-def append_rows(batch: DataFrame, name: str, database: str, location: str) -> DataFrame:
+def table_location(spark: SparkSession, database: str, name: str) -> str:
+    """The folder holding the current version of stored table ``database.name``."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED `{database}`.`{name}`").collect()
+    for row in rows:
+        if row["col_name"] == "Location":
+            return row["data_type"]
+    raise ValueError(f"{database}.{name} has no location")
+
+
+def append_rows(batch: DataFrame, name: str, database: str) -> DataFrame:
     """Append ``batch`` to stored table ``database.name``, matching columns by name.
 
     The batch is conformed to the stored schema first, so a batch that does
@@ -109,13 +130,11 @@ def append_rows(batch: DataFrame, name: str, database: str, location: str) -> Da
     files only when the whole job succeeds, so a failed run adds nothing.
     """
     spark = batch.sparkSession
-    target = spark.read.parquet(location)
-    rows = conform(batch, target.schema, name)
-    ensure_database(spark, database)
-    if not spark.catalog.tableExists(f"`{database}`.`{name}`"):
-        spark.catalog.createTable(f"{database}.{name}", path=location, source="parquet")
-    rows.write.mode("append").format("parquet").option("path", location) \
-        .saveAsTable(f"`{database}`.`{name}`")
+    qualified = f"`{database}`.`{name}`"
+    location = table_location(spark, database, name)
+    rows = conform(batch, spark.table(qualified).schema, name)
+    rows.write.mode("append").format("parquet").save(location)
+    spark.catalog.refreshTable(f"{database}.{name}")
     return spark.read.parquet(location)
 
 

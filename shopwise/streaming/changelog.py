@@ -1,11 +1,14 @@
 """A Parquet changelog table fed by ``foreachBatch``.
 
-Each micro-batch writes its rows into the partition ``batch_id=<id>`` with
-dynamic partition overwrite. When a query restarts after a failure, Spark
-replays the unfinished batch with the same id and the same input, and the
-write replaces that partition, so the table never holds a batch twice or
-half of one. Readers fold the changelog into the current table: the latest
-row per key (for aggregates emitted in update mode) or the sum of deltas.
+Each micro-batch writes its rows into the partition ``batch_id=<id>``. The
+write goes through dynamic partition overwrite, which stages the files and
+publishes the partition folder whole when the job commits. When a query
+restarts after a failure, Spark replays the unfinished batch with the same
+id and the same input; if that batch's partition was already published, the
+replay skips the write, so the table never holds a batch twice or half of
+one, and nothing is ever deleted. Readers fold the changelog into the
+current table: the latest row per key (for aggregates emitted in update
+mode) or the sum of deltas.
 """
 
 from __future__ import annotations
@@ -14,9 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _published(spark: SparkSession, folder: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(target)
+
+
 def changelog_writer(path: str):
-    """A ``foreachBatch`` function appending each batch as its own partition of ``path``."""
+    """A ``foreachBatch`` function adding each batch as its own partition of ``path``."""
     def write(batch: DataFrame, batch_id: int) -> None:
+        if _published(batch.sparkSession, f"{path}/batch_id={batch_id}"):
+            return
         (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(path))

@@ -61,7 +61,7 @@ def test_bad_column_type_fails(spark):
     pq.write_table(pa.table({"product_id": [1], "product_name": ["a"]}), f"{folder}/menu.parquet")
     with pytest.raises(SchemaMismatch):
         load_typed_tables(spark, folder, ["menu"], "bad_loads", f"{folder}/warehouse")
-    assert not os.path.exists(f"{folder}/warehouse/bad_loads.db/menu")
+    assert not spark.catalog.tableExists("bad_loads.menu")
 
 
 def test_append_by_name_keeps_duplicates_and_fails_cleanly(spark):
@@ -72,15 +72,15 @@ def test_append_by_name_keeps_duplicates_and_fails_cleanly(spark):
     replace_table(seed, "purchases_target", "appends", f"{folder}/target")
     batch = spark.createDataFrame([(1, "A", d), (2, "C", None)],
                                   "product_id BIGINT, customer_id STRING, order_date DATE")
-    after = append_rows(batch, "purchases_target", "appends", f"{folder}/target")
+    after = append_rows(batch, "purchases_target", "appends")
     assert multiset(after) == sorted([("A", d, 1), ("A", d, 1), ("A", d, 1), ("B", d, None), ("C", None, 2)],
                                      key=_key)
-    again = append_rows(batch, "purchases_target", "appends", f"{folder}/target")
+    again = append_rows(batch, "purchases_target", "appends")
     assert again.count() == 7
     bad = spark.createDataFrame([("x", "A", d)], "product_id STRING, customer_id STRING, order_date DATE")
     with pytest.raises(SchemaMismatch):
-        append_rows(bad, "purchases_target", "appends", f"{folder}/target")
-    assert spark.read.parquet(f"{folder}/target").count() == 7
+        append_rows(bad, "purchases_target", "appends")
+    assert spark.table("appends.purchases_target").count() == 7
 
 
 def test_backfill_columns_places_and_retypes(spark):
