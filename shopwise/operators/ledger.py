@@ -144,28 +144,63 @@ def approx_reallocation_percentiles(nodes: DataFrame, regions: DataFrame, percen
     return ps.select("region_name", *[F.col("_p")[i].cast("int").alias(n) for i, n in enumerate(names)])
 
 
-def node_occupancy(nodes: DataFrame, regions: DataFrame) -> DataFrame:
-    """Customers allocated to each region and node at every month end.
+def allocation_month_ends(nodes: DataFrame, last_month) -> DataFrame:
+    """(customer_id, region_id, node_id, month_end) for every month end an allocation covers.
 
-    Month ends run through the months in which allocations start; an open
-    allocation counts until the last of them. Each allocation is spread over
-    the month ends it covers (``explode(sequence(...))``, at most the months
-    of the table's span), and customers are counted per (month end, region,
-    node) with partial aggregation.
+    Month ends run up to the month starting at ``last_month`` (a date or
+    column); open allocations stop there. Each allocation becomes at most the
+    number of months in that span (``explode(sequence(...))``), never a range
+    join against a calendar.
     """
     rows = allocations(nodes)
-    last_month = rows.agg(F.trunc(F.max("start_date"), "month")).scalar()
-    stop = F.least(F.trunc("end_date", "month"), last_month)
+    stop = F.least(F.trunc("end_date", "month"), F.lit(last_month) if not isinstance(last_month, Column)
+                   else last_month)
     months = rows.where(F.trunc("start_date", "month") <= stop).select(
         "customer_id", "region_id", "node_id", "end_date",
         F.explode(F.sequence(F.trunc("start_date", "month"), stop,
                              F.expr("INTERVAL 1 MONTH"))).alias("_m"))
-    covered = months.where(F.last_day("_m") <= F.col("end_date"))
+    return (months.where(F.last_day("_m") <= F.col("end_date"))
+            .select("customer_id", "region_id", "node_id", F.last_day("_m").alias("month_end")))
+
+
+def node_occupancy(nodes: DataFrame, regions: DataFrame) -> DataFrame:
+    """Customers allocated to each region and node at every month end.
+
+    Month ends run through the months in which allocations start; an open
+    allocation counts until the last of them. Customers are counted per
+    (month end, region, node) with partial aggregation.
+    """
+    last_month = allocations(nodes).agg(F.trunc(F.max("start_date"), "month")).scalar()
+    covered = allocation_month_ends(nodes, last_month)
     return (covered.join(regions, "region_id")
-            .groupBy(F.last_day("_m").alias("month_end"), "region_name", "node_id")
+            .groupBy("month_end", "region_name", "node_id")
             .agg(F.count_distinct("customer_id").alias("customers")))
 
 
+def balance_percentiles_by_region(txns: DataFrame, nodes: DataFrame, regions: DataFrame,
+                                  percentiles=(0.5, 0.95), accuracy: int = 10000) -> DataFrame:
+    """Median and 95th percentile of month-end balances per region and month.
+
+    A customer's region at a month end is that of the allocation covering
+    it (the lowest region id if several do); balances of months no
+    allocation covers are left out. Percentiles come from Spark's mergeable
+    quantile sketch (rank error about 1/accuracy): balances take arbitrary
+    values, so an exact percentile would hold every distinct balance of a
+    region in one aggregation buffer.
+    """
+    cb = closing_balances(txns)
+    last_month = txns.agg(F.trunc(F.max("txn_date"), "month")).scalar()
+    region_at = (allocation_month_ends(nodes, last_month)
+                 .groupBy("customer_id", "month_end").agg(F.min("region_id").alias("region_id")))
+    placed = cb.join(region_at, ["customer_id", "month_end"]).join(regions, "region_id")
+    names = [f"p{int(round(q * 100))}" for q in percentiles]
+    out = placed.groupBy("region_name", "month_end").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.percentile_approx("closing_balance", list(percentiles), accuracy).alias("_p"))
+    return out.select("region_name", "month_end", "customers",
+                      *[F.col("_p")[i].alias(n) for i, n in enumerate(names)])
+
+
 def transaction_summary(txns: DataFrame) -> DataFrame:
     """Rows and total amount per transaction type."""
     return txns.groupBy("txn_type").agg(F.count(F.lit(1)).alias("txn_count"),

@@ -232,3 +232,9 @@ def ledger_month_end_report(spark: SparkSession, folder: str) -> DataFrame:
     """Month-end report of the whole ledger."""
     (txns,) = read_tables(spark, folder, "customer_transactions")
     return ops.ledger_month_end_report(txns)
+
+
+def balance_percentiles_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and 95th percentile of month-end balances per region and month."""
+    txns, nodes, regions = read_tables(spark, folder, "customer_transactions", "customer_nodes", "regions")
+    return ops.balance_percentiles_by_region(txns, nodes, regions)

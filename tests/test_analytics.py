@@ -146,3 +146,31 @@ def test_balance_segments_cover_every_customer(spark, folder):
     levels = (out.groupBy("segment").agg(F.avg("avg_balance").alias("b")).orderBy("segment").collect())
     assert [r["segment"] for r in levels] == list(range(len(levels)))
     assert [r["b"] for r in levels] == sorted(r["b"] for r in levels)
+
+
+def test_balance_percentiles_rank_bound(spark, folder):
+    txns = read_table(spark, folder, "customer_transactions")
+    nodes, regions = read_table(spark, folder, "customer_nodes"), read_table(spark, folder, "regions")
+    got = ledger.balance_percentiles_by_region(txns, nodes, regions).collect()
+    assert got
+    cb = {(r[0], r[1]): r[3] for r in ledger.closing_balances(txns).collect()}
+    months_of = defaultdict(list)
+    for cust, month_end in cb:
+        months_of[cust].append(month_end)
+    region_of = dict(regions.collect())
+    placed = defaultdict(set)
+    for c, reg, start, end in nodes.select("customer_id", "region_id", "start_date", "end_date").collect():
+        for month_end in months_of.get(c, []):
+            if start <= month_end <= end:
+                placed[(c, month_end)].add(reg)
+    groups = defaultdict(list)
+    for (cust, month_end), regs in placed.items():
+        groups[(region_of[min(regs)], month_end)].append(cb[(cust, month_end)])
+    assert len(got) == len(groups)
+    for name, month_end, customers, p50, p95 in got:
+        values = np.array(groups[(name, month_end)])
+        assert customers == len(values)
+        for q, v in ((0.5, p50), (0.95, p95)):
+            n = len(values)
+            assert (values < v).sum() <= q * n + 0.01 * n + 1
+            assert (values <= v).sum() >= q * n - 0.01 * n - 1
