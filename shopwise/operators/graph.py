@@ -53,6 +53,56 @@ def page_transitions(ev: DataFrame, block: int = BLOCK) -> DataFrame:
             .groupBy("src_page_id", "dst_page_id").agg(F.count(F.lit(1)).alias("weight")))
 
 
+def page_paths(ev: DataFrame, length: int = 3, block: int = BLOCK) -> DataFrame:
+    """Counts of consecutive page paths of ``length`` events within visits.
+
+    Events are ordered as for :func:`page_transitions`; identical repeated
+    rows count once (removed by a ``dropDuplicates`` on all columns, whose
+    shuffle spreads even a huge visit evenly). Paths inside a block of
+    sequence numbers come from one window per (visit, block). Paths that cross
+    into later blocks start among the last ``length - 1`` rows of a block; they
+    are read from a small table holding the first and last ``length - 1`` rows
+    of every block, ordered per visit. Returns page_1 .. page_n (page ids)
+    and paths (the count).
+    """
+    span = length - 1
+    rows = (ev.where(F.col("visit_id").isNotNull())
+            .select("visit_id", *_ORDER).dropDuplicates()
+            .withColumn("_block", F.floor(F.col("sequence_number") / block)))
+    in_block = Window.partitionBy("visit_id", "_block").orderBy(*_ORDER)
+    ranked = (rows.withColumn("_up", F.row_number().over(in_block))
+              .withColumn("_down", F.row_number().over(
+                  Window.partitionBy("visit_id", "_block").orderBy(*[F.desc(c) for c in _ORDER]))))
+    names = [f"page_{i + 1}" for i in range(length)]
+    inside = ranked.select(F.col("page_id").alias(names[0]),
+                           *[F.lead("page_id", i).over(in_block).alias(names[i]) for i in range(1, length)])
+    inside = inside.where(F.col(names[-1]).isNotNull())
+    edges = ranked.where((F.col("_up") <= span) | (F.col("_down") <= span))
+    across = Window.partitionBy("visit_id").orderBy("_block", *_ORDER)
+    crossing = (edges.select(F.col("_down"), F.col("page_id").alias(names[0]),
+                             *[F.lead("page_id", i).over(across).alias(names[i]) for i in range(1, length)])
+                .where((F.col("_down") <= span) & F.col(names[-1]).isNotNull())
+                .drop("_down"))
+    return (inside.unionByName(crossing).groupBy(*names).agg(F.count(F.lit(1)).alias("paths")))
+
+
+def visit_page_paths(ev: DataFrame, page_hierarchy: DataFrame, length: int = 3,
+                     k: int | None = 10) -> DataFrame:
+    """The ``k`` most frequent ``length``-page paths within visits, by page name.
+
+    Ties go to the page names in order; ``k=None`` returns every path.
+    """
+    counts = page_paths(ev, length)
+    names = page_hierarchy.select("page_id", "page_name")
+    out = counts
+    for i in range(1, length + 1):
+        out = out.join(names.withColumnRenamed("page_id", f"page_{i}")
+                       .withColumnRenamed("page_name", f"page_name_{i}"), f"page_{i}")
+    named = out.select(*[F.col(f"page_name_{i}") for i in range(1, length + 1)], "paths")
+    ranked = named.orderBy(F.desc("paths"), *[F.asc(f"page_name_{i}") for i in range(1, length + 1)])
+    return ranked if k is None else ranked.limit(k)
+
+
 def pagerank(pages: DataFrame, edges: DataFrame, damping: float = DAMPING, tol: float = 1e-10,
              max_iter: int = 500, check_every: int = 10) -> DataFrame:
     """PageRank of ``pages`` (column page_id) over weighted ``edges``.

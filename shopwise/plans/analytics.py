@@ -11,8 +11,28 @@ from pyspark.sql import DataFrame, SparkSession
 from shopwise.operators import forecast, graph, model, segments
 from shopwise.plans.clickstream import enriched
 from shopwise.plans.weekly_sales import cleaned
+from shopwise.plans.sqltext import ENRICHED_EVENTS_CTE
 from shopwise.sources import read_tables
 
+# The ten most frequent three-page paths, with one window over each whole
+# visit: a plain statement of what the block-split Spark job computes.
+VISIT_PAGE_PATHS_SQL = f"""
+WITH {ENRICHED_EVENTS_CTE},
+d AS (SELECT DISTINCT visit_id, cookie_id, page_id, event_type, sequence_number, event_time
+      FROM e WHERE visit_id IS NOT NULL),
+o AS (
+  SELECT page_id AS p1, LEAD(page_id, 1) OVER w AS p2, LEAD(page_id, 2) OVER w AS p3
+  FROM d WINDOW w AS (PARTITION BY visit_id
+                      ORDER BY sequence_number, event_time, page_id, event_type, cookie_id)),
+c AS (SELECT p1, p2, p3, COUNT(*) AS paths FROM o WHERE p3 IS NOT NULL GROUP BY 1, 2, 3)
+SELECT n1.page_name AS page_name_1, n2.page_name AS page_name_2, n3.page_name AS page_name_3, c.paths
+FROM c
+JOIN page_hierarchy n1 ON c.p1 = n1.page_id
+JOIN page_hierarchy n2 ON c.p2 = n2.page_id
+JOIN page_hierarchy n3 ON c.p3 = n3.page_id
+ORDER BY c.paths DESC, 1, 2, 3
+LIMIT 10"""
+
 
 def page_transition_rank(spark: SparkSession, folder: str) -> DataFrame:
     """PageRank of pages over visitors' page-to-page moves."""
@@ -20,6 +40,12 @@ def page_transition_rank(spark: SparkSession, folder: str) -> DataFrame:
     return graph.page_transition_rank(enriched(spark, folder), page_hierarchy)
 
 
+def visit_page_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most frequent three-page paths within visits."""
+    (page_hierarchy,) = read_tables(spark, folder, "page_hierarchy")
+    return graph.visit_page_paths(enriched(spark, folder), page_hierarchy, 3, 10)
+
+
 def visit_purchase_model(spark: SparkSession, folder: str) -> DataFrame:
     """Purchase probability of every visit from its browsing before checkout."""
     (page_hierarchy,) = read_tables(spark, folder, "page_hierarchy")

@@ -174,3 +174,35 @@ def test_balance_percentiles_rank_bound(spark, folder):
             n = len(values)
             assert (values < v).sum() <= q * n + 0.01 * n + 1
             assert (values <= v).sum() >= q * n - 0.01 * n - 1
+
+
+def test_page_paths_match_brute_force(spark):
+    # A made-up long visit over several small blocks, a repeated row, a one-row block,
+    # a short visit and a row without a visit.
+    rows = []
+    seq_pages = [1, 2, 3, 3, 4, 2, 1, 5, 2, 2, 4]
+    seqs = [1, 2, 3, 5, 6, 9, 10, 11, 14, 20, 21]
+    for i, (p, q) in enumerate(zip(seq_pages, seqs)):
+        rows.append(("big", "c1", p, 1, q, dt.datetime(2023, 1, 1) + dt.timedelta(seconds=i)))
+    rows.append(rows[4])
+    rows += [("s", "c2", 3, 1, 1, dt.datetime(2023, 1, 2)), ("s", "c2", 4, 2, 2, dt.datetime(2023, 1, 2)),
+             ("s", "c2", 5, 1, 3, dt.datetime(2023, 1, 2)), (None, "c3", 1, 1, 1, dt.datetime(2023, 1, 2))]
+    ev = spark.createDataFrame(rows, "visit_id STRING, cookie_id STRING, page_id BIGINT, event_type BIGINT, "
+                                     "sequence_number INT, event_time TIMESTAMP_NTZ")
+    expected = defaultdict(int)
+    for path in (seq_pages, [3, 4, 5]):
+        for a, b, c in zip(path, path[1:], path[2:]):
+            expected[(a, b, c)] += 1
+    want = sorted((a, b, c, n) for (a, b, c), n in expected.items())
+    for block in (graph.BLOCK, 4, 3, 2):
+        got = sorted(tuple(r) for r in graph.page_paths(ev, 3, block=block).collect())
+        assert got == want, block
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_visit_page_paths_match_sql(spark, data_root, name):
+    from sqlcheck import assert_matches_sql
+
+    path = f"{data_root}/{name}"
+    assert_matches_sql(analytics.visit_page_paths(spark, path), analytics.VISIT_PAGE_PATHS_SQL, path,
+                       ordered=True)
