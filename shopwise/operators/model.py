@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopwise.operators.clickstream import ADD_TO_CART, PAGE_VIEW, PURCHASE
+from shopwise.session import ensure_checkpoint_dir
 
 # Pages at or after the checkout: their events are not browsing.
 CHECKOUT_PAGES = ("Checkout", "Confirmation")
@@ -57,7 +58,10 @@ def visit_purchase_model(ev: DataFrame, page_hierarchy: DataFrame, reg_param: fl
     predicted (probability at least 0.5).
     """
     page_ids = sorted(r[0] for r in page_hierarchy.select("page_id").distinct().collect())
-    features = visit_features(ev, page_ids).cache()
+    # Fitting reads the features several times: materialise them once in the
+    # shared checkpoint folder instead of recomputing the event aggregation.
+    ensure_checkpoint_dir(ev.sparkSession)
+    features = visit_features(ev, page_ids).checkpoint()
     columns = [c for c in features.columns if c.startswith("f_")]
     labelled = features.withColumn("label", F.col("purchased").cast("double"))
     pipeline = Pipeline(stages=[

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopwise.operators.ledger import SPEND_TYPES, allocations, closing_balances
+from shopwise.session import ensure_checkpoint_dir
 
 FEATURES = ["avg_monthly_deposit", "avg_monthly_spend", "avg_balance", "last_balance",
             "negative_share"]
@@ -50,7 +51,9 @@ def customer_features(txns: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def customer_balance_segments(txns: DataFrame, nodes: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Customers with their features and a segment number (0 = lowest mean balance)."""
-    features = customer_features(txns, nodes).cache()
+    # k-means passes over the features many times: materialise them once.
+    ensure_checkpoint_dir(txns.sparkSession)
+    features = customer_features(txns, nodes).checkpoint()
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="_raw").transform(features)
     scaled = StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True) \
         .fit(assembled).transform(assembled)
