@@ -18,6 +18,18 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings for large inputs (hundreds of terabytes): larger scan splits and
+# shuffle partitions sized by adaptive execution towards 256 MB each, from a
+# high starting count that it coalesces. Pass them as ``extra``.
+LARGE_INPUT_CONF = {
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "shopwise", extra: dict | None = None) -> SparkSession:
     """A session with the library's recommended settings.
