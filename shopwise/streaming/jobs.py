@@ -7,10 +7,11 @@ passed in, so a stopped job restarts where it left off. ``run`` drives a job
 through everything currently available (``trigger(availableNow=True)``);
 the same query runs continuously with any other trigger.
 
-No watermark is set: late rows must still count, so aggregation state is
-kept for every key (visit, customer, hour). The RocksDB state store holds
-such state on local disk with checkpointed changes, so its size is not
-bounded by executor memory.
+By default no watermark is set: late rows must still count, so aggregation
+state is kept for every key (visit, customer, hour). The RocksDB state store
+holds such state on local disk with checkpointed changes, so its size is not
+bounded by executor memory. Where dropping very late rows is acceptable,
+``hourly_page_views`` takes an ``allowed_lateness`` that bounds its state.
 """
 
 from __future__ import annotations
@@ -129,14 +130,27 @@ _HOURLY_SCHEMA = "window_start TIMESTAMP_NTZ, page_name STRING, views BIGINT"
 
 
 def hourly_page_views(events: DataFrame, event_identifier: DataFrame, page_hierarchy: DataFrame,
-                      table_path: str, checkpoint: str) -> DataFrame:
-    """Keep page views per page and event-time hour up to date, late rows included."""
+                      table_path: str, checkpoint: str, allowed_lateness: str | None = None) -> DataFrame:
+    """Keep page views per page and event-time hour up to date, late rows included.
+
+    By default every late row counts, so the state keeps every (hour, page).
+    With ``allowed_lateness`` (for example ``"2 days"``) an event-time
+    watermark lets Spark drop the state of hours older than that, and rows
+    arriving later than the lateness are no longer counted. Watermarks need a
+    zoned timestamp, so the wall-clock event time is then read in the session
+    time zone (keep it UTC, as :func:`shopwise.session.build_session` does).
+    """
     use_rocksdb_state(events.sparkSession)
-    views = (enrich_events(events, event_identifier, page_hierarchy)
-             .where(F.col("event_name") == PAGE_VIEW)
-             .groupBy(F.window("event_time", "1 hour").alias("w"), "page_name")
+    ev = enrich_events(events, event_identifier, page_hierarchy)
+    if allowed_lateness:
+        ev = (ev.withColumn("_when", F.col("event_time").cast("timestamp"))
+              .withWatermark("_when", allowed_lateness))
+    else:
+        ev = ev.withColumn("_when", F.col("event_time"))
+    views = (ev.where(F.col("event_name") == PAGE_VIEW)
+             .groupBy(F.window("_when", "1 hour").alias("w"), "page_name")
              .agg(F.count(F.lit(1)).alias("views"))
-             .select(F.col("w.start").alias("window_start"), "page_name", "views"))
+             .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "page_name", "views"))
     run(views.writeStream.outputMode("update").foreachBatch(changelog_writer(table_path)),
         checkpoint)
     return current_hourly_page_views(events.sparkSession, table_path)

@@ -144,3 +144,17 @@ def test_hourly_page_views_stream(spark, scratch, odd):
             .groupBy(F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("window_start"), "page_name")
             .agg(F.count(F.lit(1)).alias("views")))
     assert same_rows(got, want)
+
+
+def test_hourly_page_views_with_lateness_bound(spark, scratch, odd):
+    from pyspark.sql import functions as F
+    src = _events_source(spark, scratch, odd, parts=1, name="hourly-late")
+    ei, ph = read_table(spark, odd, "event_identifier"), read_table(spark, odd, "page_hierarchy")
+    base = f"{scratch}/hourly-late-{uuid.uuid4().hex}"
+    got = jobs.hourly_page_views(jobs.stream_source(spark, src, "web_events"), ei, ph,
+                                 f"{base}/table", f"{base}/ckpt", allowed_lateness="3650 days")
+    ev = cs.enrich_events(read_table(spark, odd, "web_events"), ei, ph)
+    want = (ev.where(F.col("event_name") == "Page View")
+            .groupBy(F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("window_start"), "page_name")
+            .agg(F.count(F.lit(1)).alias("views")))
+    assert same_rows(got, want)
