@@ -90,14 +90,18 @@ def customer_stays(nodes: DataFrame) -> DataFrame:
     block so far. Stays may span blocks; the final grouping merges them.
     """
     order = ["start_date", "end_date", "region_id", "node_id"]
-    rows = allocations(nodes).withColumn("_blk", F.trunc("start_date", "month"))
+    here = F.struct(*[F.col(c) for c in order])
+    rows = nodes.select("customer_id", *order).withColumn("_blk", F.trunc("start_date", "month"))
     in_block = Window.partitionBy("customer_id", "_blk").orderBy(*order)
+    # Identical rows sort next to each other: the repeats are flagged here and
+    # left out of the count, which spares a separate distinct shuffle.
+    repeat = F.lag(here).over(in_block).eqNullSafe(here)
     same_as_previous = (F.lag("region_id").over(in_block).eqNullSafe(F.col("region_id"))
                         & F.lag("node_id").over(in_block).eqNullSafe(F.col("node_id")))
     first_in_block = F.row_number().over(in_block) == 1
-    rows = (rows.withColumn("_brk", F.when(first_in_block | same_as_previous, 0).otherwise(1))
+    rows = (rows.withColumn("_repeat", F.coalesce(repeat, F.lit(False)))
+            .withColumn("_brk", F.when(first_in_block | same_as_previous, 0).otherwise(1))
             .withColumn("_local", F.sum("_brk").over(in_block.rowsBetween(Window.unboundedPreceding, 0))))
-    here = F.struct(*[F.col(c) for c in order])
     blocks = rows.groupBy("customer_id", "_blk").agg(
         F.min(here).alias("_first"), F.max(here).alias("_last"), F.sum("_brk").alias("_inner"))
     by_block = Window.partitionBy("customer_id").orderBy("_blk")
@@ -108,7 +112,8 @@ def customer_stays(nodes: DataFrame) -> DataFrame:
     blocks = blocks.withColumn(
         "_before", F.coalesce(F.sum(F.col("_open") + F.col("_inner")).over(
             by_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    runs = (rows.join(blocks.select("customer_id", "_blk", "_open", "_before"), ["customer_id", "_blk"])
+    runs = (rows.where(~F.col("_repeat"))
+            .join(blocks.select("customer_id", "_blk", "_open", "_before"), ["customer_id", "_blk"])
             .withColumn("_run", F.col("_before") + F.col("_open") + F.col("_local")))
     return (runs.groupBy("customer_id", "_run").agg(
         F.min("region_id").alias("region_id"),
