@@ -377,3 +377,18 @@ def test_stays_across_month_blocks(spark):
 
 def rows_sorted(df):
     return sorted(tuple(r) for r in df.collect())
+
+
+def test_monthly_funnel_purchase_in_a_later_month(spark, shop):
+    _, ei, ph = shop
+    # Made-up visit that adds Crab on 31 January and buys on 1 February, and one that only views.
+    rows = [("m1", "c1", 4, 1, 1, dt.datetime(2023, 1, 31, 23, 50)),
+            ("m1", "c1", 4, 2, 2, dt.datetime(2023, 1, 31, 23, 55)),
+            ("m1", "c1", 11, 3, 3, dt.datetime(2023, 2, 1, 0, 5)),
+            ("m2", "c2", 4, 1, 1, dt.datetime(2023, 2, 3, 9, 0))]
+    web = spark.createDataFrame(rows, "visit_id STRING, cookie_id STRING, page_id BIGINT, event_type BIGINT, "
+                                      "sequence_number INT, event_time TIMESTAMP_NTZ")
+    ev = cs.enrich_events(web, ei, ph)
+    got = rows_sorted(fn.monthly_product_funnel(ev))
+    assert got == [(D("2023-01-01"), "Crab", "Seafood", 1, 1, 0, 1),
+                   (D("2023-02-01"), "Crab", "Seafood", 1, 0, 0, 0)]
