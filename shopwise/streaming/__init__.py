@@ -1,0 +1 @@
+"""Incremental jobs on Structured Streaming, and the changelog sink they write to."""
