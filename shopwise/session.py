@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,13 +51,18 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Stream checkpoints, stored intermediate tables and lineage cuts live
-    below it, so every executor (and a restarted driver) sees them.
+    below it, so every executor (and a restarted driver) sees them. A
+    cluster must name it. A single-machine (``local``) session without it
+    gets a fresh folder of its own, which all its tasks share.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shopwise-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
