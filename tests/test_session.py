@@ -11,3 +11,26 @@ def test_shared_folders_follow_the_session(spark):
     assert warehouse_root(spark).endswith("warehouse")
     ensure_checkpoint_dir(spark)
     assert spark.sparkContext.getCheckpointDir() is not None
+
+
+def test_local_session_without_checkpoint_setting_gets_its_own_folder(data_root, tmp_path):
+    import os
+    import subprocess
+    import sys
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    code = f"""
+import sys
+sys.path.insert(0, {repo!r})
+from pyspark.sql import SparkSession
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+         .config("spark.sql.shuffle.partitions", "2")
+         .config("spark.sql.warehouse.dir", {str(tmp_path / 'wh')!r}).getOrCreate())
+assert spark.conf.get("spark.checkpoint.dir", None) is None
+from shopwise.plans import streams
+print("rows", streams.stream_monthly_visits(spark, {data_root + '/sf0.001'!r}).count())
+"""
+    env = dict(os.environ, SPARK_CONF_DIR=str(tmp_path))
+    done = subprocess.run([sys.executable, "-c", code], env=env, capture_output=True, text=True, timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert "rows " in done.stdout
