@@ -184,10 +184,11 @@ def _window_sum(start: dt.date, end: dt.date, inclusive_end: bool, extra: Column
 
 
 def _change_columns(before: str, after: str) -> list[Column]:
-    return [F.col(before).cast("bigint").alias("sales_before"),
-            F.col(after).cast("bigint").alias("sales_after"),
-            (F.col(after) - F.col(before)).cast("bigint").alias("sales_variance"),
-            rounded_ratio(F.col(after) - F.col(before), F.col(before), 2, times=100).alias("percentage")]
+    # A period without rows sums to 0, also when the whole table is empty.
+    b = F.coalesce(F.col(before), F.lit(0)).cast("bigint")
+    a = F.coalesce(F.col(after), F.lit(0)).cast("bigint")
+    return [b.alias("sales_before"), a.alias("sales_after"), (a - b).alias("sales_variance"),
+            rounded_ratio(a - b, b, 2, times=100).alias("percentage")]
 
 
 def before_after(ws: DataFrame, pivot: dt.date = PIVOT, days: int = 28) -> DataFrame:
