@@ -57,3 +57,23 @@ def weekly_sales_forecast(ws: DataFrame, pivot: dt.date = dt.date(2020, 6, 15))
         F.round("growth", 4).alias("growth"),
         (F.col("sales") - forecast).alias("difference"),
         rounded_ratio(F.col("sales") - forecast, forecast, 2, times=100).alias("pct_difference"))
+
+
+def weekly_sales_yoy(ws: DataFrame) -> DataFrame:
+    """Each series' weekly sales against the same week number one year earlier.
+
+    One row per (region, platform, calendar_year, week_number) with dated
+    rows: sales, last_year_sales (NULL when that week has no rows a year
+    earlier) and change_pct, the change in percent to 2 places (NULL without
+    last year's sales or when they are 0).
+    """
+    series = weekly_series(ws)
+    last = series.select(*SERIES, (F.col("calendar_year") + 1).alias("calendar_year"), "week_number",
+                         F.col("sales").alias("last_year_sales"))
+    both = series.join(last, [*SERIES, "calendar_year", "week_number"], "left")
+    return both.select(
+        *SERIES, F.col("calendar_year").cast("int").alias("calendar_year"), "week_number",
+        F.col("sales").cast("bigint").alias("sales"),
+        F.col("last_year_sales").cast("bigint").alias("last_year_sales"),
+        rounded_ratio(F.col("sales") - F.col("last_year_sales"), F.col("last_year_sales"), 2, times=100)
+        .alias("change_pct"))

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopwise.operators import forecast
 from shopwise.operators import weekly_sales as ops
 from shopwise.plans.sqltext import half_even_sql, round_sql
 from shopwise.session import warehouse_root
@@ -185,6 +186,16 @@ SELECT calendar_year,
 FROM ws WHERE week_date IS NOT NULL GROUP BY calendar_year"""
 
 
+WEEKLY_SALES_YOY_SQL = f"""{_WS},
+s AS (SELECT region, platform, calendar_year, week_number, SUM(sales) AS sales FROM ws
+      WHERE week_date IS NOT NULL GROUP BY 1, 2, 3, 4)
+SELECT s.region, s.platform, s.calendar_year, s.week_number, CAST(s.sales AS BIGINT) AS sales,
+       CAST(p.sales AS BIGINT) AS last_year_sales,
+       {round_sql('s.sales - p.sales', 'p.sales', 2, 100)} AS change_pct
+FROM s LEFT JOIN s p ON p.region = s.region AND p.platform = s.platform
+  AND p.calendar_year = s.calendar_year - 1 AND p.week_number = s.week_number"""
+
+
 def cleaned(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned weekly sales of ``folder`` (lazy; a projection of the raw table)."""
     (raw,) = read_tables(spark, folder, "weekly_sales")
@@ -290,3 +301,8 @@ def demographic_share_of_total(spark: SparkSession, folder: str) -> DataFrame:
 def platform_totals_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Retail and Shopify totals per year rebuilt from demographic cells."""
     return ops.platform_totals_by_year(cleaned(spark, folder))
+
+
+def weekly_sales_yoy(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly sales per region and platform against the same week a year earlier."""
+    return forecast.weekly_sales_yoy(cleaned(spark, folder))

@@ -26,6 +26,7 @@ CASES = [
     (ws.before_after_by_dimension, ws.BEFORE_AFTER_BY_DIMENSION_SQL),
     (ws.demographic_share_of_total, ws.DEMOGRAPHIC_SHARE_OF_TOTAL_SQL),
     (ws.platform_totals_by_year, ws.PLATFORM_TOTALS_BY_YEAR_SQL),
+    (ws.weekly_sales_yoy, ws.WEEKLY_SALES_YOY_SQL),
 ]
 
 
