@@ -17,3 +17,19 @@ def test_lists_every_job(capsys):
 def test_rejects_unknown_job():
     with pytest.raises(SystemExit):
         main(["no_such_job", "/nowhere"])
+
+
+def test_runs_a_job_and_writes_it(data_root, tmp_path):
+    import os
+    import subprocess
+    import sys
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    out = tmp_path / "visit_days"
+    done = subprocess.run([sys.executable, "-m", "shopwise", "visit_days", f"{data_root}/sf0.001",
+                           "--out", str(out), "--master", "local[2]"],
+                          cwd=repo, capture_output=True, text=True, timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:]
+    import pyarrow.parquet as pq
+    table = pq.read_table(str(out))
+    assert table.num_rows > 0 and table.column_names == ["customer_id", "days"]
