@@ -114,7 +114,9 @@ def pagerank(pages: DataFrame, edges: DataFrame, damping: float = DAMPING, tol:
     scalar s (teleport plus the rank of pages without edges, spread evenly),
     so r is proportional to the solution x of x = 1 + d x P. Each round of
     that iteration is one join of x with the moves and one grouped sum, with
-    no global total; the ranks are x over its sum at the end. Rounds stop
+    no global total; the ranks are x over its sum at the end. x starts at
+    1 / (1 - d), the mean of the solution when no rank leaks out, which
+    removes the slowest-shrinking part of the error. Rounds stop
     when the largest relative change of x falls below ``tol``; the lineage is
     cut with a checkpoint at every check.
     """
@@ -130,7 +132,7 @@ def pagerank(pages: DataFrame, edges: DataFrame, damping: float = DAMPING, tol:
              .select("src_page_id", "dst_page_id", (damping * F.col("weight") / F.col("_out")).alias("_p"))
              .checkpoint())
     base = nodes.select(F.col("page_id").alias("dst_page_id"), F.lit(1.0).alias("_x"))
-    x = nodes.select("page_id", F.lit(1.0).alias("x")).checkpoint()
+    x = nodes.select("page_id", F.lit(1.0 / (1.0 - damping)).alias("x")).checkpoint()
     for i in range(1, max_iter + 1):
         sent = (x.join(moves, x["page_id"] == moves["src_page_id"])
                 .select("dst_page_id", (F.col("x") * F.col("_p")).alias("_x")))
