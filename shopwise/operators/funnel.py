@@ -46,8 +46,11 @@ def funnel_counts(ev: DataFrame, keys: list) -> DataFrame:
     Keys with events but none counted (for example only promotions) are not
     listed; callers filter or complete the rows as their report needs.
     """
-    per_visit = visit_page_counts(ev, keys).where(F.col("product_category").isNotNull()) \
-        if "product_category" in keys else visit_page_counts(ev, keys)
+    per_visit = visit_page_counts(ev, keys)
+    if "product_category" in keys:
+        # Purchase events sit on pages without a category: they set the visit
+        # flag above, then drop out of the counts here.
+        per_visit = per_visit.where(F.col("product_category").isNotNull())
     has_visit = F.col("visit_id").isNotNull()
     return (per_visit.groupBy(*keys).agg(
         F.sum("views").alias("viewed"),
