@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 SLOTS = 128
 #: Phrase levels that count; the lower ones are too short to tell texts apart.
-LEVELS = (3, 4, 5)
+LEVELS = (2, 3, 4)
 _EMPTY = "0" * (2 * SLOTS)
 
 
