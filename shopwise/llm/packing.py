@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Words that a task remembers before it starts afresh, and remainders packed together; both bound memory.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 150_000
 GROUP_REMAINDERS = 16_384
 
 
@@ -169,8 +169,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _words(shared.value)
         for batch in batches:
-            for at in range(0, len(batch), 2048):
-                part = batch.slice(at, 2048)
+            for at in range(0, len(batch), 1024):
+                part = batch.slice(at, 1024)
                 ids, ends = words.encode(pc.fill_null(part["text"], ""))
                 ids = np.insert(ids, ends, end_id).astype(kind)
                 ends = (ends + np.arange(1, len(ends) + 1)) * ids.itemsize

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Chunks that a task remembers before it starts afresh; bounds its memory.
-REMEMBERED_CHUNKS = 800_000
+REMEMBERED_CHUNKS = 150_000
 _NO_RANK = np.iinfo(np.int32).max
 _UNKNOWN = " ⁇ ".encode()
 _EACH_BYTE = "shopwise-each-byte"
@@ -189,16 +189,21 @@ class _Memory:
 
     def __init__(self, model: bytes):
         self.codec = PieceCodec(model)
-        self.known: dict[str, bytes] = {}
-
-    def learn(self, texts: list[list[str]]) -> None:
-        """Makes sure that all chunks of ``texts`` are known."""
-        if len(self.known) > REMEMBERED_CHUNKS:
-            self.known = {}
-        new = [chunk for chunk in set().union(*texts) if chunk not in self.known]
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def encode(self, texts: list[list[str]]) -> list[np.ndarray]:
+        """The ids of each text, given in chunks."""
+        if len(self.recent) > REMEMBERED_CHUNKS:  # chunks not met again are forgotten next time
+            self.older, self.recent = self.recent, {}
+        known, older = self.recent, self.older
+        unmet = [chunk for chunk in set().union(*texts) if chunk not in known]
+        known.update((chunk, older[chunk]) for chunk in unmet if chunk in older)
+        new = [chunk for chunk in unmet if chunk not in older]
         for at in range(0, len(new), 20_000):
             some = new[at:at + 20_000]
-            self.known.update(zip(some, self.codec.encode_chunks(some)))
+            known.update(zip(some, self.codec.encode_chunks(some)))
+        return [np.frombuffer(b"".join(map(known.__getitem__, chunks)), np.int32) for chunks in texts]
 
 
 @lru_cache(maxsize=1)
@@ -219,10 +224,7 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                texts = [split_chunks(t.as_py() or "") for t in part["text"]]
-                memory.learn(texts)
-                ids = [np.frombuffer(b"".join(map(memory.known.__getitem__, chunks)), np.int32)
-                       for chunks in texts]
+                ids = memory.encode([split_chunks(t.as_py() or "") for t in part["text"]])
                 ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], pa.ListArray.from_arrays(ends, np.concatenate(ids)),
