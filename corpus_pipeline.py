@@ -23,9 +23,9 @@ def _documents(docs: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents in no known language (null texts, texts without letters) and fills in missing ``lang``."""
+    """Sets ``lang`` to the language found and drops texts in none: null ones and those without letters."""
     model = language.train(docs)
-    return _documents(language.with_language(docs, model).filter(F.col("lang") != language.UNDETERMINED))
+    return _documents(language.with_language(docs, model).filter(~F.col("lang").eqNullSafe(language.UNDETERMINED)))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

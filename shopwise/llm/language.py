@@ -114,17 +114,22 @@ def train(docs: DataFrame, per_language: int = 600) -> LanguageModel:
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with ``lang`` set to ``und`` where a text is null or has no letter, and predicted where it is null."""
+    """``docs`` with the predicted language in ``lang``, and ``und`` where a text is null or has no letter.
+
+    A model that had nothing to learn from leaves the other rows as they are.
+    """
+    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    if not model.languages:
+        return docs.withColumn("lang", F.when(lettered, F.col("lang")).otherwise(UNDETERMINED))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("string")
     def predicted(texts: pd.Series) -> pd.Series:
-        names = [shared.value.predict(list(texts[at:at + 256]))[0] for at in range(0, len(texts), 256)]
+        texts = texts.fillna("").tolist()
+        names = [shared.value.predict(texts[at:at + 256])[0] for at in range(0, len(texts), 256)]
         return pd.Series([name for some in names for name in some], dtype=object)
 
-    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    unknown = F.when(lettered & F.col("lang").isNull(), F.col("text")).otherwise("")
-    return docs.withColumn("lang", F.when(~lettered, UNDETERMINED).otherwise(F.coalesce("lang", predicted(unknown))))
+    return docs.withColumn("lang", F.when(lettered, predicted("text")).otherwise(UNDETERMINED))
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:

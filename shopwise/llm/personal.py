@@ -121,14 +121,18 @@ def _estimate(counts: np.ndarray, votes: np.ndarray, rounds: int = 200) -> np.nd
     """The chance that candidates with each vote pattern are real, by expectation maximisation.
 
     Each labeler has its own rates of votes for real and for false candidates.
+    A fifth as many imagined votes as there are candidates say that labelers
+    are more often right than wrong, else a corpus without false candidates
+    would be split in two.
     """
+    belief = np.array([0.1, 0.3, 0.6]) * (1 + 0.2 * counts.sum())
     chance = np.clip(0.15 + 0.7 * (votes.mean(axis=1) / 2), 0.05, 0.95)
     for _ in range(rounds):
         odds = np.zeros(len(votes))
-        for weight, sign in ((counts * chance, 1), (counts * (1 - chance), -1)):
+        for weight, sign, prior in ((counts * chance, 1, belief), (counts * (1 - chance), -1, belief[::-1])):
             odds += sign * np.log(weight.sum() + 1)
             for column in votes.T:
-                rates = np.bincount(column, weight, 3) + 0.5
+                rates = np.bincount(column, weight, 3) + prior
                 odds += sign * np.log(rates / rates.sum())[column]
         new = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
         if np.abs(new - chance).max() < 1e-6:
