@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Day/month/two-digit-year text such as 15/6/20 or 2/11/19.
-DMY_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{2})$"
+DMY_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{2})\z"
 # Two-digit years below this value belong to the 2000s, the rest to the 1900s.
 CENTURY_CUT = 70
 

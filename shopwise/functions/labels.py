@@ -25,7 +25,7 @@ def _lookup(key: Column, table: dict[str, str]) -> Column:
 
 def age_band(segment) -> Column:
     """Young Adults, Middle Aged, Retirees or Unknown (NULL segments too)."""
-    return _lookup(F.substring(_col(segment), 2, 1 << 20), AGE_BANDS)
+    return _lookup(F.substr(_col(segment), F.lit(2)), AGE_BANDS)
 
 
 def demographic(segment) -> Column:

@@ -32,6 +32,8 @@ def visit_page_counts(ev: DataFrame, keys: list) -> DataFrame:
     """Views, adds and purchases per (visit, keys) with the visit's purchase flag."""
     name = F.col("event_name")
     relevant = ev.where(name.isin(PAGE_VIEW, ADD_TO_CART, PURCHASE))
+    # Views count whatever their visit does: without its id they shrink to a row per key before any shuffle.
+    relevant = relevant.withColumn("visit_id", F.when(name != PAGE_VIEW, F.col("visit_id")))
     counts = relevant.groupBy("visit_id", *keys).agg(
         F.count_if(name == PAGE_VIEW).alias("views"),
         F.count_if(name == ADD_TO_CART).alias("adds"),

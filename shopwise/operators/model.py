@@ -36,7 +36,12 @@ HOLDOUT_BUCKETS = 5
 def visit_features(ev: DataFrame, page_ids: list[int]) -> DataFrame:
     """One row per visit: label ``purchased``, split and browsing feature columns."""
     name = F.col("event_name")
-    browsing = ~F.col("page_name").isin(*CHECKOUT_PAGES) & (name != PURCHASE)
+    # Only what comes before a visit's first checkout event can help to foresee a purchase.
+    ends = F.col("page_name").isin(*CHECKOUT_PAGES) | (name == PURCHASE)
+    first = (ev.where(ends & F.col("visit_id").isNotNull()).groupBy("visit_id")
+             .agg(F.min("sequence_number").alias("_end")))
+    ev = ev.join(first, "visit_id", "left")
+    browsing = F.col("_end").isNull() | (F.col("sequence_number") < F.col("_end"))
     aggs = [F.max(F.coalesce(name == PURCHASE, F.lit(False))).alias("purchased"),
             F.count_if(browsing).alias("f_events")]
     for promo in PROMO_EVENTS:

@@ -9,6 +9,7 @@ from shopwise.operators import clickstream as cs
 from shopwise.operators import funnel as fn
 from shopwise.operators import ledger as lg
 from shopwise.operators import loyalty as ly
+from shopwise.operators import model
 from shopwise.operators import weekly_sales as wk
 
 
@@ -24,119 +25,99 @@ def rows(df, *cols):
 
 @pytest.fixture(scope="module")
 def diner(spark):
-    menu = spark.createDataFrame([(1, "sushi", 10), (2, "curry", 15), (3, "ramen", 12)],
+    """Made-up purchases of two members, K and L, and a guest, M."""
+    menu = spark.createDataFrame([(11, "sushi", 9), (12, "dal", 7), (13, "tacos", 5)],
                                  "product_id BIGINT, product_name STRING, price INT")
-    sales = [("A", "2021-01-01", 1), ("A", "2021-01-01", 2), ("A", "2021-01-07", 2),
-             ("A", "2021-01-10", 3), ("A", "2021-01-11", 3), ("A", "2021-01-11", 3),
-             ("B", "2021-01-01", 2), ("B", "2021-01-02", 2), ("B", "2021-01-04", 1),
-             ("B", "2021-01-11", 1), ("B", "2021-01-16", 3), ("B", "2021-02-01", 3),
-             ("C", "2021-01-01", 3), ("C", "2021-01-01", 3), ("C", "2021-01-07", 3)]
-    purchases = spark.createDataFrame([(c, D(d), p) for c, d, p in sales],
-                                      "customer_id STRING, order_date DATE, product_id BIGINT")
-    members = spark.createDataFrame([("A", D("2021-01-07")), ("B", D("2021-01-09"))],
+    purchases = spark.createDataFrame(
+        [("K", D("2021-01-05"), 12), ("K", D("2021-01-05"), 13), ("K", D("2021-01-12"), 11),
+         ("K", D("2021-01-14"), 13), ("K", D("2021-01-23"), 12),
+         ("L", D("2021-01-04"), 13), ("L", D("2021-01-08"), 12), ("L", D("2021-01-15"), 13),
+         ("L", D("2021-01-18"), 11),
+         ("M", D("2021-01-07"), 11), ("M", D("2021-01-07"), 12), ("M", D("2021-01-31"), 12)],
+        "customer_id STRING, order_date DATE, product_id BIGINT")
+    members = spark.createDataFrame([("K", D("2021-01-12")), ("L", D("2021-01-13"))],
                                     "customer_id STRING, join_date DATE")
     return purchases, menu, members
 
 
-def test_customer_spend(diner):
+def test_purchase_measures(diner):
     p, m, _ = diner
-    assert rows(ly.customer_spend(p, m)) == [("A", "$76"), ("B", "$74"), ("C", "$36")]
-
-
-def test_visit_days(diner):
-    p, _, _ = diner
-    assert rows(ly.visit_days(p)) == [("A", 4), ("B", 6), ("C", 2)]
+    assert rows(ly.customer_spend(p, m)) == [("K", "$33"), ("L", "$26"), ("M", "$23")]
+    assert rows(ly.visit_days(p)) == [("K", 4), ("L", 4), ("M", 2)]
+    assert rows(ly.best_seller(p, m)) == [("dal", 5)]
+    got = rows(ly.favourite_items(p, m), "customer_id", "product_name", "order_count")
+    assert got == [("K", "dal", 2), ("K", "tacos", 2), ("L", "tacos", 2), ("M", "dal", 2)]
 
 
 def test_first_item_and_all(diner):
     p, m, _ = diner
-    assert rows(ly.first_item(p, m)) == [("A", "sushi"), ("B", "curry"), ("C", "ramen")]
-    assert rows(ly.first_items_all(p, m)) == [("A", "curry"), ("A", "sushi"), ("B", "curry"), ("C", "ramen")]
-
-
-def test_best_seller(diner):
-    p, m, _ = diner
-    assert rows(ly.best_seller(p, m)) == [("ramen", 8)]
-
-
-def test_favourite_items(diner):
-    p, m, _ = diner
-    got = rows(ly.favourite_items(p, m), "customer_id", "product_name", "order_count")
-    assert got == [("A", "ramen", 3), ("B", "curry", 2), ("B", "ramen", 2), ("B", "sushi", 2),
-                   ("C", "ramen", 3)]
+    assert rows(ly.first_item(p, m)) == [("K", "dal"), ("L", "tacos"), ("M", "sushi")]
+    assert rows(ly.first_items_all(p, m)) == [("K", "dal"), ("K", "tacos"), ("L", "tacos"), ("M", "dal"),
+                                              ("M", "sushi")]
 
 
 def test_purchases_around_joining(diner):
     p, m, mem = diner
-    assert rows(ly.first_after_joining(p, m, mem)) == [("A", "curry", D("2021-01-07")),
-                                                       ("B", "sushi", D("2021-01-11"))]
-    assert rows(ly.last_before_joining(p, m, mem)) == [("A", "curry", D("2021-01-01")),
-                                                       ("A", "sushi", D("2021-01-01")),
-                                                       ("B", "sushi", D("2021-01-04"))]
-    assert rows(ly.pre_member_totals(p, m, mem)) == [("A", 2, 25), ("B", 3, 40)]
-
-
-def test_points(diner):
-    p, m, mem = diner
-    assert rows(ly.loyalty_points(p, m)) == [("A", 860), ("B", 940), ("C", 360)]
-    assert rows(ly.promo_points(p, m, mem)) == [("A", 1370), ("B", 820)]
+    assert rows(ly.first_after_joining(p, m, mem)) == [("K", "sushi", D("2021-01-12")),
+                                                       ("L", "tacos", D("2021-01-15"))]
+    assert rows(ly.last_before_joining(p, m, mem)) == [("K", "dal", D("2021-01-05")),
+                                                       ("K", "tacos", D("2021-01-05")),
+                                                       ("L", "dal", D("2021-01-08"))]
+    assert rows(ly.pre_member_totals(p, m, mem)) == [("K", 2, 12), ("L", 2, 12)]
 
 
-def test_loyalty_summary(diner):
+def test_points_and_summary(diner):
     p, m, mem = diner
-    got = rows(ly.customer_loyalty_summary(p, m, mem))
-    assert got == [("A", 76, 4, 860, D("2021-01-07"), 1370),
-                   ("B", 74, 6, 940, D("2021-01-09"), 820),
-                   ("C", 36, 2, 360, None, None)]
+    # Ten points a unit, twice that for sushi and, for members, in the week from joining.
+    assert rows(ly.loyalty_points(p, m)) == [("K", 420), ("L", 350), ("M", 320)]
+    assert rows(ly.promo_points(p, m, mem)) == [("K", 470), ("L", 400)]
+    assert rows(ly.customer_loyalty_summary(p, m, mem)) == [
+        ("K", 33, 4, 420, D("2021-01-12"), 470), ("L", 26, 4, 350, D("2021-01-13"), 400),
+        ("M", 23, 2, 320, None, None)]
 
 
 def test_odd_purchase_rows(spark, diner):
     p, m, mem = diner
     # Made-up odd rows: unpriced and unknown products, a re-enrolment, a NULL join date.
-    odd = spark.createDataFrame([("D", D("2021-01-03"), None), ("D", D("2021-01-03"), 99),
-                                 ("A", D("2020-12-31"), None)],
+    odd = spark.createDataFrame([("N", D("2021-01-03"), None), ("N", D("2021-01-03"), 99),
+                                 ("K", D("2020-12-31"), None)],
                                 "customer_id STRING, order_date DATE, product_id BIGINT")
-    more_members = spark.createDataFrame([("B", D("2021-03-01")), ("C", None)],
+    more_members = spark.createDataFrame([("L", D("2021-03-01")), ("M", None)],
                                          "customer_id STRING, join_date DATE")
     p2, mem2 = p.unionByName(odd), mem.unionByName(more_members)
     spend = dict(rows(ly.customer_spend(p2, m)))
-    assert spend["D"] is None and spend["A"] == "$76"
-    assert dict(rows(ly.visit_days(p2)))["A"] == 5
+    assert spend["N"] is None and spend["K"] == "$33"
+    assert dict(rows(ly.visit_days(p2)))["K"] == 5
     firsts = dict(rows(ly.first_item(p2, m)))
-    assert "D" not in firsts and "A" not in firsts
-    assert rows(ly.promo_points(p2, m, mem2)) == [("A", 1370), ("B", 820)]
-    assert dict(rows(ly.loyalty_points(p2, m)))["D"] is None
+    assert "N" not in firsts and "K" not in firsts
+    assert rows(ly.promo_points(p2, m, mem2)) == [("K", 470), ("L", 400)]
+    assert dict(rows(ly.loyalty_points(p2, m)))["N"] is None
     pre = dict((r[0], r[1:]) for r in rows(ly.pre_member_totals(p2, m, mem2)))
-    assert pre["A"] == (2, 25)
+    assert pre["K"] == (2, 12)
 
 
 # Allocations and ledger ------------------------------------------------------
 
-def _chain(customer, region, first, stays):
-    out, start = [], D(first)
-    for node, days in stays:
-        end = dt.date(9999, 12, 31) if days is None else start + dt.timedelta(days=days)
-        out.append((customer, region, node, start, end))
-        if days is not None:
-            start = end + dt.timedelta(days=1)
-    return out
+OPEN = "9999-12-31"
 
 
 @pytest.fixture(scope="module")
 def bank(spark):
-    nodes = (_chain(1, 3, "2020-01-02", [(4, 1), (4, 10), (2, 1), (5, 11), (3, 20), (2, 26), (2, None)])
-             + _chain(2, 3, "2020-01-03", [(5, 14), (3, 22), (3, 11), (5, 14), (2, 4), (4, 0), (4, None)])
-             + _chain(3, 5, "2020-01-27", [(4, 22), (5, 16), (3, 17), (4, 14), (1, 0), (4, 14), (2, None)]))
-    schema = "customer_id BIGINT, region_id BIGINT, node_id INT, start_date DATE, end_date DATE"
-    nodes_df = spark.createDataFrame(nodes + nodes[:2], schema)  # two repeated rows
-    regions = spark.createDataFrame([(1, "Australia"), (2, "America"), (3, "Africa"), (4, "Asia"),
-                                     (5, "Europe")], "region_id BIGINT, region_name STRING")
-    txns = [(1, "2020-01-02", "deposit", 312), (1, "2020-03-05", "purchase", 612),
-            (1, "2020-03-17", "deposit", 324), (1, "2020-03-19", "purchase", 664),
-            (2, "2020-01-03", "deposit", 549), (2, "2020-03-24", "deposit", 61),
-            (3, "2020-01-27", "deposit", 144), (3, "2020-02-22", "purchase", 965),
-            (3, "2020-03-05", "withdrawal", 213), (3, "2020-03-19", "withdrawal", 188),
-            (3, "2020-04-12", "deposit", 493)]
+    """Made-up allocations and transactions of three customers in two regions."""
+    nodes = [(21, 7, 1, "2020-02-01", "2020-02-04"), (21, 7, 1, "2020-02-05", "2020-02-10"),
+             (21, 7, 4, "2020-02-11", OPEN),
+             (22, 7, 2, "2020-02-03", "2020-02-13"), (22, 7, 3, "2020-02-14", OPEN),
+             (23, 8, 5, "2020-03-01", "2020-03-08"), (23, 8, 2, "2020-03-09", "2020-03-10"),
+             (23, 8, 2, "2020-03-11", OPEN),
+             (22, 7, 2, "2020-02-03", "2020-02-13")]  # a repeated row
+    nodes_df = spark.createDataFrame([(c, r, n, D(a), D(b)) for c, r, n, a, b in nodes],
+                                     "customer_id BIGINT, region_id BIGINT, node_id INT, start_date DATE, "
+                                     "end_date DATE")
+    regions = spark.createDataFrame([(7, "North"), (8, "South"), (9, "West")], "region_id BIGINT, region_name STRING")
+    txns = [(21, "2020-02-01", "deposit", 200), (21, "2020-02-20", "purchase", 50),
+            (21, "2020-04-02", "withdrawal", 30),
+            (22, "2020-02-03", "deposit", 80), (22, "2020-03-15", "purchase", 100),
+            (23, "2020-03-01", "deposit", 500), (23, "2020-04-10", "deposit", 40)]
     txns_df = spark.createDataFrame([(c, D(d), t, a) for c, d, t, a in txns],
                                     "customer_id BIGINT, txn_date DATE, txn_type STRING, txn_amount INT")
     return nodes_df, regions, txns_df
@@ -144,63 +125,56 @@ def bank(spark):
 
 def test_node_counts(bank):
     nodes, regions, _ = bank
-    assert rows(lg.unique_nodes(nodes)) == [(5, 9)]
-    assert rows(lg.nodes_per_region(nodes, regions)) == [("Africa", 4), ("Europe", 5)]
-    assert rows(lg.customers_per_region(nodes, regions)) == [("Africa", 2), ("Europe", 1)]
+    assert rows(lg.unique_nodes(nodes)) == [(5, 6)]
+    assert rows(lg.nodes_per_region(nodes, regions)) == [("North", 4), ("South", 2)]
+    assert rows(lg.customers_per_region(nodes, regions)) == [("North", 2), ("South", 1)]
 
 
 def test_allocation_lengths(bank):
     nodes, regions, _ = bank
-    assert rows(lg.avg_reallocation_days(nodes)) == [(12.06,)]
-    assert rows(lg.avg_merged_stay_days(nodes)) == [(13.79,)]
-    merged = rows(lg.reallocation_percentiles(nodes, regions, merge_stays=True))
-    assert [r[0] for r in merged] == ["Africa", "Europe"]
-    assert rows(lg.reallocation_percentiles(nodes, regions)) == [("Africa", 11.0, 18.8, 23.8),
-                                                                 ("Europe", 15.0, 17.0, 20.75)]
+    # Lengths of 3, 5, 10, 7 and 1 days; merged, 9, 10 and 7.
+    assert rows(lg.avg_reallocation_days(nodes)) == [(5.2,)]
+    assert rows(lg.avg_merged_stay_days(nodes)) == [(8.67,)]
+    assert rows(lg.reallocation_percentiles(nodes, regions)) == [("North", 5.0, 8.0, 9.5), ("South", 4.0, 5.8, 6.7)]
 
 
 def test_customer_stays(bank):
     nodes, _, _ = bank
-    stays = rows(lg.customer_stays(nodes).where("customer_id = 2"))
-    assert stays == [(2, 3, 2, D("2020-03-08"), D("2020-03-12"), 1),
-                     (2, 3, 3, D("2020-01-18"), D("2020-02-21"), 2),
-                     (2, 3, 4, D("2020-03-13"), D("9999-12-31"), 2),
-                     (2, 3, 5, D("2020-01-03"), D("2020-01-17"), 1),
-                     (2, 3, 5, D("2020-02-22"), D("2020-03-07"), 1)]
+    assert rows(lg.customer_stays(nodes).where("customer_id <> 22")) == [
+        (21, 7, 1, D("2020-02-01"), D("2020-02-10"), 2), (21, 7, 4, D("2020-02-11"), D(OPEN), 1),
+        (23, 8, 2, D("2020-03-09"), D(OPEN), 2), (23, 8, 5, D("2020-03-01"), D("2020-03-08"), 1)]
 
 
 def test_transactions(spark, bank):
     _, _, txns = bank
-    assert rows(lg.transaction_summary(txns)) == [("deposit", 6, 1883), ("purchase", 3, 2241),
-                                                  ("withdrawal", 2, 401)]
-    assert rows(lg.avg_deposits(txns)) == [(2.0, 627.67)]
+    assert rows(lg.transaction_summary(txns)) == [("deposit", 4, 820), ("purchase", 2, 150), ("withdrawal", 1, 30)]
+    assert rows(lg.avg_deposits(txns)) == [(1.33, 273.33)]
     assert rows(lg.monthly_active_customers(txns)) == []
-    extra = spark.createDataFrame([(1, D("2020-03-20"), "deposit", 5)], txns.schema)
-    assert rows(lg.monthly_active_customers(txns.unionByName(extra))) == [(D("2020-03-01"), 1)]
+    extra = spark.createDataFrame([(21, D("2020-02-25"), "deposit", 5)], txns.schema)
+    assert rows(lg.monthly_active_customers(txns.unionByName(extra))) == [(D("2020-02-01"), 1)]
 
 
 def test_closing_balances(bank):
     _, _, txns = bank
     got = {}
     for c, m, _, b in rows(lg.closing_balances(txns)):
-        got.setdefault(c, []).append(b)
-    assert got == {1: [312, 312, -640, -640], 2: [549, 549, 610, 610], 3: [144, -821, -1222, -729]}
-    nets = rows(lg.closing_balances(txns).where("customer_id = 2"), "month_end", "net_change")
-    assert nets == [(D("2020-01-31"), 549), (D("2020-02-29"), 0), (D("2020-03-31"), 61),
-                    (D("2020-04-30"), 0)]
+        got.setdefault(c, []).append((m.month, b))
+    assert got == {21: [(2, 150), (3, 150), (4, 120)], 22: [(2, 80), (3, -20), (4, -20)], 23: [(3, 500), (4, 540)]}
+    nets = rows(lg.closing_balances(txns).where("customer_id = 22"), "month_end", "net_change")
+    assert nets == [(D("2020-02-29"), 80), (D("2020-03-31"), -100), (D("2020-04-30"), 0)]
 
 
 def test_balance_transitions(bank):
     _, _, txns = bank
-    assert rows(lg.balance_transitions(txns)) == [(3, 0.0, 100.0, 0.0, 33.33, 33.33)]
+    # 150 stays 150, 80 turns to -20, 500 grows to 540.
+    assert rows(lg.balance_transitions(txns)) == [(3, 0.0, 100.0, 33.33, 33.33, 33.33)]
 
 
 def test_month_end_report(spark, bank):
     _, _, txns = bank
-    extra = spark.createDataFrame([(1, D("2020-03-20"), "deposit", 5)], txns.schema)
-    report = rows(lg.ledger_month_end_report(txns.unionByName(extra)))
-    assert report == [(D("2020-01-31"), 3, 1005, 0, 0), (D("2020-02-29"), 3, 40, 1, 0),
-                      (D("2020-03-31"), 3, -1247, 2, 1), (D("2020-04-30"), 3, -754, 2, 0)]
+    extra = spark.createDataFrame([(21, D("2020-02-25"), "deposit", 5)], txns.schema)
+    assert rows(lg.ledger_month_end_report(txns.unionByName(extra))) == [
+        (D("2020-02-29"), 2, 235, 0, 1), (D("2020-03-31"), 3, 635, 1, 0), (D("2020-04-30"), 3, 645, 1, 0)]
 
 
 # Weekly sales ------------------------------------------------------------------
@@ -213,6 +187,7 @@ def test_clean_weekly_sales(spark):
          ("2/1/95", "ASIA", "Retail", "C12", "New", 2, 8),
          ("31/2/20", "ASIA", "Retail", None, "New", 1, 1),
          ("2019-06-17", "ASIA", "Retail", "null", "Guest", 1, 1),
+         ("15/6/20\n", "ASIA", "Retail", "null", "Guest", 1, 1),
          ("", "ASIA", "Retail", "c1", "Guest", None, 1)],
         "week_date STRING, region STRING, platform STRING, segment STRING, customer_type STRING, "
         "transactions INT, sales BIGINT")
@@ -226,6 +201,7 @@ def test_clean_weekly_sales(spark):
         (D("1995-01-02"), 1, "Unknown", "Couples", 4.0),
         (None, None, "Unknown", "Unknown", 1.0),
         (None, None, "Unknown", "Unknown", 1.0),
+        (None, None, "Unknown", "Unknown", 1.0),
         (None, None, "Young Adults", "Unknown", None)], key=str)
 
 
@@ -253,111 +229,96 @@ def test_before_after_periods(nine_mondays):
 
 
 def test_share_and_combine(spark):
-    test = spark.createDataFrame(
-        [(2020, "Male", 10), (2020, "Male", 4), (2020, "Female", 12), (2020, "Other", 5),
-         (2021, "Male", 8), (2021, "Female", 9), (2021, "Other", 3)],
-        "calendar_year INT, demographic STRING, sales INT")
-    got = rows(wk.share_of_total(test, ["calendar_year", "demographic"], "sales"))
-    assert got == [(2020, "Female", 0.2353), (2020, "Male", 0.2745), (2020, "Other", 0.098),
-                   (2021, "Female", 0.1765), (2021, "Male", 0.1569), (2021, "Other", 0.0588)]
-    test1 = spark.createDataFrame([(2018, 1, 2, 0, 0), (2019, 0, 0, 1, 2), (2020, 0, 0, 0, 0)],
-                                  "calendar_year INT, sale1 INT, sale2 INT, sale3 INT, sale4 INT")
-    got = rows(wk.combine_measures(test1, "calendar_year", {"t1": ["sale1", "sale2"],
-                                                             "t2": ["sale3", "sale4"]}))
-    assert got == [(2018, 3, 0), (2019, 0, 3), (2020, 0, 0)]
+    # Made-up sales that add up to 20.
+    sales = spark.createDataFrame([(2030, "Solo", 6), (2030, "Solo", 2), (2030, "Pair", 4), (2031, "Solo", 5),
+                                   (2031, "Group", 3)], "calendar_year INT, demographic STRING, sales INT")
+    assert rows(wk.share_of_total(sales, ["calendar_year", "demographic"], "sales")) == [
+        (2030, "Pair", 0.2), (2030, "Solo", 0.4), (2031, "Group", 0.15), (2031, "Solo", 0.25)]
+    wide = spark.createDataFrame([(2031, 4, 1, 7, 0), (2032, 0, 3, 2, 2)],
+                                 "calendar_year INT, web INT, app INT, shop INT, stall INT")
+    got = rows(wk.combine_measures(wide, "calendar_year", {"online": ["web", "app"], "local": ["shop", "stall"]}))
+    assert got == [(2031, 5, 7), (2032, 3, 4)]
 
 
 # Clickstream -------------------------------------------------------------------
 
-PAGES = ["Home Page", "All Products", "Lobster", "Crab", "Oyster", "Kingfish", "Tuna", "Abalone",
-         "Black Truffle", "Checkout", "Confirmation"]
-EVENTS = [(1, "Page View"), (2, "Add to Cart"), (3, "Purchase"), (4, "Promo Impression"),
-          (5, "Promo Click")]
+HOME, LAMP, MUG, RUG, CHECKOUT, CONFIRMATION = 1, 3, 4, 5, 6, 7
+VIEW, ADD, BUY = 1, 2, 3
+CLICKS = "visit_id STRING, cookie_id STRING, page_id BIGINT, event_type BIGINT, sequence_number INT, " \
+         "event_time TIMESTAMP_NTZ"
 
 
 @pytest.fixture(scope="module")
 def shop(spark):
-    pid = {name: i + 1 for i, name in enumerate(PAGES)}
-    hierarchy = [(pid[n], n, None if n in ("Home Page", "All Products", "Checkout", "Confirmation")
-                  else "Seafood", None if n in ("Home Page", "All Products", "Checkout", "Confirmation")
-                  else pid[n]) for n in PAGES]
-    visits = {"v1": (["Lobster", "Crab", "Oyster"], [], True, True),
-              "v2": (["Kingfish", "Tuna", "Abalone", "Crab"], ["Black Truffle"], True, False),
-              "v3": (["Crab"], [], False, False),
-              "v4": (["Abalone"], [], True, True)}
-    events, t0 = [], dt.datetime(2023, 1, 2, 9, 0)
-    for v, (added, viewed, checkout, bought) in visits.items():
-        seq = []
-        seq += [(pid["Home Page"], 1), (pid["All Products"], 1)]
-        for p in added:
-            seq += [(pid[p], 1), (pid[p], 2)]
-        seq += [(pid[p], 1) for p in viewed]
-        if checkout:
-            seq.append((pid["Checkout"], 1))
-        if bought:
-            seq.append((pid["Confirmation"], 3))
-        for i, (page, etype) in enumerate(seq):
-            events.append((v, "c" + v, page, etype, i + 1, t0 + dt.timedelta(minutes=i)))
-    web = spark.createDataFrame(events, "visit_id STRING, cookie_id STRING, page_id BIGINT, event_type BIGINT, "
-                                        "sequence_number INT, event_time TIMESTAMP_NTZ")
-    ph = spark.createDataFrame(hierarchy, "page_id BIGINT, page_name STRING, product_category STRING, "
-                                          "product_id BIGINT")
-    ei = spark.createDataFrame(EVENTS, "event_type BIGINT, event_name STRING")
+    """Made-up visits to a shop with three products."""
+    pages = [(HOME, "Home Page", None, None), (2, "All Products", None, None), (LAMP, "Lamp", "Decor", 1),
+             (MUG, "Mug", "Decor", 2), (RUG, "Rug", "Decor", 3), (CHECKOUT, "Checkout", None, None),
+             (CONFIRMATION, "Confirmation", None, None)]
+    visits = {
+        "a1": [(HOME, VIEW), (MUG, VIEW), (MUG, ADD), (CHECKOUT, VIEW), (CONFIRMATION, BUY)],
+        "a2": [(HOME, VIEW), (LAMP, VIEW), (LAMP, ADD), (MUG, VIEW), (MUG, ADD), (CHECKOUT, VIEW)],
+        "a3": [(RUG, VIEW), (MUG, VIEW), (HOME, VIEW)],
+        "a4": [(LAMP, VIEW), (LAMP, ADD), (RUG, VIEW), (CHECKOUT, VIEW), (CONFIRMATION, BUY)],
+        "a5": [(HOME, VIEW)]}
+    events = [(visit, f"c-{visit}", page, kind, i, dt.datetime(2023, 3, 6, 18, i))
+              for visit, steps in visits.items() for i, (page, kind) in enumerate(steps, 1)]
+    web = spark.createDataFrame(events, CLICKS)
+    ph = spark.createDataFrame(pages, "page_id BIGINT, page_name STRING, product_category STRING, product_id BIGINT")
+    ei = spark.createDataFrame([(VIEW, "Page View"), (ADD, "Add to Cart"), (BUY, "Purchase")],
+                               "event_type BIGINT, event_name STRING")
     return web, ei, ph
 
 
 def test_click_measures(shop):
     web, ei, ph = shop
     ev = cs.enrich_events(web, ei, ph)
-    assert web.count() == 32
-    assert rows(cs.events_by_type(web)) == [(1, 21), (2, 9), (3, 2)]
-    assert rows(cs.purchase_visit_rate(web, ei)) == [(0.5,)]
+    assert rows(cs.events_by_type(web)) == [(VIEW, 14), (ADD, 4), (BUY, 2)]
+    assert rows(cs.purchase_visit_rate(web, ei)) == [(0.4,)]
     assert rows(cs.checkout_dropoff(ev)) == [(33.33,)]
-    assert rows(cs.checkout_dropoff_by_visit(ev)) == [(33.33, 25.0)]
-    assert [tuple(r) for r in cs.top_pages(ev, 3).collect()] == [("All Products", 4), ("Home Page", 4),
-                                                               ("Checkout", 3)]
-    top = [tuple(r) for r in cs.top_purchased_products(ev, 3).collect()]
-    assert top == [("Abalone", 1), ("Crab", 1), ("Lobster", 1)]
+    assert rows(cs.checkout_dropoff_by_visit(ev)) == [(33.33, 20.0)]
+    assert [tuple(r) for r in cs.top_pages(ev, 3).collect()] == [("Home Page", 4), ("Checkout", 3), ("Mug", 3)]
+    assert [tuple(r) for r in cs.top_purchased_products(ev, 3).collect()] == [("Lamp", 1), ("Mug", 1)]
     assert cs.top_purchased_products(ev, None, attribution="event").count() == 0
     first = rows(cs.purchasing_visits(ev, ei, ph), "visit_id", "sequence_number", "page_name")
-    assert first == [("v1", 1, "Home Page"), ("v4", 1, "Home Page")]
+    assert first == [("a1", 1, "Home Page"), ("a4", 1, "Lamp")]
 
 
 def test_funnels(shop):
     web, ei, ph = shop
     ev = cs.enrich_events(web, ei, ph)
-    complete = rows(fn.product_funnel_complete(ev, ph), "page_name", *fn.FUNNEL_MEASURES)
-    assert complete == [("Abalone", 2, 2, 1, 1), ("Black Truffle", 1, 0, 0, 0), ("Crab", 3, 3, 2, 1),
-                        ("Kingfish", 1, 1, 1, 0), ("Lobster", 1, 1, 0, 1), ("Oyster", 1, 1, 0, 1),
-                        ("Tuna", 1, 1, 1, 0)]
+    complete = fn.product_funnel_complete(ev, ph)
+    assert rows(complete, "page_name", *fn.FUNNEL_MEASURES) == [("Lamp", 2, 2, 1, 1), ("Mug", 3, 2, 1, 1),
+                                                                ("Rug", 2, 0, 0, 0)]
     funnel = fn.product_funnel(ev)
-    assert rows(funnel, "page_name") == [("Abalone",), ("Crab",)]
-    assert rows(fn.most_viewed(funnel)) == [("Crab",)]
-    assert rows(fn.most_added(funnel)) == [("Crab",)]
-    assert rows(fn.most_abandoned(funnel)) == [("Crab",)]
-    assert rows(fn.most_purchased(funnel)) == [("Abalone",)]
-    assert rows(fn.best_view_to_purchase(funnel)) == [("Abalone", 50.0)]
-    assert rows(fn.avg_view_to_cart(funnel)) == [(100.0,)]
-    assert rows(fn.avg_cart_to_purchase(funnel)) == [(41.67,)]
-    assert rows(fn.highest_abandon_rate(fn.product_funnel_complete(ev, ph))) == [("Kingfish", 100.0)]
-    assert rows(fn.category_funnel(ev)) == [("Seafood", 10, 9, 5, 4)]
+    assert rows(funnel, "page_name") == [("Lamp",), ("Mug",)]
+    assert rows(fn.most_viewed(funnel)) == [("Mug",)]
+    for tied in (fn.most_added, fn.most_abandoned, fn.most_purchased):
+        assert rows(tied(funnel)) == [("Lamp",)]
+    assert rows(fn.best_view_to_purchase(funnel)) == [("Lamp", 50.0)]
+    assert rows(fn.avg_view_to_cart(funnel)) == [(83.34,)]  # the mean of 100 and 66.67
+    assert rows(fn.avg_cart_to_purchase(funnel)) == [(50.0,)]
+    assert rows(fn.highest_abandon_rate(complete)) == [("Lamp", 50.0)]
+    assert rows(fn.category_funnel(ev)) == [("Decor", 7, 4, 2, 2)]
+
+
+def test_model_features_end_at_the_checkout(spark, shop):
+    web, ei, ph = shop
+    later = spark.createDataFrame([("a4", "c-a4", MUG, VIEW, 6, dt.datetime(2023, 3, 6, 19))], CLICKS)
+    before, after = (rows(model.visit_features(cs.enrich_events(x, ei, ph), [LAMP, MUG]))
+                     for x in (web, web.unionByName(later)))
+    assert before == after
 
 
 def test_funnel_invariant_with_odd_rows(spark, shop):
     web, ei, ph = shop
-    # Made-up odd rows: an add without a visit id, a repeated row, unknown page and event codes.
+    # Made-up odd rows: an add without a visit id, an add in a visit without purchase, unknown codes.
     odd = spark.createDataFrame(
-        [(None, "cx", 3, 2, 1, dt.datetime(2023, 1, 3)),
-         ("v3", "cv3", 4, 2, 4, dt.datetime(2023, 1, 2, 9, 3)),
-         ("v3", "cv3", 404, 1, 9, dt.datetime(2023, 1, 2, 9, 9)),
-         ("v3", "cv3", 4, 0, 10, dt.datetime(2023, 1, 2, 9, 10))], web.schema)
+        [(None, "c-x", LAMP, ADD, 1, dt.datetime(2023, 3, 7)), ("a3", "c-a3", MUG, ADD, 4, dt.datetime(2023, 3, 7)),
+         ("a3", "c-a3", 404, VIEW, 5, dt.datetime(2023, 3, 7)), ("a3", "c-a3", MUG, 0, 6, dt.datetime(2023, 3, 7))],
+        CLICKS)
     ev = cs.enrich_events(web.unionByName(odd), ei, ph)
-    counts = {r["page_name"]: r for r in fn.product_funnel_complete(ev, ph).collect()}
-    assert counts["Crab"]["cart_adds"] == 4 and counts["Crab"]["abandoned"] == 3
-    assert counts["Lobster"]["cart_adds"] == 2
-    assert counts["Lobster"]["abandoned"] + counts["Lobster"]["purchased"] == 1
-    for r in counts.values():
-        assert r["abandoned"] + r["purchased"] <= r["cart_adds"]
+    counts = rows(fn.product_funnel_complete(ev, ph), "page_name", *fn.FUNNEL_MEASURES)
+    assert counts == [("Lamp", 2, 3, 1, 1), ("Mug", 3, 3, 2, 1), ("Rug", 2, 0, 0, 0)]
 
 
 def test_stays_across_month_blocks(spark):
@@ -381,14 +342,10 @@ def rows_sorted(df):
 
 def test_monthly_funnel_purchase_in_a_later_month(spark, shop):
     _, ei, ph = shop
-    # Made-up visit that adds Crab on 31 January and buys on 1 February, and one that only views.
-    rows = [("m1", "c1", 4, 1, 1, dt.datetime(2023, 1, 31, 23, 50)),
-            ("m1", "c1", 4, 2, 2, dt.datetime(2023, 1, 31, 23, 55)),
-            ("m1", "c1", 11, 3, 3, dt.datetime(2023, 2, 1, 0, 5)),
-            ("m2", "c2", 4, 1, 1, dt.datetime(2023, 2, 3, 9, 0))]
-    web = spark.createDataFrame(rows, "visit_id STRING, cookie_id STRING, page_id BIGINT, event_type BIGINT, "
-                                      "sequence_number INT, event_time TIMESTAMP_NTZ")
-    ev = cs.enrich_events(web, ei, ph)
-    got = rows_sorted(fn.monthly_product_funnel(ev))
-    assert got == [(D("2023-01-01"), "Crab", "Seafood", 1, 1, 0, 1),
-                   (D("2023-02-01"), "Crab", "Seafood", 1, 0, 0, 0)]
+    # Made-up visit that adds a mug on 31 January and buys on 1 February, and one that only views.
+    web = spark.createDataFrame([("m1", "c1", MUG, VIEW, 1, dt.datetime(2023, 1, 31, 23, 50)),
+                                 ("m1", "c1", MUG, ADD, 2, dt.datetime(2023, 1, 31, 23, 55)),
+                                 ("m1", "c1", CONFIRMATION, BUY, 3, dt.datetime(2023, 2, 1, 0, 5)),
+                                 ("m2", "c2", MUG, VIEW, 1, dt.datetime(2023, 2, 3, 9, 0))], CLICKS)
+    assert rows(fn.monthly_product_funnel(cs.enrich_events(web, ei, ph))) == [
+        (D("2023-01-01"), "Mug", "Decor", 1, 1, 0, 1), (D("2023-02-01"), "Mug", "Decor", 1, 0, 0, 0)]
