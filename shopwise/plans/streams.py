@@ -34,14 +34,10 @@ SELECT date_trunc('hour', event_time) AS window_start, page_name, COUNT(*) AS vi
 FROM e WHERE event_name = 'Page View' GROUP BY 1, 2"""
 
 
-def _source(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return jobs.stream_source(spark, folder, table, glob=f"{table}.parquet")
-
-
 def stream_ingest_web_events(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest clickstream events into a stored table, exactly once."""
     base = new_run_folder(spark, "ingest_web_events")
-    return jobs.ingest_web_events(_source(spark, folder, "web_events"), f"{base}/table",
+    return jobs.ingest_web_events(jobs.stream_table(spark, folder, "web_events"), f"{base}/table",
                                   f"{base}/checkpoint")
 
 
@@ -49,21 +45,21 @@ def stream_product_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Maintain the complete product funnel as events arrive."""
     base = new_run_folder(spark, "product_funnel")
     event_identifier, page_hierarchy = read_tables(spark, folder, "event_identifier", "page_hierarchy")
-    return jobs.product_funnel(_source(spark, folder, "web_events"), event_identifier, page_hierarchy,
+    return jobs.product_funnel(jobs.stream_table(spark, folder, "web_events"), event_identifier, page_hierarchy,
                                f"{base}/table", f"{base}/checkpoint")
 
 
 def stream_monthly_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Maintain distinct visits per month as events arrive."""
     base = new_run_folder(spark, "monthly_visits")
-    return jobs.monthly_visits(_source(spark, folder, "web_events"), f"{base}/table",
+    return jobs.monthly_visits(jobs.stream_table(spark, folder, "web_events"), f"{base}/table",
                                f"{base}/checkpoint")
 
 
 def stream_running_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Maintain each account's balance as ledger rows arrive."""
     base = new_run_folder(spark, "running_balances")
-    return jobs.running_balances(_source(spark, folder, "customer_transactions"), f"{base}/table",
+    return jobs.running_balances(jobs.stream_table(spark, folder, "customer_transactions"), f"{base}/table",
                                  f"{base}/checkpoint")
 
 
@@ -71,5 +67,5 @@ def stream_hourly_page_views(spark: SparkSession, folder: str) -> DataFrame:
     """Maintain page views per page and event-time hour as events arrive."""
     base = new_run_folder(spark, "hourly_page_views")
     event_identifier, page_hierarchy = read_tables(spark, folder, "event_identifier", "page_hierarchy")
-    return jobs.hourly_page_views(_source(spark, folder, "web_events"), event_identifier,
+    return jobs.hourly_page_views(jobs.stream_table(spark, folder, "web_events"), event_identifier,
                                   page_hierarchy, f"{base}/table", f"{base}/checkpoint")

@@ -28,6 +28,7 @@ from shopwise.functions import signed_amount
 from shopwise.operators.clickstream import ADD_TO_CART, PAGE_VIEW, PURCHASE, enrich_events
 from shopwise.operators.funnel import FUNNEL_MEASURES, PRODUCT_KEYS
 from shopwise.sources import declared_schema
+from shopwise.sources.tables import table_path
 from shopwise.streaming.changelog import (
     changelog_writer, latest_by_key, read_changelog, summed_by_key,
 )
@@ -46,6 +47,15 @@ def stream_source(spark: SparkSession, path: str, table: str, glob: str | None =
     return reader.parquet(path)
 
 
+def stream_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Raw table ``table`` of ``folder`` as a stream, be it one file or a folder of part files."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(folder, table))
+    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)  # fails if it is missing
+    if status.isDirectory():
+        return stream_source(spark, table_path(folder, table), table)
+    return stream_source(spark, folder, table, glob=f"{table}.parquet")
+
+
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB unless a provider is already configured."""
     key = "spark.sql.streaming.stateStore.providerClass"
@@ -107,13 +117,13 @@ def monthly_visits(events: DataFrame, table_path: str, checkpoint: str) -> DataF
 
     Each (visit, month) pair is counted once, when first seen: streaming
     de-duplication remembers the pairs, so a visit seen again later, or a
-    late row, does not count twice.
+    late row, does not count twice. A month with events but no visit id has
+    count 0.
     """
     use_rocksdb_state(events.sparkSession)
-    pairs = (events.where(F.col("visit_id").isNotNull())
-             .select("visit_id", F.month("event_time").alias("month"))
+    pairs = (events.select("visit_id", F.month("event_time").alias("month"))
              .dropDuplicates(["visit_id", "month"]))
-    counts = pairs.groupBy("month").agg(F.count(F.lit(1)).alias("count"))
+    counts = pairs.groupBy("month").agg(F.count("visit_id").alias("count"))
     run(counts.writeStream.outputMode("update").foreachBatch(changelog_writer(table_path)),
         checkpoint)
     return current_monthly_visits(events.sparkSession, table_path)

@@ -158,3 +158,18 @@ def test_hourly_page_views_with_lateness_bound(spark, scratch, odd):
             .groupBy(F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("window_start"), "page_name")
             .agg(F.count(F.lit(1)).alias("views")))
     assert same_rows(got, want)
+
+
+def test_streams_read_tables_stored_as_folders(spark, data_root, tmp_path):
+    from shopwise.plans import clickstream, streams
+    from shopwise.plans import funnel as funnel_plans
+
+    source = f"{data_root}/sf0.001"
+    for name in ("event_identifier", "page_hierarchy", "web_events", "customer_transactions"):
+        _write_parts(pq.read_table(f"{source}/{name}.parquet"), f"{tmp_path}/{name}.parquet", 3)
+    folder = str(tmp_path)
+    assert same_rows(streams.stream_ingest_web_events(spark, folder), read_table(spark, source, "web_events"))
+    assert same_rows(streams.stream_monthly_visits(spark, folder), clickstream.monthly_visits(spark, source))
+    assert same_rows(streams.stream_product_funnel(spark, folder), funnel_plans.product_funnel_complete(spark, source))
+    for job in (streams.stream_running_balances, streams.stream_hourly_page_views):
+        assert same_rows(job(spark, folder), job(spark, source))
