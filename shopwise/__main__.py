@@ -31,9 +31,9 @@ def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="python -m shopwise", description=__doc__)
     parser.add_argument("job", nargs="?")
     parser.add_argument("folder", nargs="?")
-    parser.add_argument("--out", help="write the result as Parquet here")
+    parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
-    parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--master", help="by default as spark-submit or the cluster sets it")
     parser.add_argument("--list", action="store_true", help="list the jobs and stop")
     args = parser.parse_args(argv)
     available = jobs()
@@ -49,7 +49,7 @@ def main(argv=None) -> None:
     spark = build_session(args.master)
     result = available[args.job](spark, args.folder)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

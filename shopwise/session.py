@@ -24,6 +24,7 @@ RECOMMENDED_CONF = {
 # high starting count that it coalesces. Pass them as ``extra``.
 LARGE_INPUT_CONF = {
     "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8000",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
     "spark.sql.streaming.stateStore.providerClass":
@@ -31,16 +32,19 @@ LARGE_INPUT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "shopwise", extra: dict | None = None) -> SparkSession:
     """A session with the library's recommended settings.
 
-    On a cluster, pass the cluster's master and a shuffle partition count
-    sized so one partition holds roughly 128-256 MB of shuffled data.
+    The master and the shuffle partition count are left as ``spark-submit`` or
+    the cluster's defaults set them unless given here.
     """
-    builder = SparkSession.builder.master(master).appName(app_name)
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

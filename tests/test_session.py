@@ -34,3 +34,16 @@ print("rows", streams.stream_monthly_visits(spark, {data_root + '/sf0.001'!r}).c
     done = subprocess.run([sys.executable, "-c", code], env=env, capture_output=True, text=True, timeout=600)
     assert done.returncode == 0, done.stderr[-2000:]
     assert "rows " in done.stdout
+
+
+def test_settings_given_from_outside_survive():
+    import os
+    import subprocess
+    import sys
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    code = ("from shopwise.session import build_session; s = build_session(); "
+            "print('got', s.sparkContext.master, s.conf.get('spark.sql.shuffle.partitions'))")
+    env = dict(os.environ, PYSPARK_SUBMIT_ARGS="--master local[1] --conf spark.sql.shuffle.partitions=77 pyspark-shell")
+    done = subprocess.run([sys.executable, "-c", code], cwd=repo, env=env, capture_output=True, text=True, timeout=600)
+    assert "got local[1] 77" in done.stdout, done.stderr[-2000:]
