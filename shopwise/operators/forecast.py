@@ -36,20 +36,31 @@ def weekly_sales_forecast(ws: DataFrame, pivot: dt.date = dt.date(2020, 6, 15))
 
     Columns: region, platform, week_date, week_number, actual_sales,
     forecast_sales, growth (the year-over-year factor used), difference and
-    pct_difference (actual against forecast, in percent, 2 places).
+    pct_difference (actual against forecast, in percent, 2 places). Every
+    series has a row for every week, with NULL actuals where it sold nothing.
+    Without sales a year earlier the forecast is the series' mean week before
+    the pivot; a series without any earlier sales has forecast 0.
     """
     series = weekly_series(ws)
     year = pivot.year
     this_year = series.where(F.col("calendar_year") == year)
     last_year = series.where(F.col("calendar_year") == year - 1).select(
-        *SERIES, "week_number", F.col("sales").alias("last_sales"))
-    paired = this_year.join(last_year, [*SERIES, "week_number"], "left")
-    before = paired.where(F.col("week_date") < F.lit(pivot))
-    growth = (before.where(F.col("last_sales").isNotNull())
-              .groupBy(*SERIES)
-              .agg((F.sum("sales") / F.sum("last_sales")).alias("growth")))
-    after = paired.where(F.col("week_date") >= F.lit(pivot)).join(growth, SERIES, "left")
-    forecast = F.round(F.col("last_sales") * F.col("growth")).cast("bigint")
+        *SERIES, "week_number", F.date_add("week_date", 364).alias("_date"), F.col("sales").alias("last_sales"))
+    before = this_year.where(F.col("week_date") < F.lit(pivot)).join(last_year, [*SERIES, "week_number"], "left")
+    growth = before.groupBy(*SERIES).agg(
+        F.try_divide(F.sum(F.when(F.col("last_sales").isNotNull(), F.col("sales"))), F.sum("last_sales"))
+        .alias("growth"),
+        F.avg("sales").alias("level"))
+    # The horizon: every week from the pivot on that either year has, for every series.
+    weeks = (this_year.select("week_number", "week_date").unionByName(
+        last_year.select("week_number", F.col("_date").alias("week_date")))
+        .where(F.col("week_date") >= F.lit(pivot)).groupBy("week_number").agg(F.min("week_date").alias("week_date")))
+    listed = weeks.agg(F.collect_list(F.struct("week_number", "week_date"))).scalar()
+    horizon = series.select(*SERIES).distinct().select(*SERIES, F.inline(listed))
+    after = (horizon.join(growth, SERIES, "left")
+             .join(last_year.drop("_date"), [*SERIES, "week_number"], "left")
+             .join(this_year.select(*SERIES, "week_number", "sales"), [*SERIES, "week_number"], "left"))
+    forecast = F.round(F.coalesce(F.col("last_sales") * F.col("growth"), "level", "last_sales", F.lit(0))).cast("bigint")
     return after.select(
         *SERIES, "week_date", "week_number",
         F.col("sales").alias("actual_sales"),

@@ -118,7 +118,8 @@ def pagerank(pages: DataFrame, edges: DataFrame, damping: float = DAMPING, tol:
     1 / (1 - d), the mean of the solution when no rank leaks out, which
     removes the slowest-shrinking part of the error. Rounds stop
     when the largest relative change of x falls below ``tol``; the lineage is
-    cut with a checkpoint at every check.
+    cut with a checkpoint at every check. Raises RuntimeError if ``max_iter``
+    rounds are not enough.
     """
     spark = pages.sparkSession
     ensure_checkpoint_dir(spark)
@@ -147,6 +148,8 @@ def pagerank(pages: DataFrame, edges: DataFrame, damping: float = DAMPING, tol:
                 break
         else:
             x = new
+    else:
+        raise RuntimeError(f"the ranks did not settle within {max_iter} rounds")
     total = x.agg(F.sum("x")).scalar()
     return x.select("page_id", (F.col("x") / total).alias("rank"))
 

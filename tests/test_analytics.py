@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shopwise.operators import graph, ledger, model
+from shopwise.operators import forecast, graph, ledger, model
 from shopwise.plans import analytics, clickstream, ledger as ledger_plans, weekly_sales
 from shopwise.sources import read_table
 
@@ -123,19 +123,34 @@ def test_forecast_against_brute_force(spark, folder):
     pivot = dt.date(2020, 6, 15)
     sums = ws.groupby(["region", "platform", "calendar_year", "week_number"]).agg(
         sales=("sales", "sum"), week_date=("week_date", "min")).reset_index()
-    assert got
+    # Every series must have every Monday from the pivot that the shop was open in either year.
+    dates = sums.week_date.map(lambda d: d if d.year == 2020 else d + dt.timedelta(days=364))
+    weeks = set(sums.week_number[(dates >= pivot) & (sums.calendar_year >= 2019)])
+    names = set(zip(sums.region, sums.platform))
+    assert set(got) == {(*name, w) for name in names for w in weeks}
     for (region, platform), g in sums.groupby(["region", "platform"]):
         this = g[g.calendar_year == 2020].set_index("week_number")
         last = g[g.calendar_year == 2019].set_index("week_number")["sales"]
         before = this[this.week_date < pivot]
         shared = [w for w in before.index if w in last.index]
-        growth = before.loc[shared, "sales"].sum() / last.loc[shared].sum() if shared else None
-        for w, row in this[this.week_date >= pivot].iterrows():
-            key = (region, platform, w)
-            if w in last.index and growth is not None:
-                assert got[key] == round(last[w] * growth)
+        for w in weeks:
+            if w in last.index and shared:
+                want = last[w] * before.loc[shared, "sales"].sum() / last.loc[shared].sum()
             else:
-                assert got[key] is None
+                want = before["sales"].mean()
+            assert abs(got[region, platform, w] - want) <= 0.5 + 1e-6
+
+
+def test_forecast_without_sales_a_year_earlier(spark):
+    # Made-up series: one sold nothing last year, one has no rows last year.
+    rows = [("NORTH", 2019, 24, "2019-06-10", 0), ("NORTH", 2019, 25, "2019-06-17", 0),
+            ("NORTH", 2020, 24, "2020-06-08", 40), ("SOUTH", 2020, 24, "2020-06-08", 70)]
+    ws = spark.createDataFrame([(r, "Retail", y, w, dt.date.fromisoformat(d), s) for r, y, w, d, s in rows],
+                               "region STRING, platform STRING, calendar_year INT, week_number INT, "
+                               "week_date DATE, sales BIGINT")
+    got = {r["region"]: (r["week_date"], r["actual_sales"], r["forecast_sales"])
+           for r in forecast.weekly_sales_forecast(ws).collect()}
+    assert got == {"NORTH": (dt.date(2020, 6, 15), None, 40), "SOUTH": (dt.date(2020, 6, 15), None, 70)}
 
 
 def test_balance_segments_cover_every_customer(spark, folder):
