@@ -28,27 +28,35 @@ FUNNEL_MEASURES = ["viewed", "cart_adds", "abandoned", "purchased"]
 PRODUCT_KEYS = ["page_name", "product_category"]
 
 
-def visit_page_counts(ev: DataFrame, keys: list) -> DataFrame:
-    """Views, adds and purchases per (visit, keys) with the visit's purchase flag."""
+def visit_counts(ev: DataFrame, keys: list) -> DataFrame:
+    """Views, adds and purchases per (visit, keys); page views come without their visit."""
     name = F.col("event_name")
     relevant = ev.where(name.isin(PAGE_VIEW, ADD_TO_CART, PURCHASE))
     # Views count whatever their visit does: without its id they shrink to a row per key before any shuffle.
     relevant = relevant.withColumn("visit_id", F.when(name != PAGE_VIEW, F.col("visit_id")))
-    counts = relevant.groupBy("visit_id", *keys).agg(
+    return relevant.groupBy("visit_id", *keys).agg(
         F.count_if(name == PAGE_VIEW).alias("views"),
         F.count_if(name == ADD_TO_CART).alias("adds"),
         F.count_if(name == PURCHASE).alias("buys"))
+
+
+def _flagged(counts: DataFrame) -> DataFrame:
     flag = F.max(F.col("buys") > 0).over(Window.partitionBy("visit_id"))
     return counts.withColumn("visit_purchased", F.col("visit_id").isNotNull() & flag)
 
 
-def funnel_counts(ev: DataFrame, keys: list) -> DataFrame:
-    """The four funnel measures per key, over events whose category is non-NULL.
+def visit_page_counts(ev: DataFrame, keys: list) -> DataFrame:
+    """Views, adds and purchases per (visit, keys) with the visit's purchase flag."""
+    return _flagged(visit_counts(ev, keys))
+
+
+def funnel_counts(counts: DataFrame, keys: list) -> DataFrame:
+    """The four funnel measures per key from :func:`visit_counts`, where the category is non-NULL.
 
     Keys with events but none counted (for example only promotions) are not
     listed; callers filter or complete the rows as their report needs.
     """
-    per_visit = visit_page_counts(ev, keys)
+    per_visit = _flagged(counts)
     if "product_category" in keys:
         # Purchase events sit on pages without a category: they set the visit
         # flag above, then drop out of the counts here.
@@ -71,22 +79,26 @@ def _all_positive(df: DataFrame) -> DataFrame:
 
 def product_funnel(ev: DataFrame) -> DataFrame:
     """Funnel per categorised product page, keeping products with all four counts above 0."""
-    return _all_positive(funnel_counts(ev, PRODUCT_KEYS)).select(*PRODUCT_KEYS, *FUNNEL_MEASURES)
+    return _all_positive(funnel_counts(visit_counts(ev, PRODUCT_KEYS), PRODUCT_KEYS)).select(*PRODUCT_KEYS, *FUNNEL_MEASURES)
 
 
 def product_funnel_complete(ev: DataFrame, page_hierarchy: DataFrame) -> DataFrame:
     """Funnel for every categorised page of ``page_hierarchy``, zeros kept."""
+    return complete_funnel(visit_counts(ev, PRODUCT_KEYS), page_hierarchy)
+
+
+def complete_funnel(counts: DataFrame, page_hierarchy: DataFrame) -> DataFrame:
+    """As :func:`product_funnel_complete`, from the :func:`visit_counts` of every page."""
     pages = (page_hierarchy.where(F.col("product_category").isNotNull())
              .select(*PRODUCT_KEYS))
-    counts = funnel_counts(ev, PRODUCT_KEYS)
-    joined = pages.join(counts, PRODUCT_KEYS, "left")
+    joined = pages.join(funnel_counts(counts, PRODUCT_KEYS), PRODUCT_KEYS, "left")
     return joined.select(*PRODUCT_KEYS,
                          *[F.coalesce(F.col(m), F.lit(0).cast("bigint")).alias(m) for m in FUNNEL_MEASURES])
 
 
 def category_funnel(ev: DataFrame) -> DataFrame:
     """Funnel per product category, computed from the events themselves."""
-    counts = funnel_counts(ev, ["product_category"])
+    counts = funnel_counts(visit_counts(ev, ["product_category"]), ["product_category"])
     return _all_positive(counts).select("product_category", *FUNNEL_MEASURES)
 
 
@@ -96,7 +108,8 @@ def monthly_product_funnel(ev: DataFrame) -> DataFrame:
     A visit's purchase flag looks across all months.
     """
     dated = ev.withColumn("month_start", month_start(F.col("event_time")))
-    counts = funnel_counts(dated, ["month_start", *PRODUCT_KEYS])
+    keys = ["month_start", *PRODUCT_KEYS]
+    counts = funnel_counts(visit_counts(dated, keys), keys)
     return (counts.where((F.col("viewed") > 0) | (F.col("cart_adds") > 0))
             .select("month_start", *PRODUCT_KEYS, *FUNNEL_MEASURES))
 

@@ -224,9 +224,10 @@ def avg_deposits(txns: DataFrame) -> DataFrame:
 
 
 def monthly_activity(txns: DataFrame) -> DataFrame:
-    """Per customer and month start: deposit rows and spend (purchase or withdrawal) rows."""
+    """Per customer and month start: net change, deposit rows and spend (purchase or withdrawal) rows."""
     return (txns.groupBy("customer_id", F.trunc("txn_date", "month").alias("month_start"))
-            .agg(F.count_if(F.col("txn_type") == "deposit").alias("deposits"),
+            .agg(F.sum(signed_amount("txn_type", "txn_amount")).alias("net"),
+                 F.count_if(F.col("txn_type") == "deposit").alias("deposits"),
                  F.count_if(F.col("txn_type").isin(*SPEND_TYPES)).alias("spends")))
 
 
@@ -246,23 +247,33 @@ def closing_balances(txns: DataFrame) -> DataFrame:
 
     Months without transactions carry the balance with a net change of 0.
     """
-    month = F.trunc("txn_date", "month")
-    monthly = (txns.groupBy("customer_id", month.alias("_m"))
-               .agg(F.sum(signed_amount("txn_type", "txn_amount")).alias("_net")))
-    last_month = monthly.agg(F.max("_m")).scalar()
+    return _month_ends(txns).drop("active")
+
+
+def _last_month(txns: DataFrame) -> Column:
+    return txns.agg(F.trunc(F.max("txn_date"), "month")).scalar()
+
+
+def _month_ends(txns: DataFrame) -> DataFrame:
+    """The closing balances, and whether the customer was ``active`` in the month."""
+    monthly = monthly_activity(txns)
+    monthly = monthly.select("customer_id", F.col("month_start").alias("_m"), F.col("net").alias("_net"),
+                             _active(monthly).alias("_active"))
+    last_month = _last_month(txns)
     order = Window.partitionBy("customer_id").orderBy("_m")
     running = (monthly
                .withColumn("_bal", F.sum("_net").over(order.rowsBetween(Window.unboundedPreceding, 0)))
                .withColumn("_next", F.lead("_m").over(order)))
     stop = F.coalesce(F.add_months("_next", -1), last_month)
-    spread = running.select("customer_id", "_m", "_net", "_bal",
+    spread = running.select("customer_id", "_m", "_net", "_bal", "_active",
                             F.explode(F.sequence("_m", stop, F.expr("INTERVAL 1 MONTH"))).alias("_at"))
     return spread.select(
         "customer_id",
         F.last_day("_at").alias("month_end"),
         F.when(F.col("_at") == F.col("_m"), F.col("_net")).otherwise(F.lit(0)).cast("bigint")
         .alias("net_change"),
-        F.col("_bal").cast("bigint").alias("closing_balance"))
+        F.col("_bal").cast("bigint").alias("closing_balance"),
+        (F.col("_active") & (F.col("_at") == F.col("_m"))).alias("active"))
 
 
 def balance_transitions(txns: DataFrame, threshold_pct: int = 5) -> DataFrame:
@@ -272,14 +283,14 @@ def balance_transitions(txns: DataFrame, threshold_pct: int = 5) -> DataFrame:
     positive first balance, and of those positive, with the second balance
     above ``1 + threshold`` times, below ``1 - threshold`` times, or below 0.
     """
-    cb = closing_balances(txns)
-    order = Window.partitionBy("customer_id").orderBy("month_end")
-    firsts = (cb.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= 2)
-              .groupBy("customer_id").agg(
-                  F.max(F.when(F.col("_rn") == 1, F.col("closing_balance"))).alias("b1"),
-                  F.max(F.when(F.col("_rn") == 2, F.col("closing_balance"))).alias("b2"),
-                  F.count(F.lit(1)).alias("_months"))
-              .where(F.col("_months") == 2))
+    first = F.min("month_start").over(Window.partitionBy("customer_id"))
+    monthly = monthly_activity(txns).withColumn("_first", first).where(F.col("_first") < _last_month(txns))
+
+    def balance_after(months: int) -> Column:
+        later = F.col("month_start") > F.add_months("_first", months)
+        return F.sum(F.when(~F.coalesce(later, F.lit(False)), F.col("net"))).cast("bigint")
+
+    firsts = monthly.groupBy("customer_id").agg(balance_after(0).alias("b1"), balance_after(1).alias("b2"))
     b1, b2 = F.col("b1"), F.col("b2")
     up = 100 + threshold_pct
     down = 100 - threshold_pct
@@ -299,15 +310,8 @@ def balance_transitions(txns: DataFrame, threshold_pct: int = 5) -> DataFrame:
 
 def ledger_month_end_report(txns: DataFrame) -> DataFrame:
     """Per month end: customers carried, total and negative balances, active customers."""
-    cb = closing_balances(txns)
-    report = cb.groupBy("month_end").agg(
+    return _month_ends(txns).groupBy("month_end").agg(
         F.count(F.lit(1)).alias("customers"),
         F.sum("closing_balance").cast("bigint").alias("total_balance"),
-        F.count_if(F.col("closing_balance") < 0).alias("negative_customers"))
-    activity = monthly_activity(txns)
-    active = (activity.where(_active(activity))
-              .groupBy(F.last_day("month_start").alias("month_end"))
-              .agg(F.count(F.lit(1)).alias("active_customers")))
-    return (report.join(active, "month_end", "left")
-            .select("month_end", "customers", "total_balance", "negative_customers",
-                    F.coalesce(F.col("active_customers"), F.lit(0).cast("bigint")).alias("active_customers")))
+        F.count_if(F.col("closing_balance") < 0).alias("negative_customers"),
+        F.count_if("active").alias("active_customers"))

@@ -23,6 +23,7 @@ from shopwise.functions import (
     age_band, demographic, half_even_ratio, monday_week_number, parse_dmy_date, rounded_ratio,
     weekday_name,
 )
+from shopwise.sources.tables import preview
 
 # The packaging change the comparisons are centred on, and the same calendar
 # day of the two earlier years.
@@ -101,7 +102,7 @@ def dated(ws: DataFrame) -> DataFrame:
 def weekly_sales_preview(ws: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` cleaned rows in a total order, NULLs first."""
     order = ["week_date", "region", "platform", "segment", "customer_type", "transactions", "sales"]
-    return ws.orderBy(*[F.asc_nulls_first(c) for c in order]).limit(n).select(*CLEAN_COLUMNS)
+    return preview(ws, [F.asc_nulls_first(c) for c in order], n).select(*CLEAN_COLUMNS)
 
 
 def week_days(ws: DataFrame) -> DataFrame:

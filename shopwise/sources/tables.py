@@ -94,6 +94,8 @@ def replace_table(df: DataFrame, name: str, database: str, location: str,
     and the catalog's (external) table is then pointed at it, so a failed
     write leaves the previous version in place and no earlier files are
     deleted; retiring old versions is left to the storage's retention rules.
+    The catalog entry is dropped and created anew only for a partitioned table
+    or one whose columns change.
     Returns the stored table, read back, so later steps start from the
     written files rather than recomputing the plan.
     """
@@ -105,11 +107,24 @@ def replace_table(df: DataFrame, name: str, database: str, location: str,
         writer = writer.partitionBy(*partition_by)
     writer.save(version)
     qualified = f"`{database}`.`{name}`"
+    stored = spark.read.parquet(version)
+    if not partition_by and _plain_table_like(stored, f"{database}.{name}"):
+        location = version.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(f"{database}.{name}")
+        return stored
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")
     spark.catalog.createTable(f"{database}.{name}", path=version, source="parquet")
     if partition_by:
         spark.sql(f"MSCK REPAIR TABLE {qualified}")
-    return spark.read.parquet(version)
+    return stored
+
+
+def _plain_table_like(df: DataFrame, name: str) -> bool:
+    """Whether table ``name`` exists, without partitions and with the columns of ``df``."""
+    catalog = df.sparkSession.catalog
+    return (catalog.tableExists(name) and df.sparkSession.table(name).schema == df.schema
+            and not any(column.isPartition for column in catalog.listColumns(name)))
 
 
 def table_location(spark: SparkSession, database: str, name: str) -> str:

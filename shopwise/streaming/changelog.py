@@ -5,10 +5,9 @@ write goes through dynamic partition overwrite, which stages the files and
 publishes the partition folder whole when the job commits. When a query
 restarts after a failure, Spark replays the unfinished batch with the same
 id and the same input; if that batch's partition was already published, the
-replay skips the write, so the table never holds a batch twice or half of
-one, and nothing is ever deleted. Readers fold the changelog into the
-current table: the latest row per key (for aggregates emitted in update
-mode) or the sum of deltas.
+replay only rebuilds the stream's state, so the table never holds a batch
+twice or half of one, and nothing is ever deleted. Readers fold the changelog
+into the current table, such as the latest row per key.
 """
 
 from __future__ import annotations
@@ -28,6 +27,7 @@ def changelog_writer(path: str):
     """A ``foreachBatch`` function adding each batch as its own partition of ``path``."""
     def write(batch: DataFrame, batch_id: int) -> None:
         if _published(batch.sparkSession, f"{path}/batch_id={batch_id}"):
+            batch.write.format("noop").mode("overwrite").save()  # the stream's state still has to be stored
             return
         (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -50,8 +50,3 @@ def latest_by_key(changes: DataFrame, keys: list, values: list) -> DataFrame:
     """The newest value of each key: the row from the highest batch id."""
     newest = F.max_by(F.struct(*[F.col(v) for v in values]), "batch_id").alias("_v")
     return changes.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
-
-
-def summed_by_key(changes: DataFrame, keys: list, values: list) -> DataFrame:
-    """The running total of each key: the sum of its deltas over all batches."""
-    return changes.groupBy(*keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in values])

@@ -16,22 +16,15 @@ bounded by executor memory. Where dropping very late rows is acceptable,
 
 from __future__ import annotations
 
-import json
-from collections import defaultdict
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shopwise.functions import signed_amount
-from shopwise.operators.clickstream import ADD_TO_CART, PAGE_VIEW, PURCHASE, enrich_events
-from shopwise.operators.funnel import FUNNEL_MEASURES, PRODUCT_KEYS
+from shopwise.operators.clickstream import PAGE_VIEW, enrich_events
+from shopwise.operators.funnel import PRODUCT_KEYS, complete_funnel, visit_counts
 from shopwise.sources import declared_schema
 from shopwise.sources.tables import table_path
-from shopwise.streaming.changelog import (
-    changelog_writer, latest_by_key, read_changelog, summed_by_key,
-)
+from shopwise.streaming.changelog import changelog_writer, latest_by_key, read_changelog
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -109,29 +102,28 @@ def current_balances(spark: SparkSession, table_path: str) -> DataFrame:
 
 # Monthly visits ---------------------------------------------------------------
 
-_VISITS_SCHEMA = "month INT, count BIGINT"
+_VISITS_SCHEMA = "visit_id STRING, month INT"
 
 
 def monthly_visits(events: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
     """Keep distinct visits per month number up to date.
 
-    Each (visit, month) pair is counted once, when first seen: streaming
-    de-duplication remembers the pairs, so a visit seen again later, or a
-    late row, does not count twice. A month with events but no visit id has
-    count 0.
+    The stream keeps the (visit, month) pairs and each task merges its own
+    first, so a visit with very many events adds one row a task. The distinct
+    pairs are counted on reading: a visit seen again later, or a late row,
+    does not count twice. A month with events but no visit id has count 0.
     """
     use_rocksdb_state(events.sparkSession)
-    pairs = (events.select("visit_id", F.month("event_time").alias("month"))
-             .dropDuplicates(["visit_id", "month"]))
-    counts = pairs.groupBy("month").agg(F.count("visit_id").alias("count"))
-    run(counts.writeStream.outputMode("update").foreachBatch(changelog_writer(table_path)),
+    pairs = (events.groupBy("visit_id", F.month("event_time").alias("month"))
+             .agg(F.count(F.lit(1)).alias("events")).select("visit_id", "month"))
+    run(pairs.writeStream.outputMode("update").foreachBatch(changelog_writer(table_path)),
         checkpoint)
     return current_monthly_visits(events.sparkSession, table_path)
 
 
 def current_monthly_visits(spark: SparkSession, table_path: str) -> DataFrame:
     changes = read_changelog(spark, table_path, _VISITS_SCHEMA)
-    return latest_by_key(changes, ["month"], ["count"])
+    return changes.groupBy("month").agg(F.count_distinct("visit_id").alias("count"))
 
 
 # Hourly page views ------------------------------------------------------------
@@ -173,95 +165,29 @@ def current_hourly_page_views(spark: SparkSession, table_path: str) -> DataFrame
 
 # Product funnel ---------------------------------------------------------------
 
-_DELTA_SCHEMA = ("page_name STRING, product_category STRING, viewed BIGINT, cart_adds BIGINT, "
-                 "abandoned BIGINT, purchased BIGINT")
-_VISIT_STATE = "purchased BOOLEAN, pending STRING"
-
-
-def _visit_funnel_deltas(key, batches, state):
-    """Funnel changes caused by one visit's new events in a micro-batch.
-
-    State per visit: whether it has purchased, and (until it does) its cart
-    adds per categorised page. A purchase moves those adds from abandoned to
-    purchased. The visit's rows arrive in chunks and are folded into per-page
-    counts, so memory stays bounded by the number of pages.
-    """
-    visit_id = key[0]
-    if state.exists:
-        bought_before, pending_json = state.get
-        pending = {tuple(json.loads(k)): v for k, v in json.loads(pending_json).items()}
-    else:
-        bought_before, pending = False, {}
-    views, adds = defaultdict(int), defaultdict(int)
-    bought_now = False
-    for chunk in batches:
-        bought_now = bought_now or bool(chunk["is_buy"].any())
-        counted = chunk[chunk["product_category"].notna()]
-        if len(counted):
-            sums = counted.groupby(["page_name", "product_category"])[["is_view", "is_add"]].sum()
-            for (page, category), row in sums.iterrows():
-                views[(page, category)] += int(row["is_view"])
-                adds[(page, category)] += int(row["is_add"])
-    deltas = {k: [views[k], adds[k], 0, 0] for k in set(views) | set(adds)}
-    if visit_id is not None:
-        if bought_before:
-            for k, n in adds.items():
-                deltas[k][3] += n
-        elif bought_now:
-            for k, n in adds.items():
-                deltas[k][3] += n
-            for k, n in pending.items():
-                deltas.setdefault(k, [0, 0, 0, 0])
-                deltas[k][2] -= n
-                deltas[k][3] += n
-            pending = {}
-        else:
-            for k, n in adds.items():
-                deltas[k][2] += n
-                if n:
-                    pending[k] = pending.get(k, 0) + n
-        bought = bought_before or bought_now
-        state.update((bought, json.dumps({json.dumps(list(k)): v for k, v in pending.items()})))
-    rows = [(p, c, *v) for (p, c), v in deltas.items() if any(v)]
-    yield pd.DataFrame(rows, columns=["page_name", "product_category", *FUNNEL_MEASURES])
+_FUNNEL_SCHEMA = ("visit_id STRING, page_name STRING, product_category STRING, views BIGINT, adds BIGINT, "
+                  "buys BIGINT")
 
 
 def product_funnel(events: DataFrame, event_identifier: DataFrame, page_hierarchy: DataFrame,
                    table_path: str, checkpoint: str) -> DataFrame:
     """Keep the complete product funnel up to date as events arrive.
 
-    Per visit, a stateful function turns new events into funnel changes
-    (including moves from abandoned to purchased when a visit's purchase
-    arrives after its adds); each micro-batch sums the changes per page into
-    the changelog. The current funnel is the sum of all changes, completed
-    with zero rows for categorised pages without events.
+    The stream counts views, cart adds and purchases per visit and page; each
+    task sums its rows first, so a visit with very many events adds one row
+    per page and task. Whether an add was bought is decided on reading, from
+    the visit's latest counts, so a purchase may arrive before or after it.
     """
     spark = events.sparkSession
     use_rocksdb_state(spark)
-    name = F.col("event_name")
-    rows = (enrich_events(events, event_identifier, page_hierarchy)
-            .where((F.col("product_category").isNotNull() & name.isin(PAGE_VIEW, ADD_TO_CART))
-                   | (name == PURCHASE))
-            .select("visit_id", "page_name", "product_category",
-                    (name == PAGE_VIEW).cast("int").alias("is_view"),
-                    (name == ADD_TO_CART).cast("int").alias("is_add"),
-                    (name == PURCHASE).cast("int").alias("is_buy")))
-    deltas = rows.groupBy("visit_id").applyInPandasWithState(
-        _visit_funnel_deltas, _DELTA_SCHEMA, _VISIT_STATE, "append", GroupStateTimeout.NoTimeout)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        summed = batch.groupBy(*PRODUCT_KEYS).agg(*[F.sum(m).alias(m) for m in FUNNEL_MEASURES])
-        changelog_writer(table_path)(summed, batch_id)
-
-    run(deltas.writeStream.outputMode("append").foreachBatch(write), checkpoint)
+    counts = visit_counts(enrich_events(events, event_identifier, page_hierarchy), PRODUCT_KEYS)
+    run(counts.writeStream.outputMode("update").foreachBatch(changelog_writer(table_path)), checkpoint)
     return current_product_funnel(spark, table_path, page_hierarchy)
 
 
 def current_product_funnel(spark: SparkSession, table_path: str, page_hierarchy: DataFrame) -> DataFrame:
     """The funnel as of the last committed batch, one row per categorised page."""
-    totals = summed_by_key(read_changelog(spark, table_path, _DELTA_SCHEMA), PRODUCT_KEYS,
-                           FUNNEL_MEASURES)
-    pages = page_hierarchy.where(F.col("product_category").isNotNull()).select(*PRODUCT_KEYS)
-    return (pages.join(totals, PRODUCT_KEYS, "left")
-            .select(*PRODUCT_KEYS,
-                    *[F.coalesce(F.col(m), F.lit(0).cast("bigint")).alias(m) for m in FUNNEL_MEASURES]))
+    changes = read_changelog(spark, table_path, _FUNNEL_SCHEMA)
+    # Counts only grow, so the latest are the largest.
+    counts = changes.groupBy("visit_id", *PRODUCT_KEYS).agg(*[F.max(c).alias(c) for c in ("views", "adds", "buys")])
+    return complete_funnel(counts, page_hierarchy)

@@ -1,5 +1,7 @@
 """Physical plans: no Python on rows, no cartesian products, one event scan per funnel, no shuffle in cleaning."""
 
+import re
+
 import pytest
 
 from shopwise.plans import clickstream, funnel, ledger, loyalty, weekly_sales
@@ -40,3 +42,8 @@ def test_scans_read_only_needed_columns(spark, data_root):
     df.collect()
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "order_date" not in text
+
+
+def test_month_end_report_groups_transactions_by_month_once(spark, data_root):
+    text = plan_text(ledger.ledger_month_end_report(spark, f"{data_root}/sf0.01"))
+    assert len(re.findall(r"Exchange hashpartitioning\(customer_id#\w+, [a-z_]", text)) == 1

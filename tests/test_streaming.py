@@ -13,6 +13,7 @@ from shopwise.operators import funnel as fn
 from shopwise.operators import ledger as lg
 from shopwise.sources import read_table
 from shopwise.streaming import jobs
+from shopwise.streaming.changelog import changelog_writer
 
 
 def _key(r):
@@ -173,3 +174,28 @@ def test_streams_read_tables_stored_as_folders(spark, data_root, tmp_path):
     assert same_rows(streams.stream_product_funnel(spark, folder), funnel_plans.product_funnel_complete(spark, source))
     for job in (streams.stream_running_balances, streams.stream_hourly_page_views):
         assert same_rows(job(spark, folder), job(spark, source))
+
+def test_funnel_stream_stopped_between_publishing_and_commit(spark, scratch, odd, monkeypatch):
+    src = _events_source(spark, scratch, odd, parts=3, name="stopped")
+    ei, ph = read_table(spark, odd, "event_identifier"), read_table(spark, odd, "page_hierarchy")
+    base = f"{scratch}/stopped-{uuid.uuid4().hex}"
+
+    def stopping_writer(path):
+        publish = changelog_writer(path)
+
+        def write(batch, batch_id):
+            publish(batch, batch_id)
+            if batch_id == 1:
+                raise RuntimeError("stopped after publishing")
+        return write
+
+    def stream():
+        return jobs.product_funnel(jobs.stream_source(spark, src, "web_events", max_files_per_trigger=1),
+                                   ei, ph, f"{base}/table", f"{base}/ckpt")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(jobs, "changelog_writer", stopping_writer)
+        with pytest.raises(Exception, match="stopped after publishing"):
+            stream()
+    want = fn.product_funnel_complete(cs.enrich_events(read_table(spark, odd, "web_events"), ei, ph), ph)
+    assert same_rows(stream(), want)

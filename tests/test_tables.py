@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shopwise.plans import tables as table_jobs
-from shopwise.sources import SchemaMismatch, append_rows, load_typed_tables, read_table, replace_table
+from shopwise.sources import SchemaMismatch, append_rows, load_typed_tables, preview, read_table, replace_table
 
 
 def _key(r):
@@ -94,3 +94,22 @@ def test_backfill_columns_places_and_retypes(spark):
     assert out.columns == ["week_date", "week_number", "avg", "transactions", "sales"]
     assert dict(out.dtypes)["transactions"] == "bigint"
     assert out.first()["avg"] == 3.0
+
+
+def test_replacing_a_table_keeps_its_catalog_entry(spark, tmp_path):
+    folder = f"{tmp_path}/replaced"
+    replace_table(spark.range(3), "numbers", "replacing", folder)
+    entry = spark.sql("DESCRIBE TABLE EXTENDED replacing.numbers").where("col_name = 'Created Time'").first()
+    replace_table(spark.range(5), "numbers", "replacing", folder)
+    assert spark.table("replacing.numbers").count() == 5
+    assert spark.sql("DESCRIBE TABLE EXTENDED replacing.numbers").where("col_name = 'Created Time'").first() == entry
+    replace_table(spark.range(2).selectExpr("id", "id % 2 AS part"), "numbers", "replacing", folder, ["part"])
+    assert spark.table("replacing.numbers").columns == ["id", "part"]
+    replace_table(spark.range(4), "numbers", "replacing", folder)
+    assert spark.table("replacing.numbers").count() == 4
+
+
+def test_preview_takes_the_first_rows_in_order(spark):
+    rows = spark.createDataFrame([(3, "c"), (None, "n"), (1, "b"), (1, "a")], "n int, name string")
+    assert [tuple(r) for r in preview(rows, ["n", "name"], 3).collect()] == [(None, "n"), (1, "a"), (1, "b")]
+    assert preview(rows, ["n"], None).count() == 4
