@@ -11,7 +11,9 @@ trained on the resulting chances decides which candidates join the clear cases.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -22,11 +24,12 @@ from pyspark.sql import functions as F
 KINDS = ("email", "ip", "card", "phone")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
+# Matches begin where a run of digits or word characters does, so long runs take linear time.
+_IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOOSE = (
-    re.compile(r"[\w.+-]+ ?[\[(]at[\])] ?[\w-]+(?: ?(?:[\[(]dot[\])]|\.) ?[\w-]+)+", re.I),
+    re.compile(r"(?<![\w.+-])[\w.+-]++ ?[\[(]at[\])] ?[\w-]+(?: ?(?:[\[(]dot[\])]|\.) ?[\w-]+)+", re.I),
     re.compile(r"(?<![:\w])(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}(?![:\w])"),
     re.compile(r"(?<![0-9])(?:[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}|3[47][0-9]{13})(?![0-9])"),
     re.compile(r"(?<![\w+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"),
@@ -105,6 +108,7 @@ def candidates(text: str | None) -> list[tuple[int, int, int, bool, int]]:
     text = text or ""
     clear = clear_spans(text)
     taken = sorted((start, end) for _, start, end in clear)
+    starts, reach = [start for start, _ in taken], list(accumulate((end for _, end in taken), max))
     found = [(*span, True) for span in clear]
     has_digit = re.search("[0-9]", text) is not None
     for kind, pattern in enumerate(_LOOSE):
@@ -112,7 +116,8 @@ def candidates(text: str | None) -> list[tuple[int, int, int, bool, int]]:
             continue
         for match in pattern.finditer(text):
             start, end = match.span()
-            if not any(start < e and s < end for s, e in taken):
+            before = bisect_left(starts, end)
+            if not before or reach[before - 1] <= start:
                 found.append((kind, start, end, False))
     return [(*span, _votes(text, *span)) for span in sorted(found)]
 
