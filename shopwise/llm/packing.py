@@ -122,9 +122,11 @@ class _Words:
         return np.frombuffer(b"".join(ids), "<u4")[at], np.r_[0, ends][offsets[1:]]
 
     def _ids_of(self, parts: list[str]) -> list[bytes]:
-        recent, older = self.recent, self.older
-        found = [recent.get(part) or older.get(part) for part in parts]
-        new = [i for i, ids in enumerate(found) if ids is None and parts[i]]
+        found = list(map(self.recent.get, parts))
+        missed = [i for i, ids in enumerate(found) if ids is None]
+        for i in missed:
+            found[i] = self.older.get(parts[i])
+        new = [i for i in missed if found[i] is None]
         for at in range(0, len(new), 10_000):
             some = new[at:at + 10_000]
             encoded = self.tokenizer.encode_batch_fast([parts[i] for i in some], add_special_tokens=False)
@@ -134,10 +136,10 @@ class _Words:
             for i, size in zip(some, map(len, ids)):
                 start, end = end, end + 4 * size
                 found[i] = packed[start:end]
-        recent.update(zip(parts, (ids or b"" for ids in found)))
-        if len(recent) > REMEMBERED_WORDS:  # parts not met again are forgotten next time
-            self.older, self.recent = recent, {}
-        return [ids or b"" for ids in found]
+        self.recent.update((parts[i], found[i]) for i in missed)
+        if len(self.recent) > REMEMBERED_WORDS:  # parts not met again are forgotten next time
+            self.older, self.recent = self.recent, {}
+        return found
 
 
 @lru_cache(maxsize=1)
