@@ -95,7 +95,7 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
             .mapInArrow(windows, "doc long, copy long, start long, size long, left long, right long").checkpoint())
     first = (runs.groupBy("size", "left", "right")
              .agg(F.min(F.struct("doc", "copy", "start")).alias("first"), F.count(F.lit(1)).alias("copies"))
-             .filter("copies > 1").drop("copies"))
+             .filter("copies > 1").drop("copies").checkpoint())  # stored, so that the join can split a frequent run
     own = (F.col("first.doc") == F.col("doc")) & (F.col("first.copy") == F.col("copy"))
     beyond = F.greatest("start", F.when(own, F.col("first.start") + F.col("size")).otherwise(F.col("start")))
     return (runs.join(first, ["size", "left", "right"])
