@@ -12,6 +12,7 @@ minimum can need, since longer repeats are unions of such runs.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +25,8 @@ from shopwise.llm.batches import whole_groups
 from shopwise.session import ensure_checkpoint_dir
 
 #: A line takes the blank lines after it along, so every unit but a blank text has words.
-_UNITS = r"\n(?=[^\n]*\S)"
+#: Only ASCII white space is blank, spelled out because Java's and Python's ``\s`` differ on other spaces.
+_UNITS = r"\n(?=[^\n]*[^ \t\n\x0B\f\r])"
 
 
 # A document is known by its id and text; rows equal in both are one document.
@@ -141,10 +143,4 @@ def without_repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
 def split_units(text: str) -> list[str]:
     """A text's lines, each with the blank lines after it."""
-    units: list[str] = []
-    for line in text.split("\n"):
-        if units and not line.strip():
-            units[-1] += "\n" + line
-        else:
-            units.append(line)
-    return units
+    return re.split(_UNITS, text)

@@ -127,6 +127,15 @@ def test_repeated_lines_go_but_the_first_copy_stays(spark, odd):
     assert (5, "and more") in table(same, "doc_id", "text") and (2, None) in table(same, "doc_id", "text")
 
 
+def test_lines_of_any_space_do_not_shift_the_cut(spark):
+    spaces = ["", " \t", "\u00a0", "\u3000", "\u2003", "\u0085", "\x1c"]
+    texts = [f"\none {i}\n{space}\ntwo {i}" for i, space in enumerate(spaces)]
+    docs = [(-1, LONG), *((i, f"{text}\n{LONG}" + f"\nend {i}" * (i % 2)) for i, text in enumerate(texts))]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    got = dict(table(lines.without_repeated_runs(docs), "doc_id", "text"))
+    assert got == {-1: LONG, **{i: text + f"\nend {i}" * (i % 2) for i, text in enumerate(texts)}}
+
+
 def test_vectors_find_most_true_neighbours(spark):
     x = np.random.default_rng(4).normal(size=(2000, 16)).astype(np.float32)
     rows = [(i, v.tolist()) for i, v in enumerate(x)]
