@@ -21,7 +21,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopwise.llm.batches import group_starts, whole_groups
@@ -59,16 +59,16 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
 
 
 def with_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id`` and ``bits`` (the fingerprint as a signed long) of every row of ``docs``."""
+    """``docs`` with ``bits`` (the fingerprint as a signed long) in place of ``text``."""
+    schema = docs.drop("text").schema.add("bits", "long")
+    *others, _ = names = schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = np.array([fingerprint(t.as_py(), shingle_words) for t in batch["text"]], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(bits.view(np.int64))],
-                                             ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([*(batch[name] for name in others), pa.array(bits.view(np.int64))], names)
 
-    return (docs.select(F.col("doc_id").cast("long"), "text")
-            .mapInArrow(run, "doc_id long, bits long"))
+    return docs.mapInArrow(run, schema)
 
 
 def _near(differ: np.ndarray, max_bits: int) -> np.ndarray:
@@ -164,37 +164,34 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     each return a row. Rows without a doc_id take part; their component_id is
     null only if no member of the group has a doc_id.
     """
-    rows, prints = _grouped(docs, shingle_words, max_bits)
-    return (rows.join(prints.select("bits", "component_id"), "bits")
+    rows = with_fingerprints(docs.select(F.col("doc_id").cast("long"), "text"), shingle_words)
+    rows, prints = _rooted(rows, F.min("doc_id"), max_bits)
+    groups = prints.groupBy("root").agg(F.min("first").alias("component_id"))
+    return (rows.join(prints.join(groups, "root").select("bits", "component_id"), "bits")
             .select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"))
 
 
-def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
-    """Each row's fingerprint, and each fingerprint's group by root and smallest doc_id."""
-    ensure_checkpoint_dir(docs.sparkSession)
-    rows = with_fingerprints(docs, shingle_words).checkpoint()
-    prints = rows.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
+def _rooted(rows: DataFrame, first: Column, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """``rows``, stored, and each fingerprint in them with its group's root and the aggregate ``first`` of its rows."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    rows = rows.checkpoint()
+    prints = rows.groupBy("bits").agg(first.alias("first"))
     roots = connected_components(linked_fingerprints(prints.select("bits"), max_bits))
-    prints = (prints.join(roots.withColumnRenamed("node", "bits"), "bits", "left")
-              .select("bits", "first_id", F.coalesce("root", "bits").alias("root")))
-    groups = prints.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return rows, prints.join(groups, "root")
+    return rows, (prints.join(roots.withColumnRenamed("node", "bits"), "bits", "left")
+                  .select("bits", "first", F.coalesce("root", "bits").alias("root")))
 
 
 def keep_one(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: that with the smallest doc_id.
 
-    A group whose rows all lack a doc_id keeps one of them. If several rows
-    share the smallest doc_id, the one with the smallest text hash stays.
+    If several texts of a group share the smallest doc_id, the one with the
+    smallest text hash stays. Unlike texts with the same doc_id are different
+    documents. A group whose rows all lack a doc_id keeps one of them.
     """
-    rows, prints = _grouped(docs, shingle_words, max_bits)
-    named = prints.filter("component_id is not null").select("component_id").distinct()
-    first = (docs.join(named.withColumnRenamed("component_id", "_kept"), F.col("doc_id") == F.col("_kept"), "left_semi")
-             .dropDuplicates(["doc_id"]))
-    nameless = docs.filter("doc_id is null")
-    alone = prints.filter("component_id is null").select(F.col("root").alias("_root"), F.col("bits").alias("_bits"))
-    if alone.isEmpty():
-        return first
-    of = F.udf(lambda text: fingerprint(text, shingle_words) - (fingerprint(text, shingle_words) >> 63 << 64), "long")
-    return first.unionByName(nameless.withColumn("_own", of("text")).join(alone, F.col("_own") == F.col("_bits"))
-                             .dropDuplicates(["_root"]).drop("_own", "_root", "_bits"))
+    keys = [F.col("doc_id").cast("long").alias("_id"), F.xxhash64("text").alias("_copy")]
+    first = F.min(F.struct(F.col("_id").isNull().alias("nameless"), "_id", "_copy"))
+    _, prints = _rooted(with_fingerprints(docs.select(*keys, "text"), shingle_words), first, max_bits)
+    kept = prints.groupBy("root").agg(F.min("first").alias("kept")).select("kept._id", "kept._copy")
+    rows = docs.select("*", *keys)
+    same = rows["_id"].eqNullSafe(kept["_id"]) & (rows["_copy"] == kept["_copy"])
+    return rows.join(kept, same, "left_semi").dropDuplicates(["_id", "_copy"]).drop("_id", "_copy")

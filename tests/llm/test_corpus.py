@@ -45,6 +45,15 @@ def test_simhash_groups_equal_brute_force(spark):
     assert whole.groupBy("root").count().count() == dealt.groupBy("root").count().count()
 
 
+def test_unlike_texts_with_one_id_both_stay(spark):
+    other, third = (" ".join(f"{name}{i}" for i in range(60)) for name in ("other", "third"))
+    # Made-up rows of merged sources: ids 1, 2 and null name two texts each, and one of id 2 is a copy of id 1's.
+    texts = [(1, LONG), (1, other), (2, LONG), (2, third), (2, third), (None, "a b c d"), (None, "e f g h"), (None, other)]
+    kept = simhash.keep_one(spark.createDataFrame(texts, "doc_id int, text string"))
+    assert table(kept, "doc_id", "text") == sorted(
+        [(1, LONG), (1, other), (2, third), (None, "a b c d"), (None, "e f g h")], key=str)
+
+
 def test_fingerprint_follows_spark_hashes(spark):
     text = "The QUICK brown É fox"
     rows = spark.sql("SELECT xxhash64(s) AS h FROM VALUES ('the quick brown'), ('quick brown É'), "
