@@ -34,6 +34,8 @@ _LOOSE = (
     re.compile(r"(?<![0-9])(?:[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}|3[47][0-9]{13})(?![0-9])"),
     re.compile(r"(?<![\w+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"),
 )
+#: Texts without it hold no disguised address.
+_AT = re.compile(r"[\[(]at[\])]", re.I)
 #: Words that speak for a kind when they stand shortly before a candidate, and words that speak against all.
 _FOR = tuple(re.compile(rf"\b(?:{words})\b", re.I) for words in (
     "e-?mail|mail|contact|write|address", "ip|host|server|address|from", "card|visa|credit|pay|paid|account",
@@ -112,7 +114,7 @@ def candidates(text: str | None) -> list[tuple[int, int, int, bool, int]]:
     found = [(*span, True) for span in clear]
     has_digit = re.search("[0-9]", text) is not None
     for kind, pattern in enumerate(_LOOSE):
-        if not ("(at" in text or "[at" in text if kind == 0 else has_digit and (kind != 1 or ":" in text)):
+        if not (_AT.search(text) if kind == 0 else has_digit and (kind != 1 or ":" in text)):
             continue
         for match in pattern.finditer(text):
             start, end = match.span()

@@ -115,6 +115,12 @@ def test_clear_personal_data_equals_the_patterns():
         assert [s[1:] for s in spans if s[0] == 3] == [m.span() for m in phones]
 
 
+def test_disguised_addresses_count_in_any_case():
+    # Made-up addresses.
+    for text in ("jane [at] example [dot] com", "jane [AT] example [DOT] com", "Jane (At) example.com"):
+        assert [found[:4] for found in personal.candidates(text)] == [(0, 0, len(text), False)]
+
+
 def test_candidates_join_the_clear_cases(spark):
     # Made-up contacts; in half of them the card number follows the phone number directly.
     phone, card = "+1 (269) 555-3296", "4111111111111111"
