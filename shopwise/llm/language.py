@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
@@ -89,25 +89,31 @@ def fit(x: np.ndarray, spoken: list[str], landmarks: int = 192, ridge: float = 0
 
 
 def train(docs: DataFrame, per_language: int = 600) -> LanguageModel:
-    """Fits a model on about ``per_language`` whole texts of each ``lang`` in ``docs``.
+    """Fits a model on at most ``per_language`` different whole texts of each ``lang`` in ``docs``.
 
-    Texts with a letter and a language are drawn by a hash of their content.
+    Texts with a letter and a language are drawn by a hash of their content, so copies of a text count once.
     Only their n-gram bits (512 bytes a text) come to the driver.
     """
-    known = docs.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    known = (docs.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+             .select("lang", "text", F.xxhash64("text").alias("key")))
+    counts = {r["lang"]: r["n"] for r in
+              known.groupBy("lang").agg(F.approx_count_distinct("key").alias("n")).collect()}
     if not counts:
         return fit(np.zeros((0, BUCKETS), np.float32), [])
-    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, per_language / n)])
-    drawn = known.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003)
+    # The smallest hashes are drawn; half as many again pass here, as the counts are estimates.
+    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, 1.5 * per_language / n)])
+    drawn = known.filter(F.col("key") / 2.0**64 + 0.5 < share[F.col("lang")]).dropDuplicates(["lang", "key"])
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = [np.packbits(presence([t.as_py()])[0] > 0).tobytes() for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["lang"], pa.array(bits, pa.binary())], ["lang", "bits"])
+            yield pa.RecordBatch.from_arrays([batch["lang"], batch["key"], pa.array(bits, pa.binary())],
+                                             ["lang", "key", "bits"])
 
     rows = sorted((bytes(r["bits"]), r["lang"]) for r in
-                  drawn.select("lang", "text").mapInArrow(run, "lang string, bits binary").collect())
+                  drawn.mapInArrow(run, "lang string, key long, bits binary")
+                  .withColumn("nth", nth).filter(F.col("nth") <= per_language).collect())
     x = np.unpackbits(np.frombuffer(b"".join(b for b, _ in rows), np.uint8).reshape(len(rows), -1), axis=1)
     x = x.astype(np.float32)
     return fit(x / np.sqrt(np.maximum(x.sum(axis=1, keepdims=True), 1)), [lang for _, lang in rows])

@@ -180,6 +180,12 @@ def test_language_and_quality_on_held_out_rows(spark, data_root):
     assert np.mean([(r["score"] >= 0.7) == r["quality"] for r in pairs]) > 0.9
 
 
+def test_copies_count_once_in_language_training(spark):
+    rows = [(f"{lang} text {chr(97 + i % 26)}{chr(97 + i // 26)}", lang) for lang in ("en", "de") for i in range(40)]
+    docs = spark.createDataFrame(rows * 50, "text string, lang string")
+    assert len(language.train(docs, per_language=20).landmarks) == 40
+
+
 def test_pairs_are_summed_in_linear_time():
     rng = np.random.default_rng(1)
     machine = quality.FactorisationMachine(0.1, rng.normal(size=9), rng.normal(size=(9, 3)))
