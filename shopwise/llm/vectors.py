@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopwise.session import ensure_checkpoint_dir
@@ -91,40 +91,63 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, curves: int = 8
     asked = _usable(queries).withColumn("id", F.min("vec_id").over(Window.partitionBy("embedding")))
     asked = asked.checkpoint()
     distinct = asked.filter("vec_id = id").select("id", "embedding")
-    n_vectors, n_queries = kept.count(), distinct.count()
-    windows = max(16, -(-n_vectors // WINDOW_VECTORS))
+    windows = max(16, -(-kept.count() // WINDOW_VECTORS))
     reach = max(1, round(share * windows))
-    parts = max(1, -(-n_queries * (2 * reach + 1) // (windows * WINDOW_QUERIES)))
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not len(batch):
-                continue
-            x = np.stack([v.values.to_numpy(zero_copy_only=False) for v in batch["embedding"]]).astype(float)
-            packed = pa.array([row.tobytes() for row in x], pa.binary())
-            for curve in range(curves):
-                yield pa.RecordBatch.from_arrays(
-                    [batch["id"], batch["asks"], packed, pa.array(np.full(len(x), curve, np.int32)),
-                     pa.array(curve_places(x, curve))], ["id", "asks", "vector", "curve", "place"])
-
-    placed = (kept.select("id", "embedding", F.lit(False).alias("asks"))
-              .union(distinct.select("id", "embedding", F.lit(True)))
-              .mapInArrow(place, "id long, asks boolean, vector binary, curve int, place long"))
-    cuts = {r["curve"]: r["cuts"] for r in placed.filter(~F.col("asks")).groupBy("curve").agg(
-        F.percentile_approx("place", [i / windows for i in range(1, windows)], 20 * windows).alias("cuts")).collect()}
-    if not cuts:
+    rows = (kept.select("id", "embedding", F.lit(False).alias("asks"))
+            .union(distinct.select("id", "embedding", F.lit(True))))
+
+    def placed(packed: bool) -> DataFrame:
+        """Every row's place on every curve, with its vector if ``packed``."""
+
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if not len(batch):
+                    continue
+                x = np.stack([v.values.to_numpy(zero_copy_only=False) for v in batch["embedding"]]).astype(float)
+                vector = pa.array([row.tobytes() if packed else None for row in x], pa.binary())
+                for curve in range(curves):
+                    yield pa.RecordBatch.from_arrays(
+                        [batch["id"], batch["asks"], vector, pa.array(np.full(len(x), curve, np.int32)),
+                         pa.array(curve_places(x, curve))], ["id", "asks", "vector", "curve", "place"])
+
+        return rows.mapInArrow(place, "id long, asks boolean, vector binary, curve int, place long")
+
+    def listed(table: list[list[int]]) -> Column:
+        """The row of ``table`` for the curve."""
+        return F.get(F.array(*[F.array(*map(F.lit, row)) for row in table]).cast("array<array<long>>"), F.col("curve"))
+
+    found = placed(False).filter(~F.col("asks")).groupBy("curve").agg(
+        F.percentile_approx("place", [i / windows for i in range(1, windows)], 20 * windows).alias("cuts"),
+        F.max("place").alias("last")).collect()
+    if not found:
         return asked.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id",
                             F.lit(0.0).alias("score")).limit(0)
-    table = F.array(*[F.array(*map(F.lit, cuts[c])) for c in range(curves)])
-    window = F.size(F.filter(F.get(table, F.col("curve")), lambda cut: cut < F.col("place")))
-    lots = placed.withColumn("window", window)
+    # Many vectors at one place repeat a cut. Each cut counts once, so that no window is empty.
+    cuts = [sorted({*r["cuts"]} - {r["last"]}) for r in sorted(found, key=lambda r: r["curve"])]
+    window = F.size(F.filter(listed(cuts), lambda cut: cut < F.col("place")))
+    sizes = np.zeros((2, curves, windows), int)
+    for r in placed(False).groupBy("asks", "curve", window.alias("window")).count().collect():
+        sizes[int(r["asks"]), r["curve"], r["window"]] = r["count"]
+    # A window's vectors are dealt to blocks and the queries that see it to parts; every part meets every block.
+    total = np.pad(sizes[1].cumsum(axis=1), ((0, 0), (reach + 1, reach)), "edge")
+    total[:, :reach + 1] = 0
+    seen = total[:, 2 * reach + 1:] - total[:, :windows]
+    blocks, parts = (F.get(listed(np.maximum(1, -(-n // most)).tolist()), F.col("window"))
+                     for n, most in ((sizes[0], WINDOW_VECTORS), (seen, WINDOW_QUERIES)))
     spread = F.sequence(F.greatest(F.col("window") - reach, F.lit(0)),
-                        F.least(F.col("window") + reach, F.lit(windows - 1)))
-    part = F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
-    lots = (lots.filter("asks").withColumn("window", F.explode(spread)).withColumn("part", part)
-            .unionByName(lots.filter("not asks")
-                         .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
-            .select("id", "asks", "vector", "curve", "window", "part"))
+                        F.least(F.col("window") + reach, F.size(listed(cuts))))
+
+    def own(lots: Column) -> Column:
+        return F.pmod(F.xxhash64("id"), lots)
+
+    def each(lots: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), lots - 1))
+
+    lots = placed(True).withColumn("window", window)
+    lots = (lots.filter("asks").withColumn("window", F.explode(spread))
+            .withColumn("part", own(parts)).withColumn("block", each(blocks))
+            .unionByName(lots.filter("not asks").withColumn("part", each(parts)).withColumn("block", own(blocks)))
+            .select("id", "asks", "vector", "curve", "window", "part", "block"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         asks = group["asks"].to_numpy(bool)
@@ -142,7 +165,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, curves: int = 8
                                        "id": ids[~asks][top].ravel(), "score": exact.ravel()}))
         return pd.concat(found) if found else pd.DataFrame({"query": ids[:0], "id": ids[:0], "score": x[:0, 0]})
 
-    pairs = (lots.groupBy("curve", "window", "part").applyInPandas(compare, "query long, id long, score double")
+    pairs = (lots.groupBy("curve", "window", "part", "block").applyInPandas(compare, "query long, id long, score double")
              .groupBy("query", "id").agg(F.max("score").alias("score")))
     order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     lists = (pairs.join(kept.select("id", "ids"), "id").select("query", "score", F.explode("ids").alias("vec_id"))

@@ -168,6 +168,20 @@ def test_vectors_find_most_true_neighbours(spark):
     assert np.mean([len({*got[20 * i].values()} & {*b.tolist()}) / 10 for i, b in enumerate(best)]) >= 0.9
 
 
+@pytest.mark.parametrize("most", [8_192, 50])
+def test_vectors_next_to_many_near_copies_find_them(spark, monkeypatch, most):
+    monkeypatch.setattr(vectors, "WINDOW_VECTORS", most)
+    monkeypatch.setattr(vectors, "WINDOW_QUERIES", most)
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(1500, 16))
+    x[:500] = x[0] + rng.normal(size=(500, 16)) * 1e-9
+    x[500:600] = x[0] + rng.normal(size=(100, 16)) * 0.02
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    every = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    near = vectors.nearest(every, every.filter("vec_id between 500 and 599"), k=5, curves=1, share=0.0625)
+    assert near.filter("vec_id < 600").count() >= 480
+
+
 def test_language_and_quality_on_held_out_rows(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     held = docs.filter("doc_id % 4 = 0")
