@@ -2,14 +2,17 @@
 
 A streaming parser turns a page into lines, one per block of text, with the
 tags met on the way. The ratio of text to tags is smoothed over neighbouring
-lines with a Gaussian, lines over a threshold are content, and an article
-that holds such a line is taken whole. Parts whose tag or class says that
-they are navigation, adverts, notices, forms or comments never count.
+lines with a Gaussian, and lines over a threshold are content, wherever on the
+page they are. Content brings along the other blocks of the element that holds
+it, such as titles and short paragraphs, and the whole article if it lies in
+one. Parts whose tag or class says that they are navigation, adverts, notices,
+forms or comments never count.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -24,6 +27,9 @@ _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins k
 _SKIPPED = frozenset("nav footer aside form script style noscript template head button select textarea svg iframe "
                      "dialog menu object canvas".split())
 _ARTICLE = frozenset(("article", "main"))
+_HOLDERS = frozenset(("div", "section", "td", "center", *_ARTICLE))
+#: Text with as many characters a tag is content, however much longer the page's longest paragraphs are.
+PROSE = 75
 _SKIPPED_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|menu|nav\w*|breadcrumbs?|sidebar|side|cookies?|"
     r"consent|notice|popup|modal|newsletter|subscribe|comments?|disqus|replies|respond|related|recommended|share|"
@@ -32,17 +38,23 @@ _SKIPPED_ROLES = frozenset("navigation banner contentinfo complementary search d
 
 
 class _Lines(HTMLParser):
-    """Collects (text, tags, article) lines; article is 0 outside any, else its number."""
+    """Collects (text, tags, holder) lines.
+
+    The holder is the number of the innermost element that groups blocks, or
+    of the outermost article around it; 0 is the page. ``around`` has the
+    holder around each, and for the page and articles themselves.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int]] = []
-        self.open: list[tuple[str, bool, int]] = []  # tag, skipped, article
+        self.open: list[tuple[str, bool, int, bool]] = []  # tag, skipped, holder, whether in an article
+        self.around = [0]
         self.text: list[str] = []
-        self.tags = self.articles = 0
+        self.tags = 0
 
-    def _state(self) -> tuple[bool, int]:
-        return self.open[-1][1:] if self.open else (False, 0)
+    def _state(self) -> tuple[bool, int, bool]:
+        return self.open[-1][1:] if self.open else (False, 0, False)
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
@@ -59,17 +71,18 @@ class _Lines(HTMLParser):
         self.tags += 1
         if tag in _VOID:
             return
-        skipped, article = self._state()
-        if tag in _ARTICLE and not article:
-            self.articles += 1
-            article = self.articles
+        skipped, holder, article = self._state()
+        if tag in _HOLDERS and not article:
+            article = tag in _ARTICLE
+            self.around.append(len(self.around) if article else holder)
+            holder = len(self.around) - 1
         named = dict(attrs)
         skipped = (skipped or tag in _SKIPPED or tag == "header" and not article
                    or tag not in ("html", "body", *_ARTICLE) and bool(
                        _SKIPPED_NAMES.search(f"{named.get('class') or ''} {named.get('id') or ''}"))
                    or (named.get("role") or "").lower() in _SKIPPED_ROLES
                    or "hidden" in named)
-        self.open.append((tag, skipped, article))
+        self.open.append((tag, skipped, holder, article))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -101,30 +114,28 @@ def main_text(html: str | None, spread: float = 1.0) -> str:
     parser.end_line()
     if not parser.lines:
         return ""
-    texts, tags, articles = zip(*parser.lines)
-    ratio = np.fromiter(map(len, texts), float, len(texts)) / np.maximum(tags, 1)
+    texts, tags, holders = zip(*parser.lines)
+    # The logarithm keeps one very long paragraph from outweighing all others.
+    ratio = np.log1p(np.fromiter(map(len, texts), float, len(texts)) / np.maximum(tags, 1))
     reach = int(3 * spread)
     weights = np.exp(-0.5 * (np.arange(-reach, reach + 1) / spread) ** 2)
     padded = np.pad(ratio, reach)
     covered = np.pad(np.ones(len(ratio)), reach)
     smooth = np.convolve(padded, weights, "valid") / np.convolve(covered, weights, "valid")
-    article = np.array(articles)
-    inside = article > 0
-    pool = smooth[inside] if inside.any() else smooth
     # Two clusters split best half-way between the mean of the dense and of the sparse lines.
-    threshold = pool.mean()
+    threshold = min(smooth.mean(), smooth.max())
     for _ in range(20):
-        dense, sparse = pool[pool >= threshold], pool[pool < threshold]
+        dense, sparse = smooth[smooth >= threshold], smooth[smooth < threshold]
         if not sparse.size or threshold == (new := (dense.mean() + sparse.mean()) / 2):
             break
         threshold = new
-    if inside.any():
-        chosen = np.isin(article, article[inside & (smooth >= threshold)])
-    else:
-        # Outside articles the lines between content lines belong to it; sparse ones at the ends do not.
-        dense = np.flatnonzero(smooth >= min(threshold, 0.5 * pool.max()))
-        chosen = np.zeros(len(ratio), bool)
-        chosen[dense[0]:dense[-1] + 1] = True
+    # An element with a single block is a block of the element around it.
+    sizes, outer = Counter(holders), set(parser.around)
+    holder = np.array([parser.around[h] or h if sizes[h] == 1 and h not in outer else h for h in holders])
+    chosen = np.zeros(len(ratio), bool)
+    for content in np.unique(holder[smooth >= min(threshold, np.log1p(PROSE))]):
+        blocks = np.flatnonzero(holder == content)
+        chosen[blocks[0]:blocks[-1] + 1] = True
     return "\n".join(text for text, keep in zip(texts, chosen) if keep)
 
 

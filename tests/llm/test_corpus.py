@@ -228,6 +228,23 @@ def test_main_text_of_pages():
     assert page_text.main_text(None) == page_text.main_text("<script>x</script>") == ""
 
 
+def test_main_text_is_found_by_its_density():
+    def page(sizes, tag="p"):
+        blocks = [("word " * size)[:size].strip() for size in sizes]
+        return "".join(f"<{tag}>{block}</{tag}>" for block in blocks), "\n".join(blocks)
+
+    links = "<div>" + "".join(f"<p><a href=/{i}>Link {i}</a></p>" for i in range(8)) + "</div>"
+    body, text = page([400] * 6)
+    teaser = "<article><h2>More</h2><p>A short teaser</p></article>"
+    assert page_text.main_text(f"<body>{links}<div>{body}</div>{links}{teaser}</body>") == text
+    for tag in ("p", "div"):
+        body, text = page([20, 300, 300, 300, 5000, 300, 300, 300, 30], tag)
+        assert page_text.main_text(f"<body>{links}<div>{body}</div>{links}</body>") == text
+    parts = [page([20, 300, 300]), page([20, 9000]), page([20, 300, 300]), page([20, 300, 300])]
+    sections = "".join(f"<section>{body}</section>" for body, _ in parts)
+    assert page_text.main_text(f"<body>{links}<div>{sections}</div></body>") == "\n".join(text for _, text in parts)
+
+
 def test_pipeline_takes_odd_and_empty_tables(spark, odd, tmp_path):
     import corpus_pipeline
 
