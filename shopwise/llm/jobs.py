@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwise.llm import language, lines, packing, page_text, personal, phrases, pieces, quality, simhash, vectors
+from shopwise.llm import (
+    byte_pairs, language, lines, packing, page_text, personal, phrases, pieces, quality, simhash, spelling, vectors,
+    whitening,
+)
 from shopwise.session import ensure_checkpoint_dir
 from shopwise.sources.tables import table_path
 
@@ -99,3 +102,34 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint, compared with an edited copy's and the next document's."""
     return phrases.compare_with_edits(_read(spark, folder, "documents"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The preferred spelling of every word of five letters or more that occurs three times or more.
+
+    One word of a document in 97 loses a letter first, so that the words hold known misspellings.
+    """
+    words = spelling.count_words(_read(spark, folder, "documents"), noise=97)
+    return spelling.variant_groups(words.filter((F.length("word") >= 5) & (F.col("n") >= 3)))
+
+
+def byte_pair_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's byte-level BPE ids and of the bytes that they decode to."""
+    encoded = byte_pairs.encode_documents(_read(spark, folder, "documents"), byte_pairs.read_ranks())
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector on up to 32 principal components, scaled to unit variance; one row per vector and component."""
+    every = _read(spark, folder, "embeddings")
+    model = whitening.fit(every, most=32, scale=64)
+    whitened = whitening.whiten(every, model)
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    error = whitening.identity_error(whitened)
+    return (whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+                    F.col("deviation").try_cast("long").alias("deviation"), "whitened",
+                    F.get(explained, "place").alias("explained"), F.lit(error).alias("identity_error")))
