@@ -16,6 +16,7 @@ import base64
 import heapq
 import os
 import pickle
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,8 +30,10 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Strings up to this many bytes are merged directly.
 LEAF_BYTES = 16
-#: Strings that a worker remembers before it starts afresh, and the longest of them in characters; bound its memory.
-REMEMBERED_STRINGS = 150_000
+#: Strings and windows up to this many bytes are merged by searching all their pairs.
+SHORT_BYTES = 64
+#: Strings that a worker remembers twice over, and the longest of them in characters; bound its memory.
+REMEMBERED_STRINGS = 200_000
 REMEMBERED_LENGTH = 64
 
 
@@ -45,6 +48,7 @@ class BytePairCodec:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks = ranks
         self.bytes_of = {rank: token for token, rank in ranks.items()}
+        self.no_rank = max(ranks.values(), default=0) + 1
         self.split = regex.compile(pattern).findall
         if any(bytes([b]) not in ranks for b in range(256)):
             raise ValueError("the vocabulary lacks single bytes")
@@ -53,6 +57,25 @@ class BytePairCodec:
 
     def _merge(self, string: bytes) -> list[bytes]:
         """The tokens of ``string``: the pair of lowest rank merges first, of equal ones the leftmost."""
+        return self._merge_short(string) if len(string) <= SHORT_BYTES else self._merge_long(string)
+
+    def _merge_short(self, string: bytes) -> list[bytes]:
+        """Merges by searching all pairs each time, which is fastest for words."""
+        rank_of, none = self.ranks.get, self.no_rank
+        tokens = [string[i:i + 1] for i in range(len(string))]
+        ranks = [rank_of(string[i:i + 2], none) for i in range(len(string) - 1)]
+        while ranks and (best := min(ranks)) < none:
+            i = ranks.index(best)
+            tokens[i] += tokens.pop(i + 1)
+            del ranks[i]
+            if i < len(ranks):
+                ranks[i] = rank_of(tokens[i] + tokens[i + 1], none)
+            if i:
+                ranks[i - 1] = rank_of(tokens[i - 1] + tokens[i], none)
+        return tokens
+
+    def _merge_long(self, string: bytes) -> list[bytes]:
+        """Merges with a queue of pairs, in nearly linear time."""
         rank_of = self.ranks.get
         size = len(string)
         tokens: list[bytes | None] = [string[i:i + 1] for i in range(size)]
@@ -119,14 +142,18 @@ class _Memory:
     def __init__(self, ranks: dict[bytes, int], pattern: str):
         self.codec = BytePairCodec(ranks, pattern)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, text: str) -> np.ndarray:
-        known, parts = self.known, self.codec.split(text)
-        if len(known) > REMEMBERED_STRINGS:
-            known.clear()
-        long = {}
+        parts = self.codec.split(text)
+        if len(self.known) > REMEMBERED_STRINGS:  # strings not met again are forgotten next time
+            self.older, self.known = self.known, {}
+        known, older, long = self.known, self.older, {}
         for string in set(parts).difference(known):
-            ids = np.array([self.codec.ranks[t] for t in self.codec.tokens(string.encode())], np.int32).tobytes()
+            ids = older.get(string)
+            if ids is None:
+                ranks = [self.codec.ranks[token] for token in self.codec.tokens(string.encode())]
+                ids = struct.pack(f"{len(ranks)}i", *ranks)
             (known if len(string) <= REMEMBERED_LENGTH else long)[string] = ids
         if long:
             return np.frombuffer(b"".join([long.get(p) or known[p] for p in parts]), np.int32)

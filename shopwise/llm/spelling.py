@@ -77,10 +77,9 @@ def _parts(word: str, size: Column, shift: int) -> list[Column]:
 def near_words(words: DataFrame) -> DataFrame:
     """``word`` and ``near``: every two of the distinct ``words`` (``word``) that are one edit apart, both ways round.
 
-    An edit inserts, deletes or replaces one character. Words of one character
-    are near to nothing.
+    An edit inserts, deletes or replaces one character.
     """
-    words = words.filter(F.length("word") > 1).select("word", F.length("word").alias("length"))
+    words = words.select("word", F.length("word").alias("length"))
     length = F.col("length")
     # The shorter word gives its halves; the other one gives what equals them if their lengths differ by 0 or 1.
     halves = words.select(F.col("word").alias("shorter"), F.inline(F.array(*_parts("word", length, 0))))
