@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopwise.sources.files import publish
 from shopwise.sources.schemas import declared_schema
 
 # Lossless widenings allowed when a file's column is narrower than declared.
@@ -141,16 +142,24 @@ def append_rows(batch: DataFrame, name: str, database: str) -> DataFrame:
 
     The batch is conformed to the stored schema first, so a batch that does
     not fit fails before anything is written. Every row is kept, including
-    rows identical to stored ones. Spark's commit protocol publishes the new
-    files only when the whole job succeeds, so a failed run adds nothing.
+    rows identical to stored ones. The rows are written to a folder that
+    readers do not see and that a single rename then makes part of the table:
+    a run that stops at any point leaves the table as it was. The table must
+    not be partitioned.
     """
     spark = batch.sparkSession
     qualified = f"`{database}`.`{name}`"
+    if any(column.isPartition for column in spark.catalog.listColumns(f"{database}.{name}")):
+        raise ValueError(f"{database}.{name} is partitioned")
     location = table_location(spark, database, name)
-    rows = conform(batch, spark.table(qualified).schema, name)
-    rows.write.mode("append").format("parquet").save(location)
+    batch_id = uuid.uuid4().hex
+    staged = f"{location}/_appending_{batch_id}"
+    conform(batch, spark.table(qualified).schema, name).write.parquet(staged)
+    # Batches are folders of their own, which readers of the table must look into.
+    spark.sql(f"ALTER TABLE {qualified} SET SERDEPROPERTIES ('recursiveFileLookup' = 'true')")
+    publish(spark, staged, f"{location}/batch_{batch_id}")
     spark.catalog.refreshTable(f"{database}.{name}")
-    return spark.read.parquet(location)
+    return spark.table(qualified)
 
 
 def load_typed_tables(spark: SparkSession, folder: str, names, database: str,

@@ -16,19 +16,38 @@ bounded by executor memory. Where dropping very late rows is acceptable,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopwise.functions import signed_amount
-from shopwise.operators.clickstream import PAGE_VIEW, enrich_events
+from shopwise.operators.clickstream import ADD_TO_CART, NON_PRODUCT_PAGES, PAGE_VIEW, PURCHASE, enrich_events
 from shopwise.operators.funnel import PRODUCT_KEYS, complete_funnel, visit_counts
 from shopwise.sources import declared_schema
 from shopwise.sources.tables import table_path
-from shopwise.streaming.changelog import changelog_writer, latest_by_key, read_changelog
+from shopwise.streaming.changelog import changelog_writer, compact, latest_by_key, read_changelog
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+@dataclass(frozen=True)
+class StoredResult:
+    """How a stream stores its result: the columns of its changes and which of them still count."""
+
+    schema: str
+    current: Callable[[DataFrame], DataFrame]
+
+    def read(self, spark: SparkSession, table_path: str) -> DataFrame:
+        """The stored rows as of the last committed batch."""
+        return self.current(read_changelog(spark, table_path, self.schema))
+
+    def compact(self, spark: SparkSession, table_path: str) -> None:
+        """Merge the stored batches into one version of the rows that :meth:`read` returns."""
+        compact(spark, table_path, self.schema, self.current)
+
+
 def stream_source(spark: SparkSession, path: str, table: str, glob: str | None = None,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Files under ``path`` as a stream of rows of ``table``'s declared schema."""
@@ -40,12 +59,12 @@ def stream_source(spark: SparkSession, path: str, table: str, glob: str | None =
     return reader.parquet(path)
 
 
-def stream_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw table ``table`` of ``folder`` as a stream, be it one file or a folder of part files."""
     path = spark._jvm.org.apache.hadoop.fs.Path(table_path(folder, table))
     status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)  # fails if it is missing
     if status.isDirectory():
-        return stream_source(spark, table_path(folder, table), table)
+        return stream_source(spark, table_path(folder, table), table, max_files_per_trigger=max_files_per_trigger)
     return stream_source(spark, folder, table, glob=f"{table}.parquet")
 
 
@@ -79,7 +98,9 @@ def ingest_web_events(events: DataFrame, table_path: str, checkpoint: str) -> Da
 
 # Running balances -------------------------------------------------------------
 
-_BALANCE_SCHEMA = "customer_id BIGINT, balance BIGINT, txn_count BIGINT, last_txn_date DATE"
+BALANCES = StoredResult(
+    "customer_id BIGINT, balance BIGINT, txn_count BIGINT, last_txn_date DATE",
+    lambda changes: latest_by_key(changes, ["customer_id"], ["balance", "txn_count", "last_txn_date"]))
 
 
 def running_balances(txns: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
@@ -96,13 +117,12 @@ def running_balances(txns: DataFrame, table_path: str, checkpoint: str) -> DataF
 
 def current_balances(spark: SparkSession, table_path: str) -> DataFrame:
     """The balance table as of the last committed batch."""
-    changes = read_changelog(spark, table_path, _BALANCE_SCHEMA)
-    return latest_by_key(changes, ["customer_id"], ["balance", "txn_count", "last_txn_date"])
+    return BALANCES.read(spark, table_path)
 
 
 # Monthly visits ---------------------------------------------------------------
 
-_VISITS_SCHEMA = "visit_id STRING, month INT"
+VISITS = StoredResult("visit_id STRING, month INT", lambda changes: changes.select("visit_id", "month").distinct())
 
 
 def monthly_visits(events: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
@@ -122,13 +142,13 @@ def monthly_visits(events: DataFrame, table_path: str, checkpoint: str) -> DataF
 
 
 def current_monthly_visits(spark: SparkSession, table_path: str) -> DataFrame:
-    changes = read_changelog(spark, table_path, _VISITS_SCHEMA)
-    return changes.groupBy("month").agg(F.count_distinct("visit_id").alias("count"))
+    return VISITS.read(spark, table_path).groupBy("month").agg(F.count("visit_id").alias("count"))
 
 
 # Hourly page views ------------------------------------------------------------
 
-_HOURLY_SCHEMA = "window_start TIMESTAMP_NTZ, page_name STRING, views BIGINT"
+HOURLY_VIEWS = StoredResult("window_start TIMESTAMP_NTZ, page_name STRING, views BIGINT",
+                            lambda changes: latest_by_key(changes, ["window_start", "page_name"], ["views"]))
 
 
 def hourly_page_views(events: DataFrame, event_identifier: DataFrame, page_hierarchy: DataFrame,
@@ -159,14 +179,15 @@ def hourly_page_views(events: DataFrame, event_identifier: DataFrame, page_hiera
 
 
 def current_hourly_page_views(spark: SparkSession, table_path: str) -> DataFrame:
-    changes = read_changelog(spark, table_path, _HOURLY_SCHEMA)
-    return latest_by_key(changes, ["window_start", "page_name"], ["views"])
+    return HOURLY_VIEWS.read(spark, table_path)
 
 
 # Product funnel ---------------------------------------------------------------
 
-_FUNNEL_SCHEMA = ("visit_id STRING, page_name STRING, product_category STRING, views BIGINT, adds BIGINT, "
-                  "buys BIGINT")
+# Counts only grow, so the latest are the largest.
+VISIT_COUNTS = StoredResult(
+    "visit_id STRING, page_name STRING, product_category STRING, views BIGINT, adds BIGINT, buys BIGINT",
+    lambda changes: changes.groupBy("visit_id", *PRODUCT_KEYS).agg(*[F.max(c).alias(c) for c in ("views", "adds", "buys")]))
 
 
 def product_funnel(events: DataFrame, event_identifier: DataFrame, page_hierarchy: DataFrame,
@@ -187,7 +208,52 @@ def product_funnel(events: DataFrame, event_identifier: DataFrame, page_hierarch
 
 def current_product_funnel(spark: SparkSession, table_path: str, page_hierarchy: DataFrame) -> DataFrame:
     """The funnel as of the last committed batch, one row per categorised page."""
-    changes = read_changelog(spark, table_path, _FUNNEL_SCHEMA)
-    # Counts only grow, so the latest are the largest.
-    counts = changes.groupBy("visit_id", *PRODUCT_KEYS).agg(*[F.max(c).alias(c) for c in ("views", "adds", "buys")])
-    return complete_funnel(counts, page_hierarchy)
+    return complete_funnel(VISIT_COUNTS.read(spark, table_path), page_hierarchy)
+
+
+# Abandoned carts ---------------------------------------------------------------
+
+def _open_carts(changes: DataFrame) -> DataFrame:
+    """The carts of visits without a purchase, and a mark for each visit with one.
+
+    The marks (rows without a page) take carts off the list that are added
+    after the purchase, however late.
+    """
+    latest = latest_by_key(changes, ["visit_id", "page_id"], ["cookie_id", "cart_adds", "last_added"])
+    purchased = F.max(F.col("page_id").isNull()).over(Window.partitionBy("visit_id"))
+    return (latest.withColumn("_purchased", purchased).where(F.col("page_id").isNull() | ~F.col("_purchased"))
+            .drop("_purchased"))
+
+
+CARTS = StoredResult(
+    "visit_id STRING, page_id BIGINT, cookie_id STRING, cart_adds BIGINT, last_added TIMESTAMP_NTZ", _open_carts)
+
+
+def abandoned_carts(events: DataFrame, event_identifier: DataFrame, page_hierarchy: DataFrame,
+                    table_path: str, checkpoint: str) -> DataFrame:
+    """Keep the list of products left in carts without a purchase up to date as events arrive.
+
+    The stream keeps one row per visit and product added, and one per visit
+    that purchased; a purchase withdraws its visit's carts from the list,
+    whether it arrives before or after them. Each task merges its own rows
+    first, so a visit with very many events adds one row a product and task.
+    """
+    spark = events.sparkSession
+    use_rocksdb_state(spark)
+    bought = F.col("event_name") == PURCHASE
+    added = (F.col("event_name") == ADD_TO_CART) & ~F.col("page_name").isin(*NON_PRODUCT_PAGES)
+    rows = (enrich_events(events, event_identifier, page_hierarchy)
+            .where(F.col("visit_id").isNotNull() & (bought | added))
+            .withColumn("page_id", F.when(added, F.col("page_id"))))
+    carts = rows.groupBy("visit_id", "page_id").agg(
+        F.min("cookie_id").alias("cookie_id"), F.count("page_id").alias("cart_adds"),
+        F.max("event_time").alias("last_added"))
+    run(carts.writeStream.outputMode("update").foreachBatch(changelog_writer(table_path)), checkpoint)
+    return current_abandoned_carts(spark, table_path, page_hierarchy)
+
+
+def current_abandoned_carts(spark: SparkSession, table_path: str, page_hierarchy: DataFrame) -> DataFrame:
+    """The list as of the last committed batch, one row per visit and product."""
+    carts = CARTS.read(spark, table_path).where(F.col("page_id").isNotNull())
+    return (carts.join(page_hierarchy.select("page_id", "page_name"), "page_id")
+            .select("visit_id", "page_id", "page_name", "cookie_id", "cart_adds", "last_added"))

@@ -107,6 +107,97 @@ def test_product_funnel_stream_restart(spark, scratch, odd):
     assert same_rows(got, want)
 
 
+def _carts(spark, folder):
+    from shopwise.plans.streams import STREAM_ABANDONED_CARTS_SQL
+    from sqlcheck import duck
+
+    return sorted(duck(STREAM_ABANDONED_CARTS_SQL, folder)[1], key=_key)
+
+
+def test_abandoned_carts_follow_late_purchases(spark, tmp_path):
+    import datetime as dt
+
+    ei = spark.createDataFrame([(2, "Add to Cart"), (3, "Purchase")], "event_type long, event_name string")
+    ph = spark.createDataFrame([(5, "Kelp", "Plants", 5), (6, "Crab", "Shellfish", 6), (24, "Confirmation", None, None),
+                                (23, "Checkout", None, None)],
+                               "page_id long, page_name string, product_category string, product_id long")
+    schema = "visit_id string, cookie_id string, page_id long, event_type long, sequence_number int, event_time timestamp_ntz"
+    at = lambda hour: dt.datetime(2023, 1, 2, hour)
+    batches = [
+        [("a", "k2", 5, 2, 1, at(1)), ("b", "k3", 6, 2, 1, at(2)), (None, "k9", 5, 2, 1, at(1)), ("a", "k2", 23, 2, 3, at(1))],
+        [("a", "k1", 5, 2, 2, at(3)), ("c", "k4", 24, 3, 9, at(4)), ("d", "k5", 404, 2, 1, at(4))],
+        [("b", "k3", 24, 3, 2, at(5)), ("c", "k4", 5, 2, 1, at(1)), ("d", "k5", 6, 2, 2, at(6))],
+    ]
+    wanted = [
+        [("a", 5, "Kelp", "k2", 1, at(1)), ("b", 6, "Crab", "k3", 1, at(2))],
+        [("a", 5, "Kelp", "k1", 2, at(3)), ("b", 6, "Crab", "k3", 1, at(2))],
+        [("a", 5, "Kelp", "k1", 2, at(3)), ("d", 6, "Crab", "k5", 1, at(6))],
+    ]
+    for number, (rows, want) in enumerate(zip(batches, wanted)):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/source")
+        got = jobs.abandoned_carts(jobs.stream_source(spark, f"{tmp_path}/source", "web_events"), ei, ph,
+                                   f"{tmp_path}/table", f"{tmp_path}/checkpoint")
+        assert sorted(map(tuple, got.collect())) == want
+        if number == 1:  # what a version has dropped stays off the list
+            jobs.CARTS.compact(spark, f"{tmp_path}/table")
+            assert sorted(map(tuple, jobs.current_abandoned_carts(spark, f"{tmp_path}/table", ph).collect())) == want
+
+
+def test_abandoned_carts_stream_equals_its_statement(spark, scratch, odd):
+    src = _events_source(spark, scratch, odd, name="carts")
+    ei, ph = read_table(spark, odd, "event_identifier"), read_table(spark, odd, "page_hierarchy")
+    got = jobs.abandoned_carts(jobs.stream_source(spark, src, "web_events", max_files_per_trigger=1), ei, ph,
+                               f"{src}-table", f"{src}-ckpt")
+    assert sorted(map(tuple, got.collect()), key=_key) == _carts(spark, odd)
+    per_page = got.groupBy("page_name").sum("cart_adds")
+    batch = cs.enrich_events(read_table(spark, odd, "web_events"), ei, ph)
+    assert same_rows(per_page, fn.product_abandoned(batch))
+
+
+def test_compaction_keeps_the_result_at_every_point(spark, scratch, odd, monkeypatch):
+    from shopwise.streaming import changelog
+
+    table = _shuffled(f"{odd}/customer_transactions.parquet", 7)
+    half = table.num_rows // 2
+    base = f"{scratch}/compacted-{uuid.uuid4().hex}"
+    _write_parts(table.slice(0, half), f"{base}/source", 3)
+
+    def stream():
+        return jobs.running_balances(
+            jobs.stream_source(spark, f"{base}/source", "customer_transactions", max_files_per_trigger=1),
+            f"{base}/table", f"{base}/ckpt")
+
+    def balances():
+        return sorted(map(tuple, jobs.current_balances(spark, f"{base}/table").collect()))
+
+    reading = stream()
+    before = balances()
+    assert changelog.stored_parts(spark, f"{base}/table") == (None, [0, 1, 2])
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(changelog, "publish", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            jobs.BALANCES.compact(spark, f"{base}/table")
+    assert changelog.stored_parts(spark, f"{base}/table") == (None, [0, 1, 2]) and balances() == before
+    for _ in range(2):  # compacting again changes nothing
+        jobs.BALANCES.compact(spark, f"{base}/table")
+        assert changelog.stored_parts(spark, f"{base}/table") == (2, [])
+        assert balances() == before == sorted(map(tuple, reading.collect()))  # also for a reader from before
+    stored = spark.read.parquet(f"{base}/table/_compacted/through_2")
+    assert stored.count() == len(before)
+    _write_parts(table.slice(half), f"{base}/source", 2, ["late-0", "late-1"])
+    late = stream()
+    assert changelog.stored_parts(spark, f"{base}/table") == (2, [3, 4])
+    txns = read_table(spark, odd, "customer_transactions")
+    last = lg.closing_balances(txns).groupBy("customer_id").agg({"month_end": "max"}).count()
+    assert late.count() == last and late.agg({"txn_count": "sum"}).first()[0] == table.num_rows
+    jobs.BALANCES.compact(spark, f"{base}/table")
+    assert same_rows(jobs.current_balances(spark, f"{base}/table"), late)
+
+
 def test_monthly_visits_stream(spark, scratch, odd):
     src = _events_source(spark, scratch, odd, name="visits")
     base = f"{scratch}/visits-{uuid.uuid4().hex}"

@@ -83,6 +83,33 @@ def test_append_by_name_keeps_duplicates_and_fails_cleanly(spark):
     assert spark.table("appends.purchases_target").count() == 7
 
 
+@pytest.mark.parametrize("stopped", ["while writing", "before publishing"])
+def test_an_append_that_stops_half_way_leaves_the_table(spark, tmp_path, monkeypatch, stopped):
+    from shopwise.sources import tables
+
+    name = f"stopped_{stopped.split()[0]}"
+    replace_table(spark.range(4), name, "appends", f"{tmp_path}/{name}")
+    batch = spark.range(100, 200)
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        if stopped == "while writing":
+            from pyspark.sql import functions as F
+            batch = batch.select(F.when(F.col("id") < 199, F.col("id")).otherwise(F.raise_error(F.lit("stopped"))).alias("id"))
+        else:
+            patched.setattr(tables, "publish", stop)
+        with pytest.raises(Exception, match="stopped"):
+            append_rows(batch, name, "appends")
+    spark.catalog.refreshTable(f"appends.{name}")
+    assert spark.table(f"appends.{name}").count() == 4
+    assert append_rows(spark.range(2), name, "appends").count() == 6
+    assert append_rows(spark.range(3), name, "appends").count() == 9
+    replace_table(spark.range(1), name, "appends", f"{tmp_path}/{name}")
+    assert spark.table(f"appends.{name}").count() == 1
+
+
 def test_backfill_columns_places_and_retypes(spark):
     from pyspark.sql import functions as F
     from shopwise.sources import backfill_columns
