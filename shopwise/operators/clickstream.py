@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopwise.functions import rounded_ratio
+from shopwise.operators.medians import exact_medians
+from shopwise.session import ensure_checkpoint_dir
 
 # Event and page names the measures refer to.
 PAGE_VIEW = "Page View"
@@ -168,21 +170,115 @@ def top_purchased_products(ev: DataFrame, k: int | None = 3, exclude=NON_PRODUCT
     return ranked if k is None else ranked.limit(k)
 
 
+def _first_events(ev: DataFrame, places: DataFrame) -> DataFrame:
+    """The event at each visit's place in ``places`` (visit_id, sequence_number), as ``_first``.
+
+    Of several there, the earliest counts, then the lowest page id and event code. Only events
+    at those places meet: a visit with very many events is spread over its sequence numbers.
+    """
+    order = F.struct(*[F.col(c) for c in ("event_time", "page_id", "event_type", "cookie_id")])
+    return (ev.join(places, ["visit_id", "sequence_number"])
+            .groupBy("visit_id", "sequence_number").agg(F.min(order).alias("_first")))
+
+
 def purchasing_visits(ev: DataFrame, event_identifier: DataFrame,
                       page_hierarchy: DataFrame) -> DataFrame:
     """The first event of every visit that contains a purchase.
 
     First is the lowest sequence number, then the earliest time, page id and
-    event code. One grouped aggregation keeps only those ordering fields (each
-    task keeps its best row per visit before the shuffle); the names and page
-    details are attached afterwards from the lookups, one row per visit.
+    event code. A grouped aggregation finds the purchasing visits and their
+    lowest sequence numbers (one row per visit and task before the shuffle);
+    only the events there are then compared. The names and page details are
+    attached afterwards from the lookups, one row per visit.
+    """
+    places = (ev.where(F.col("visit_id").isNotNull()).groupBy("visit_id")
+              .agg(F.max(_is(PURCHASE)).alias("_buy"), F.min("sequence_number").alias("sequence_number"))
+              .where("_buy").drop("_buy"))
+    first = _first_events(ev, places).select("visit_id", "sequence_number", "_first.*")
+    return enrich_events(first, event_identifier, page_hierarchy)
+
+
+def visit_time_to_purchase(ev: DataFrame, page_hierarchy: DataFrame, exclude=NON_PRODUCT_PAGES) -> DataFrame:
+    """Minutes from a purchasing visit's first event to its first purchase, by category of the first product added.
+
+    Visits that add no product, or one without a category, form the row with a
+    NULL category. The median is exact, and the mean of the middle two of an even number.
+    """
+    added = _is(ADD_TO_CART) & ~F.col("page_name").isin(list(exclude))
+    bought = (ev.where(F.col("visit_id").isNotNull()).groupBy("visit_id")
+              .agg(F.min("event_time").alias("_start"),
+                   F.min(F.when(_is(PURCHASE), F.col("event_time"))).alias("_end"),
+                   F.min(F.when(added, F.col("sequence_number"))).alias("sequence_number"))
+              .where(F.col("_end").isNotNull()))
+    first = (_first_events(ev.where(added), bought.select("visit_id", "sequence_number"))
+             .select("visit_id", F.col("_first.page_id").alias("page_id"))
+             .join(page_hierarchy.select("page_id", "product_category"), "page_id"))
+    lasted = F.col("_end") - F.col("_start")
+    micros = sum((F.date_part(F.lit(field), lasted).cast("decimal(18,6)") * size).cast("bigint") for field, size in
+                 (("DAY", 86_400_000_000), ("HOUR", 3_600_000_000), ("MINUTE", 60_000_000), ("SECOND", 1_000_000)))
+    ensure_checkpoint_dir(ev.sparkSession)
+    visits = (bought.join(first, "visit_id", "left").select("product_category", micros.alias("micros"))
+              .checkpoint())  # one short row per visit, read several times
+    totals = visits.groupBy("product_category").agg(
+        F.count(F.lit(1)).alias("visits"), (F.sum("micros") / F.count(F.lit(1)) / 60_000_000).alias("avg_minutes"))
+    medians = exact_medians(visits, "product_category", "micros").withColumnRenamed("product_category", "_category")
+    return (totals.join(medians, F.col("product_category").eqNullSafe(F.col("_category")))
+            .select("product_category", "visits", "avg_minutes", (F.col("median") / 60_000_000).alias("median_minutes")))
+
+
+def products_bought_together(ev: DataFrame, page_hierarchy: DataFrame, exclude=NON_PRODUCT_PAGES) -> DataFrame:
+    """Pairs of products bought in the same visit, with their lift.
+
+    A visit with a purchase buys each page that it added to the cart, once.
+    Lift is how many times more often the two are bought together than if
+    visits chose them independently. Baskets form in one grouped aggregation that
+    keeps each page once per task, so a visit with very many events stays
+    as small as its list of products.
+    """
+    added = _is(ADD_TO_CART) & ~F.col("page_name").isin(list(exclude))
+    baskets = (ev.where(F.col("visit_id").isNotNull() & (added | _is(PURCHASE))).groupBy("visit_id")
+               .agg(F.max(_is(PURCHASE)).alias("_buy"), F.collect_set(F.when(added, F.col("page_id"))).alias("pages"))
+               .where(F.col("_buy") & (F.size("pages") > 0)))
+    pairs = (baskets.select("pages", F.explode("pages").alias("a"))
+             .select("a", F.explode(F.filter("pages", lambda page: page >= F.col("a"))).alias("b"))
+             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("visits")))
+    # Each page also pairs with itself, which counts the visits that buy it.
+    single = pairs.where("a = b").join(page_hierarchy.select(F.col("page_id").alias("a"), "page_name"), "a")
+
+    def named(side: str) -> DataFrame:
+        return single.select(F.col("a").alias(f"page_id_{side}"), F.col("page_name").alias(f"page_name_{side}"),
+                             F.col("visits").alias(f"visits_{side}"))
+
+    total = baskets.agg(F.count(F.lit(1))).scalar()
+    lift = (F.col("visits").cast("double") * total) / (F.col("visits_a").cast("double") * F.col("visits_b"))
+    return (pairs.where("a < b").withColumnsRenamed({"a": "page_id_a", "b": "page_id_b"})
+            .join(named("a"), "page_id_a").join(named("b"), "page_id_b")
+            .select("page_id_a", "page_name_a", "page_id_b", "page_name_b", "visits", lift.alias("lift")))
+
+
+def user_activity(users: DataFrame, web_events: DataFrame, event_identifier: DataFrame) -> DataFrame:
+    """One row per user over all their cookies: visits, purchasing visits, activity span and first purchase.
+
+    A cookie of several users counts for each of them. Events shrink to one row
+    per cookie and visit before they meet the users, and a visit seen under
+    several of a user's cookies counts once.
     """
-    first = F.struct(*[F.col(c) for c in
-                       ("sequence_number", "event_time", "page_id", "event_type", "cookie_id")])
-    per_visit = (ev.where(F.col("visit_id").isNotNull()).groupBy("visit_id")
-                 .agg(F.max(_is(PURCHASE)).alias("_buy"), F.min(first).alias("_first"))
-                 .where("_buy").select("visit_id", "_first.*"))
-    return enrich_events(per_visit, event_identifier, page_hierarchy)
+    owners = users.select("user_id", "cookie_id").distinct()
+    bought = F.when(_is(PURCHASE), F.col("event_time"))
+    seen = named_events(web_events, event_identifier).groupBy("cookie_id", "visit_id").agg(
+        F.min("event_time").alias("first_event"), F.max("event_time").alias("last_event"),
+        F.min(bought).alias("first_purchase"))
+    span = [F.min("first_event").alias("first_event"), F.max("last_event").alias("last_event"),
+            F.min("first_purchase").alias("first_purchase")]
+    per_visit = owners.join(seen, "cookie_id").groupBy("user_id", "visit_id").agg(*span)
+    activity = per_visit.groupBy("user_id").agg(
+        F.count("visit_id").alias("visits"),
+        F.count(F.when(F.col("first_purchase").isNotNull(), F.col("visit_id"))).alias("purchasing_visits"), *span)
+    cookies = owners.groupBy("user_id").agg(F.count("cookie_id").alias("cookies"))
+    none = F.lit(0).cast("bigint")
+    return cookies.join(activity, "user_id", "left").select(
+        "user_id", "cookies", *[F.coalesce(c, none).alias(c) for c in ("visits", "purchasing_visits")],
+        "first_event", "last_event", "first_purchase")
 
 
 def cart_or_purchase_events(ev: DataFrame) -> DataFrame:

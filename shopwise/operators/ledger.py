@@ -315,3 +315,65 @@ def ledger_month_end_report(txns: DataFrame) -> DataFrame:
         F.sum("closing_balance").cast("bigint").alias("total_balance"),
         F.count_if(F.col("closing_balance") < 0).alias("negative_customers"),
         F.count_if("active").alias("active_customers"))
+
+
+def region_cash_flow(txns: DataFrame, nodes: DataFrame, regions: DataFrame) -> DataFrame:
+    """Transactions and amounts per month in the region each customer was allocated to on the day.
+
+    Of several allocations that cover the day, the last by start, end and
+    region decides; the region is NULL where none does. Transactions shrink to
+    one row per customer and day first. Allocations are listed under every month
+    that they touch, so a day meets only its own month's allocations.
+    """
+    def total(kind: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("txn_type") == kind, F.col("txn_amount"))), F.lit(0)).cast("bigint")
+
+    measures = ["transactions", "deposits", "purchases", "withdrawals"]
+    month = F.trunc("txn_date", "month")
+    daily = (txns.groupBy("customer_id", month.alias("month_start"), "txn_date")
+             .agg(F.count(F.lit(1)).alias("transactions"), total("deposit").alias("deposits"),
+                  total("purchase").alias("purchases"), total("withdrawal").alias("withdrawals")))
+    first, last = (txns.agg(end("txn_date")).scalar() for end in (F.min, F.max))
+    begin, end = F.greatest("start_date", first), F.least("end_date", last)
+    months = F.sequence(F.trunc(begin, "month"), F.trunc(end, "month"), F.expr("INTERVAL 1 MONTH"))
+    spans = (nodes.select("customer_id", "start_date", "end_date", "region_id").distinct()
+             .where(begin <= end).withColumn("month_start", F.explode(months)))
+    covers = F.col("txn_date").between(F.col("start_date"), F.col("end_date"))
+    days = daily.alias("d").join(
+        spans.alias("s"), (F.col("d.customer_id") == F.col("s.customer_id"))
+        & (F.col("d.month_start") == F.col("s.month_start")) & covers, "left")
+    decided = (days.groupBy("d.customer_id", "d.month_start", "txn_date", *measures)
+               .agg(F.max(F.struct("start_date", "end_date", "region_id")).alias("_last")))
+    return (decided.groupBy("month_start", F.col("_last.region_id").alias("region_id"))
+            .agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
+            .join(regions.select("region_id", "region_name"), "region_id", "left")
+            .select("month_start", "region_id", "region_name", *measures))
+
+
+def region_moves(nodes: DataFrame, regions: DataFrame) -> DataFrame:
+    """Distinct customers whose consecutive allocations change region, per month and pair of regions.
+
+    Allocations follow each other by start, end, region and node. As in
+    :func:`customer_stays`, each is compared within its month of start dates, and
+    the first of a month with the last of the customer's previous month.
+    """
+    order = ["start_date", "end_date", "region_id", "node_id"]
+    rows = (nodes.select("customer_id", *order).distinct()
+            .withColumn("month_start", F.trunc("start_date", "month")))
+    in_month = Window.partitionBy("customer_id", "month_start").orderBy(*order)
+    inside = rows.select("customer_id", "month_start", F.lag("region_id").over(in_month).alias("from_region_id"),
+                         F.col("region_id").alias("to_region_id"))
+    here = F.struct(*order)
+    months = rows.groupBy("customer_id", "month_start").agg(F.min(here).alias("_first"), F.max(here).alias("_last"))
+    before = F.lag("_last").over(Window.partitionBy("customer_id").orderBy("month_start"))
+    between = months.select("customer_id", "month_start", before["region_id"].alias("from_region_id"),
+                            F.col("_first.region_id").alias("to_region_id"))
+
+    def named(side: str) -> DataFrame:
+        return regions.select(F.col("region_id").alias(f"{side}_region_id"), F.col("region_name").alias(f"{side}_region"))
+
+    return (inside.union(between).where("from_region_id <> to_region_id")
+            .groupBy("month_start", "from_region_id", "to_region_id")
+            .agg(F.count_distinct("customer_id").alias("customers"))
+            .join(named("from"), "from_region_id", "left").join(named("to"), "to_region_id", "left")
+            .select("month_start", "from_region_id", "from_region", "to_region_id", "to_region", "customers"))

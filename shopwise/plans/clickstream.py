@@ -115,6 +115,43 @@ FROM web_events w LEFT JOIN event_identifier i ON w.event_type = i.event_type
 WHERE w.visit_id IS NOT NULL GROUP BY w.visit_id"""
 
 
+_ADDED = "event_name = 'Add to Cart' AND page_name NOT IN ('Home Page', 'All Products', 'Checkout')"
+VISIT_TIME_TO_PURCHASE_SQL = f"""
+WITH {_E},
+v AS (
+  SELECT visit_id,
+         epoch_us(MIN(event_time) FILTER (WHERE event_name = 'Purchase')) - epoch_us(MIN(event_time)) AS us
+  FROM e WHERE visit_id IS NOT NULL GROUP BY visit_id HAVING COUNT(*) FILTER (WHERE event_name = 'Purchase') > 0),
+a AS (
+  SELECT visit_id, product_category,
+         row_number() OVER (PARTITION BY visit_id ORDER BY sequence_number, event_time, page_id) AS place
+  FROM e WHERE {_ADDED})
+SELECT a.product_category, COUNT(*) AS visits, SUM(us) / COUNT(*) / 60000000 AS avg_minutes,
+       median(us) / 60000000 AS median_minutes
+FROM v LEFT JOIN a ON a.visit_id = v.visit_id AND a.place = 1
+GROUP BY 1"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH {_E}, {_B},
+p AS (SELECT DISTINCT e.visit_id, e.page_id, e.page_name FROM e JOIN b ON b.visit_id = e.visit_id WHERE {_ADDED}),
+s AS (SELECT page_id, COUNT(*) AS n FROM p GROUP BY 1)
+SELECT x.page_id AS page_id_a, x.page_name AS page_name_a, y.page_id AS page_id_b, y.page_name AS page_name_b,
+       COUNT(*) AS visits,
+       COUNT(*) * CAST((SELECT COUNT(DISTINCT visit_id) FROM p) AS DOUBLE) / (MIN(sx.n) * CAST(MIN(sy.n) AS DOUBLE)) AS lift
+FROM p x JOIN p y ON x.visit_id = y.visit_id AND x.page_id < y.page_id
+JOIN s sx ON sx.page_id = x.page_id JOIN s sy ON sy.page_id = y.page_id
+GROUP BY 1, 2, 3, 4"""
+
+USER_ACTIVITY_SQL = """
+WITH o AS (SELECT DISTINCT user_id, cookie_id FROM users),
+w AS (SELECT w.*, i.event_name = 'Purchase' AS buy FROM web_events w LEFT JOIN event_identifier i USING (event_type))
+SELECT o.user_id, COUNT(DISTINCT o.cookie_id) AS cookies, COUNT(DISTINCT w.visit_id) AS visits,
+       COUNT(DISTINCT w.visit_id) FILTER (WHERE w.buy) AS purchasing_visits,
+       MIN(w.event_time) AS first_event, MAX(w.event_time) AS last_event,
+       MIN(w.event_time) FILTER (WHERE w.buy) AS first_purchase
+FROM o LEFT JOIN w ON w.cookie_id = o.cookie_id
+GROUP BY 1"""
+
 def enrich_web_events(spark: SparkSession, folder: str) -> DataFrame:
     """Every event with a known type and page, with names and page details."""
     return enriched(spark, folder)
@@ -216,3 +253,21 @@ def visit_summary(spark: SparkSession, folder: str) -> DataFrame:
 def approx_product_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct cookies viewing each product page."""
     return ops.approx_product_reach(enriched(spark, folder))
+
+
+def visit_time_to_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    """How long buying takes, by the category of the first product added."""
+    (page_hierarchy,) = read_tables(spark, folder, "page_hierarchy")
+    return ops.visit_time_to_purchase(enriched(spark, folder), page_hierarchy)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products bought in the same visit and how much more often than by chance."""
+    (page_hierarchy,) = read_tables(spark, folder, "page_hierarchy")
+    return ops.products_bought_together(enriched(spark, folder), page_hierarchy)
+
+
+def user_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits, purchases and activity span of every user over all their cookies."""
+    users, web_events, event_identifier = read_tables(spark, folder, "users", "web_events", "event_identifier")
+    return ops.user_activity(users, web_events, event_identifier)

@@ -120,6 +120,33 @@ _FIRST_TWO = """p AS (
   WHERE rn <= 2 GROUP BY customer_id HAVING COUNT(*) = 2)"""
 
 
+REGION_CASH_FLOW_SQL = """
+WITH t AS (SELECT row_number() OVER () AS id, * FROM customer_transactions),
+c AS (
+  SELECT t.id, n.region_id, row_number() OVER (PARTITION BY t.id ORDER BY n.start_date DESC, n.end_date DESC,
+                                               n.region_id DESC) AS place
+  FROM t JOIN customer_nodes n ON n.customer_id = t.customer_id AND t.txn_date BETWEEN n.start_date AND n.end_date)
+SELECT CAST(date_trunc('month', t.txn_date) AS DATE) AS month_start, c.region_id, r.region_name,
+       COUNT(*) AS transactions,
+       CAST(COALESCE(SUM(t.txn_amount) FILTER (WHERE txn_type = 'deposit'), 0) AS BIGINT) AS deposits,
+       CAST(COALESCE(SUM(t.txn_amount) FILTER (WHERE txn_type = 'purchase'), 0) AS BIGINT) AS purchases,
+       CAST(COALESCE(SUM(t.txn_amount) FILTER (WHERE txn_type = 'withdrawal'), 0) AS BIGINT) AS withdrawals
+FROM t LEFT JOIN c ON c.id = t.id AND c.place = 1
+LEFT JOIN regions r ON r.region_id = c.region_id
+GROUP BY 1, 2, 3"""
+
+REGION_MOVES_SQL = """
+WITH a AS (SELECT DISTINCT * FROM customer_nodes),
+m AS (
+  SELECT customer_id, CAST(date_trunc('month', start_date) AS DATE) AS month_start, region_id AS t,
+         LAG(region_id) OVER (PARTITION BY customer_id ORDER BY start_date, end_date, region_id, node_id) AS f
+  FROM a)
+SELECT month_start, m.f AS from_region_id, x.region_name AS from_region, m.t AS to_region_id,
+       y.region_name AS to_region, COUNT(DISTINCT customer_id) AS customers
+FROM m LEFT JOIN regions x ON x.region_id = m.f LEFT JOIN regions y ON y.region_id = m.t
+WHERE m.f <> m.t
+GROUP BY 1, 2, 3, 4, 5"""
+
 def _pct(cond: str) -> str:
     return round_sql(f"COUNT(*) FILTER (WHERE {cond})", "COUNT(*)", 2, 100)
 
@@ -238,3 +265,15 @@ def balance_percentiles_by_region(spark: SparkSession, folder: str) -> DataFrame
     """Median and 95th percentile of month-end balances per region and month."""
     txns, nodes, regions = read_tables(spark, folder, "customer_transactions", "customer_nodes", "regions")
     return ops.balance_percentiles_by_region(txns, nodes, regions)
+
+
+def region_cash_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Money moved per month in the region each customer was allocated to on the day."""
+    txns, nodes, regions = read_tables(spark, folder, "customer_transactions", "customer_nodes", "regions")
+    return ops.region_cash_flow(txns, nodes, regions)
+
+
+def region_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers who changed region, per month and pair of regions."""
+    nodes, regions = read_tables(spark, folder, "customer_nodes", "regions")
+    return ops.region_moves(nodes, regions)

@@ -24,6 +24,9 @@ CASES = [
     (cs.purchase_events, cs.PURCHASE_EVENTS_SQL),
     (cs.page_event_counts, cs.PAGE_EVENT_COUNTS_SQL),
     (cs.visit_summary, cs.VISIT_SUMMARY_SQL),
+    (cs.visit_time_to_purchase, cs.VISIT_TIME_TO_PURCHASE_SQL),
+    (cs.products_bought_together, cs.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (cs.user_activity, cs.USER_ACTIVITY_SQL),
     (fn.product_views, fn.PRODUCT_VIEWS_SQL),
     (fn.product_cart_adds, fn.PRODUCT_CART_ADDS_SQL),
     (fn.product_abandoned, fn.PRODUCT_ABANDONED_SQL),

@@ -20,6 +20,8 @@ CASES = [
     (lg.closing_balances, lg.CLOSING_BALANCES_SQL),
     (lg.balance_transitions, lg.BALANCE_TRANSITIONS_SQL),
     (lg.ledger_month_end_report, lg.LEDGER_MONTH_END_REPORT_SQL),
+    (lg.region_cash_flow, lg.REGION_CASH_FLOW_SQL),
+    (lg.region_moves, lg.REGION_MOVES_SQL),
 ]
 
 

@@ -17,7 +17,8 @@ JOBS = [loyalty.customer_spend, loyalty.first_after_joining, loyalty.customer_lo
         ledger.closing_balances, ledger.customer_stays, ledger.balance_transitions,
         weekly_sales.before_after_by_year, weekly_sales.before_after_by_dimension,
         funnel.product_funnel_complete, funnel.monthly_product_funnel, clickstream.purchasing_visits,
-        clickstream.purchased_cart_adds, clickstream.visit_summary]
+        clickstream.purchased_cart_adds, clickstream.visit_summary, clickstream.user_activity,
+        clickstream.products_bought_together, ledger.region_cash_flow, ledger.region_moves, loyalty.purchase_cohorts]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
@@ -47,3 +48,12 @@ def test_scans_read_only_needed_columns(spark, data_root):
 def test_month_end_report_groups_transactions_by_month_once(spark, data_root):
     text = plan_text(ledger.ledger_month_end_report(spark, f"{data_root}/sf0.01"))
     assert len(re.findall(r"Exchange hashpartitioning\(customer_id#\w+, [a-z_]", text)) == 1
+
+
+def test_only_the_first_rows_of_a_group_are_sorted(spark, data_root):
+    """Events and sales shrink in hash aggregates; sorted ones see only what lies at a visit's first place."""
+    text = plan_text(loyalty.first_item(spark, f"{data_root}/sf0.01"))
+    assert "SortAggregate" not in text
+    text = plan_text(clickstream.purchasing_visits(spark, f"{data_root}/sf0.01"))
+    keys = re.findall(r"SortAggregate\(key=\[(.*?)\]", text)
+    assert keys and all("sequence_number" in key for key in keys)

@@ -123,6 +123,21 @@ def test_backfill_columns_places_and_retypes(spark):
     assert out.first()["avg"] == 3.0
 
 
+@pytest.mark.parametrize("part", ["sf0.01", "odd"])
+def test_audit_finds_and_stores_broken_links(spark, data_root, part):
+    from sqlcheck import assert_matches_sql, duck
+
+    folder = f"{data_root}/{part}"
+    report = table_jobs.audit_table_links(spark, folder)
+    assert_matches_sql(report, table_jobs.AUDIT_TABLE_LINKS_SQL, folder)
+    for name, targets in table_jobs.TABLE_LINKS.items():
+        broken = " OR ".join(f"{c} IS NULL OR {c} NOT IN (SELECT {c} FROM {t} WHERE {c} IS NOT NULL)"
+                             for c, t in targets.items())
+        stored = spark.table(f"quarantine.{name}")
+        assert stored.schema == read_table(spark, folder, name).schema
+        assert multiset(stored) == sorted(duck(f"SELECT * FROM {name} WHERE {broken}", folder)[1], key=_key)
+
+
 def test_replacing_a_table_keeps_its_catalog_entry(spark, tmp_path):
     folder = f"{tmp_path}/replaced"
     replace_table(spark.range(3), "numbers", "replacing", folder)
