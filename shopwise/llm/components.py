@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,20 +17,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     and repeats do not matter. Returns ``node`` and ``root``, where ``root``
     is some node of the component, the same for all its nodes.
 
-    Each round maps every node to the smallest node among itself and its
-    neighbours and keeps only links between different images, so stars and
-    dense groups collapse at once and the graph shrinks until no link is
-    left. Only minima and joins touch the neighbours of a node, so a node
-    with millions of links never gathers in one task. Each round is
+    Each round maps every node to the first node among itself and its
+    neighbours, in an order drawn anew, and keeps only links between different
+    images. So stars and dense groups collapse at once, and of a chain a fixed
+    share of the nodes, whatever their numbers: rounds grow with the logarithm
+    of the graph. Only minima and joins touch the neighbours of a node, so a
+    node with millions of links never gathers in one task. Each round is
     checkpointed, which keeps plans short and survives lost executors.
     """
     ensure_checkpoint_dir(links.sparkSession)
     links = links.filter("a <> b")
     links = links.union(links.select("b", "a")).distinct().checkpoint()
-    images = None
+    images, rounds = None, count()
     while not links.isEmpty():
-        step = (links.groupBy("a").agg(F.min("b").alias("b"))
-                .select(F.col("a").alias("node"), F.least("a", "b").alias("root")))
+        drawn = F.lit(next(rounds))
+        step = (links.groupBy("a").agg(F.min_by("b", F.xxhash64("b", drawn)).alias("b"))
+                .select(F.col("a").alias("node"),
+                        F.when(F.xxhash64("b", drawn) < F.xxhash64("a", drawn), F.col("b")).otherwise(F.col("a"))
+                        .alias("root")))
         step = step.checkpoint()
         left = step.select(F.col("node").alias("a"), F.col("root").alias("new_a"))
         right = step.select(F.col("node").alias("b"), F.col("root").alias("new_b"))

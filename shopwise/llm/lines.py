@@ -21,12 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopwise.llm.batches import whole_groups
+from shopwise.llm.batches import unused_names, whole_groups
 from shopwise.session import ensure_checkpoint_dir
 
-#: A line takes the blank lines after it along, so every unit but a blank text has words.
+#: A line takes the blank lines after it along, and a text's first line those before it, so every unit has words.
 #: Only ASCII white space is blank, spelled out because Java's and Python's ``\s`` differ on other spaces.
 _UNITS = r"\n(?=[^\n]*[^ \t\n\x0B\f\r])"
+_BLANK_START = r"^[ \t\n\x0B\f\r]*\n"
 
 
 # A document is known by its id and text; rows equal in both are one document.
@@ -52,7 +53,7 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     unit = F.trim(F.regexp_replace("unit", r"\s+", " "))
     rows = (docs.select("text", F.expr(_DOC_ID).alias("doc"), F.expr(_TEXT_HASH).alias("copy")).filter(F.length(F.trim("text")) > 0)
-            .select("doc", "copy", F.posexplode(F.split("text", _UNITS)).alias("n", "unit"))
+            .select("doc", "copy", F.posexplode(F.split(F.regexp_replace("text", _BLANK_START, ""), _UNITS)).alias("n", "unit"))
             .select("doc", "copy", F.col("n").cast("long"), unit.alias("unit"))
             .select("doc", "copy", "n", F.xxhash64("unit").alias("a"), F.xxhash64(F.reverse("unit")).alias("b"),
                     (F.length("unit") - F.length(F.replace("unit", F.lit(" "), F.lit(""))) + 1)
@@ -113,10 +114,9 @@ def without_repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     null and blank ones too. A document that consists of later copies only
     keeps its row with an empty text.
     """
-    deleted = (repeated_runs(docs, min_words).groupBy("doc", "copy")
-               .agg(F.collect_set(F.struct("start", "end")).alias("runs"))
-               .select(F.col("doc").alias("_doc"), F.col("copy").alias("_copy"), F.col("runs.start").alias("_from"),
-                       F.col("runs.end").alias("_to")))
+    doc, copy, runs, result = unused_names(docs, "doc", "copy", "runs", "cut")
+    deleted = (repeated_runs(docs, min_words).groupBy(F.col("doc").alias(doc), F.col("copy").alias(copy))
+               .agg(F.collect_set(F.struct("start", "end")).alias(runs)))
 
     @F.pandas_udf("struct<text:string,removed:int>")
     def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
@@ -133,14 +133,16 @@ def without_repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
             out.append(("\n".join(u for u, k in zip(units, kept) if k), int((~kept).sum())))
         return pd.DataFrame(out, columns=["text", "removed"])
 
-    same = (F.expr(_DOC_ID) == F.col("_doc")) & (F.expr(_TEXT_HASH) == F.col("_copy"))
+    same = (F.expr(_DOC_ID) == F.col(doc)) & (F.expr(_TEXT_HASH) == F.col(copy))
     joined = docs.join(deleted, same, "left")
-    joined = joined.withColumn("_cut", cut("text", "_from", "_to"))
-    columns = [F.col("_cut.text").alias("text") if name == "text" else F.col(name) for name in docs.columns
+    joined = joined.withColumn(result, cut("text", f"{runs}.start", f"{runs}.end"))
+    columns = [F.col(f"{result}.text").alias("text") if name == "text" else F.col(f"`{name}`") for name in docs.columns
                if name != "lines_removed"]
-    return joined.select(*columns, F.col("_cut.removed").alias("lines_removed"))
+    return joined.select(*columns, F.col(f"{result}.removed").alias("lines_removed"))
 
 
 def split_units(text: str) -> list[str]:
-    """A text's lines, each with the blank lines after it."""
-    return re.split(_UNITS, text)
+    """A text's lines, each with the blank lines after it and the first with those before it."""
+    start = re.match(_BLANK_START, text)
+    first, *others = re.split(_UNITS, text[start.end():] if start else text)
+    return [start[0] + first if start else first, *others]

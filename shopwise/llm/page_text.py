@@ -34,27 +34,44 @@ _SKIPPED_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|menu|nav\w*|breadcrumbs?|sidebar|side|cookies?|"
     r"consent|notice|popup|modal|newsletter|subscribe|comments?|disqus|replies|respond|related|recommended|share|"
     r"sharing|social|footer|masthead|widget|login|search)(?:$|[\s_-])", re.I)
+#: Names of content, and what precedes a name that only describes the layout around it.
+_CONTENT_NAMES = frozenset("article content entry main post story".split())
+_LAYOUT = re.compile("(?:has|no|with|without)[_-]", re.I)
 _SKIPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert form".split())
 
 
+def _named_clutter(names: str) -> bool:
+    """Whether an element's classes and id say that it is no content.
+
+    They do not if one of them names content, as in ``content sidebar-left``: its density decides then.
+    """
+    each = names.split()
+    return not any(name.lower() in _CONTENT_NAMES for name in each) and any(
+        _SKIPPED_NAMES.search(name) for name in each if not _LAYOUT.match(name))
+
+
 class _Lines(HTMLParser):
     """Collects (text, tags, holder) lines.
 
     The holder is the number of the innermost element that groups blocks, or
     of the outermost article around it; 0 is the page. ``around`` has the
-    holder around each, and for the page and articles themselves.
+    holder around each, and for the page and articles themselves. With
+    ``trust_articles``, articles count even within elements whose names say
+    that they are no content.
     """
 
-    def __init__(self):
+    def __init__(self, trust_articles: bool = False):
         super().__init__(convert_charrefs=True)
+        self.trust_articles = trust_articles
         self.lines: list[tuple[str, int, int]] = []
-        self.open: list[tuple[str, bool, int, bool]] = []  # tag, skipped, holder, whether in an article
+        self.open: list[tuple[str, int, int, bool]] = []  # tag, skipped, holder, whether in an article
         self.around = [0]
         self.text: list[str] = []
         self.tags = 0
 
-    def _state(self) -> tuple[bool, int, bool]:
-        return self.open[-1][1:] if self.open else (False, 0, False)
+    def _state(self) -> tuple[int, int, bool]:
+        """Whether text is skipped here (by an element's name 1, by its kind 2), the holder, whether in an article."""
+        return self.open[-1][1:] if self.open else (0, 0, False)
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
@@ -77,11 +94,13 @@ class _Lines(HTMLParser):
             self.around.append(len(self.around) if article else holder)
             holder = len(self.around) - 1
         named = dict(attrs)
-        skipped = (skipped or tag in _SKIPPED or tag == "header" and not article
-                   or tag not in ("html", "body", *_ARTICLE) and bool(
-                       _SKIPPED_NAMES.search(f"{named.get('class') or ''} {named.get('id') or ''}"))
-                   or (named.get("role") or "").lower() in _SKIPPED_ROLES
-                   or "hidden" in named)
+        if self.trust_articles and tag in _ARTICLE and skipped == 1:
+            skipped = 0
+        if (tag in _SKIPPED or tag == "header" and not article or "hidden" in named
+                or (named.get("role") or "").lower() in _SKIPPED_ROLES):
+            skipped = 2
+        elif not skipped and tag not in ("html", "body", *_ARTICLE):
+            skipped = int(_named_clutter(f"{named.get('class') or ''} {named.get('id') or ''}"))
         self.open.append((tag, skipped, holder, article))
 
     def handle_startendtag(self, tag, attrs):
@@ -108,11 +127,14 @@ def main_text(html: str | None, spread: float = 1.0) -> str:
 
     ``spread`` is the Gaussian's standard deviation in lines.
     """
-    parser = _Lines()
-    parser.feed(html or "")
-    parser.close()
-    parser.end_line()
-    if not parser.lines:
+    for trust_articles in (False, True):  # names that leave a page without any text are wrong about its articles
+        parser = _Lines(trust_articles)
+        parser.feed(html or "")
+        parser.close()
+        parser.end_line()
+        if parser.lines:
+            break
+    else:
         return ""
     texts, tags, holders = zip(*parser.lines)
     # The logarithm keeps one very long paragraph from outweighing all others.

@@ -34,7 +34,10 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 
 def _cuts(names: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Where phrases start. ``first`` marks each text's first symbol; neighbours must differ within a text."""
+    """Where phrases start. ``first`` marks each text's first symbol; neighbours must differ within a text.
+
+    No phrase starts at a text's last symbol, whatever text follows in the array.
+    """
     labels = names
     for _ in range(3):  # 64 bits, then 7, 4 and 3 bits of label
         differ = labels[1:] ^ labels[:-1]
@@ -44,7 +47,7 @@ def _cuts(names: np.ndarray, first: np.ndarray) -> np.ndarray:
         labels = np.r_[labels[:1] & np.uint64(1), 2 * place + bit]
         labels[first] = 0
     peak = np.zeros(len(names), bool)
-    peak[1:-1] = (labels[1:-1] > labels[:-2]) & (labels[1:-1] >= labels[2:])
+    peak[1:-1] = (labels[1:-1] > labels[:-2]) & (labels[1:-1] >= labels[2:]) & ~first[2:]
     peak[1:] &= ~(peak[:-1] & peak[1:])
     return peak | first
 
@@ -122,7 +125,7 @@ def with_next(docs: DataFrame, partitions: int | None = None) -> DataFrame:
                    F.struct(F.get(F.array(F.element_at(hosts, F.col("order")) if before else F.lit(0)), F.lit(0))
                             .cast("int").alias("part"), F.lit(True).alias("guest")))
     dealt = rows.select("order", F.col("doc_id").cast("long"), "text", F.inline(both)).filter("part is not null")
-    return (dealt.repartition(parts, "part").sortWithinPartitions("part", "guest", "order", F.xxhash64("text"))
+    return (dealt.repartitionById(parts, "part").sortWithinPartitions("part", "guest", "order", F.xxhash64("text"))
             .select("part", "doc_id", "text", "guest"))
 
 

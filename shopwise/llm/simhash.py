@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopwise.llm.batches import group_starts, whole_groups
+from shopwise.llm.batches import group_starts, unused_names, whole_groups
 from shopwise.llm.components import connected_components
 from shopwise.session import ensure_checkpoint_dir
 
@@ -188,10 +188,11 @@ def keep_one(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> Data
     smallest text hash stays. Unlike texts with the same doc_id are different
     documents. A group whose rows all lack a doc_id keeps one of them.
     """
-    keys = [F.col("doc_id").cast("long").alias("_id"), F.xxhash64("text").alias("_copy")]
-    first = F.min(F.struct(F.col("_id").isNull().alias("nameless"), "_id", "_copy"))
+    id_, copy = unused_names(docs, "id", "copy")
+    keys = [F.col("doc_id").cast("long").alias(id_), F.xxhash64("text").alias(copy)]
+    first = F.min(F.struct(F.col(id_).isNull().alias("nameless"), id_, copy))
     _, prints = _rooted(with_fingerprints(docs.select(*keys, "text"), shingle_words), first, max_bits)
-    kept = prints.groupBy("root").agg(F.min("first").alias("kept")).select("kept._id", "kept._copy")
+    kept = prints.groupBy("root").agg(F.min("first").alias("kept")).select(f"kept.{id_}", f"kept.{copy}")
     rows = docs.select("*", *keys)
-    same = rows["_id"].eqNullSafe(kept["_id"]) & (rows["_copy"] == kept["_copy"])
-    return rows.join(kept, same, "left_semi").dropDuplicates(["_id", "_copy"]).drop("_id", "_copy")
+    same = rows[id_].eqNullSafe(kept[id_]) & (rows[copy] == kept[copy])
+    return rows.join(kept, same, "left_semi").dropDuplicates([id_, copy]).drop(id_, copy)

@@ -60,16 +60,18 @@ def curve_places(vectors: np.ndarray, curve: int) -> np.ndarray:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    """Distinct (vec_id, embedding) rows with an id and a finite vector that is not zero, all of one length.
+    """Distinct (vec_id, embedding) rows with an id and a finite vector that is not zero.
 
-    Where lengths differ, the most common one counts.
+    Vectors of different lengths raise an error.
     """
     x = F.col("embedding")
     rows = (vectors.select(F.col("vec_id").cast("long"), "embedding").filter(F.col("vec_id").isNotNull())
             .filter(F.coalesce(F.forall(x, lambda v: v.isNotNull() & (F.abs(v) < float("inf"))), F.lit(False)))
             .filter(F.exists(x, lambda v: v != 0)))
-    sizes = rows.groupBy(F.size(x).alias("size")).count().orderBy(F.desc("count"), "size").head()
-    return rows.filter(F.size(x) == (sizes["size"] if sizes else 0)).distinct()
+    least, most = rows.agg(F.min(F.size(x)), F.max(F.size(x))).head()
+    if least != most:
+        raise ValueError(f"vectors of different lengths, from {least} to {most}")
+    return rows.distinct()
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, curves: int = 8, share: float = 0.125) -> DataFrame:

@@ -245,6 +245,80 @@ def test_main_text_is_found_by_its_density():
     assert page_text.main_text(f"<body>{links}<div>{sections}</div></body>") == "\n".join(text for _, text in parts)
 
 
+def test_layout_names_do_not_drop_the_text():
+    body = "".join(f"<p>{'word ' * 60}</p>" for _ in range(3))
+    text = "\n".join([("word " * 60).strip()] * 3)
+    for names, inner in (("content has-sidebar", body), ("post no-sidebar", body), ("article share", body),
+                         ("layout sidebar-left", f"<article>{body}</article>")):
+        page = f'<body><nav>Menu</nav><div class="{names}">{inner}</div><div class="comments"><p>Nice</p></div></body>'
+        assert page_text.main_text(page) == text
+    assert page_text.main_text('<div class="cookie-notice">We use cookies</div>') == ""
+
+
+def test_a_fingerprint_does_not_depend_on_other_texts():
+    rng = random.Random(12)
+    texts = ["".join(rng.choice("abc de") for _ in range(rng.choice([1, 2, 40, 400]))) for _ in range(60)]
+    alone = [phrases.fingerprints([text])[0] for text in texts]
+    for _ in range(5):
+        order = rng.sample(range(60), 60)
+        assert phrases.fingerprints([texts[i] for i in order]) == [alone[i] for i in order]
+
+
+def test_repeated_runs_equal_brute_force(spark):
+    rng = random.Random(21)
+    made_up = [" ".join(f"w{i}{j}" for j in range(rng.randint(1, 6))) for i in range(12)] + ["", " "]
+    texts = ["\n".join(rng.choice(made_up) for _ in range(rng.randint(1, 14))) for _ in range(60)]
+    texts = [text for text in dict.fromkeys(texts) if text.strip()]
+    least, seen, want = 8, set(), []
+    for text in texts:  # every run of lines with enough words that also lies earlier
+        units = [" ".join(unit.split()) for unit in lines.split_units(text)]
+        gone, new = set(), []
+        for start in range(len(units)):
+            for end in range(start + 1, len(units) + 1):
+                run = tuple(units[start:end])
+                if sum(len(unit.split()) for unit in run) >= least:
+                    if run in seen or any(run == other and at + len(run) <= start for at, other in new):
+                        gone |= set(range(start, end))
+                    new.append((start, run))
+        seen |= {run for _, run in new}
+        want.append("\n".join(u for i, u in enumerate(lines.split_units(text)) if i not in gone))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = dict(table(lines.without_repeated_runs(docs, least), "doc_id", "text"))
+    assert got == dict(enumerate(want))
+
+
+def test_a_run_one_word_short_stays(spark):
+    words = " ".join(f"w{i}" for i in range(49))
+    docs = [(1, words), (2, f"\n{words}"), (3, f" \n\n{words}\nend"), (4, f"{words} more"), (5, f"\n{words} more\nend")]
+    got = dict(table(lines.without_repeated_runs(spark.createDataFrame(docs, "doc_id long, text string")), "doc_id", "text"))
+    assert got == {**dict(docs), 5: "end"}
+
+
+def test_columns_may_have_any_name(spark):
+    names = ["doc", "copy", "runs", "cut", "id", "_id", "_doc", "_copy", "_from", "_to", "_cut", "root", "bits"]
+    docs = spark.createDataFrame([(i, LONG, *range(len(names))) for i in (1, 2)],
+                                 "doc_id long, text string, " + ", ".join(f"{name} long" for name in names))
+    cut = lines.without_repeated_runs(docs)
+    assert cut.columns == [*docs.columns, "lines_removed"]
+    assert sorted((r["text"], r["_doc"]) for r in cut.collect()) == [("", 6), (LONG, 6)]
+    assert [tuple(r)[2:] for r in simhash.keep_one(docs).collect()] == [tuple(range(len(names)))]
+
+
+def test_long_chains_contract_in_few_rounds(spark, monkeypatch):
+    drawn = []
+    monkeypatch.setattr(components, "count", lambda: iter(lambda: drawn.append(1) or len(drawn), 0))
+    chain = spark.range(300).selectExpr("id AS a", "id + 1 AS b")
+    roots = components.connected_components(chain)
+    assert roots.count() == 301 and roots.select("root").distinct().count() == 1
+    assert len(drawn) <= 20
+
+
+def test_vectors_of_different_lengths_are_refused(spark):
+    rows = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0])], "vec_id long, embedding array<double>")
+    with pytest.raises(ValueError, match="different lengths"):
+        vectors.nearest(rows, rows)
+
+
 def test_pipeline_takes_odd_and_empty_tables(spark, odd, tmp_path):
     import corpus_pipeline
 
