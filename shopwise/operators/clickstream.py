@@ -16,7 +16,7 @@ row per task before the shuffle; nothing keeps a whole visit in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopwise.functions import rounded_ratio
@@ -27,6 +27,8 @@ from shopwise.session import ensure_checkpoint_dir
 PAGE_VIEW = "Page View"
 ADD_TO_CART = "Add to Cart"
 PURCHASE = "Purchase"
+PROMO_IMPRESSION = "Promo Impression"
+PROMO_CLICK = "Promo Click"
 CHECKOUT = "Checkout"
 # Pages that are not products: left out of the product measures.
 NON_PRODUCT_PAGES = ("Home Page", "All Products", "Checkout")
@@ -281,6 +283,63 @@ def user_activity(users: DataFrame, web_events: DataFrame, event_identifier: Dat
         "first_event", "last_event", "first_purchase")
 
 
+def promo_effect(web_events: DataFrame, event_identifier: DataFrame) -> DataFrame:
+    """Purchase rates of visits that clicked, only saw or had no promotion, with the difference to the last.
+
+    The difference comes with its 95 % interval; nothing is rounded.
+    """
+    visits = (named_events(web_events, event_identifier).where(F.col("visit_id").isNotNull()).groupBy("visit_id")
+              .agg(F.max(_is(PROMO_CLICK)).alias("_clicked"), F.max(_is(PROMO_IMPRESSION)).alias("_seen"),
+                   F.max(_is(PURCHASE)).alias("_buy")))
+    group = F.when(F.col("_clicked"), "clicked").when(F.col("_seen"), "seen").otherwise("none")
+    counts = visits.groupBy(group.alias("promo_group")).agg(
+        F.count(F.lit(1)).alias("visits"), F.count_if("_buy").alias("purchasing_visits"))
+    every = web_events.sparkSession.createDataFrame([(g,) for g in ("clicked", "seen", "none")], "promo_group string")
+    none = F.lit(0).cast("bigint")
+    rates = (every.join(counts, "promo_group", "left")
+             .select("promo_group", *[F.coalesce(c, none).alias(c) for c in ("visits", "purchasing_visits")])
+             .withColumn("purchase_rate", F.try_divide(F.col("purchasing_visits"), "visits")))
+    rate = F.col("purchase_rate")
+    rates = rates.withColumn("_variance", F.try_divide(rate * (1 - rate), "visits"))
+    # Three rows: one window holds them all.
+    whole = Window.partitionBy(F.lit(0))
+    plain, plain_variance = (F.max(F.when(F.col("promo_group") == "none", F.col(c))).over(whole)
+                             for c in ("purchase_rate", "_variance"))
+    difference = F.when(F.col("promo_group") != "none", rate - plain)
+    margin = 1.96 * F.sqrt(F.col("_variance") + plain_variance)
+    return rates.select("promo_group", "visits", "purchasing_visits", "purchase_rate", difference.alias("difference"),
+                        (difference - margin).alias("difference_low"), (difference + margin).alias("difference_high"))
+
+
+def active_visitors(web_events: DataFrame) -> DataFrame:
+    """New visitors per day, and distinct visitors on it and over the 7 and 30 days up to it, idle days included.
+
+    A visitor's active day makes them count until the period behind it ends
+    or their next active day takes over. So each day adds visitors and removes some,
+    and a running sum over the days gives the distinct numbers without comparing periods.
+    """
+    periods = (1, 7, 30)
+    days = (web_events.where(F.col("cookie_id").isNotNull())
+            .select("cookie_id", F.to_date("event_time").alias("day")).distinct())
+    visitor = Window.partitionBy("cookie_id").orderBy("day")
+    days = days.select("day", F.lead("day").over(visitor).alias("_next"), F.lag("day").over(visitor).isNull().alias("_new"))
+    changes = [F.struct(F.col("day").alias("active_day"), *[F.lit(1).alias(f"visitors_{p}d") for p in periods],
+                        F.col("_new").cast("int").alias("new_visitors"))]
+    for period in periods:
+        until = F.least(F.date_add("day", period), F.col("_next"))
+        changes.append(F.struct(until.alias("active_day"), *[F.lit(-int(p == period)).alias(f"visitors_{p}d") for p in periods],
+                                F.lit(0).alias("new_visitors")))
+    measures = [f"visitors_{p}d" for p in periods] + ["new_visitors"]
+    daily = days.select(F.inline(F.array(*changes))).groupBy("active_day").agg(*[F.sum(m).alias(m) for m in measures])
+    span = web_events.agg(F.to_date(F.min("event_time")).alias("first"), F.to_date(F.max("event_time")).alias("last"))
+    calendar = span.where("first is not null").select(F.explode(F.sequence("first", "last")).alias("active_day"))
+    running = Window.partitionBy(F.lit(0)).orderBy("active_day")  # one row per calendar day
+    none = F.lit(0).cast("bigint")
+    return calendar.join(daily, "active_day", "left").select(
+        "active_day", *[F.coalesce(F.sum(m).over(running), none).alias(m) for m in measures[:-1]],
+        F.coalesce("new_visitors", none).alias("new_visitors"))
+
+
 def cart_or_purchase_events(ev: DataFrame) -> DataFrame:
     """All cart-add and purchase events."""
     return ev.where(F.col("event_name").isin(ADD_TO_CART, PURCHASE))

@@ -377,3 +377,36 @@ def region_moves(nodes: DataFrame, regions: DataFrame) -> DataFrame:
             .agg(F.count_distinct("customer_id").alias("customers"))
             .join(named("from"), "from_region_id", "left").join(named("to"), "to_region_id", "left")
             .select("month_start", "from_region_id", "from_region", "to_region_id", "to_region", "customers"))
+
+
+def monthly_balance_statements(txns: DataFrame) -> DataFrame:
+    """Opening, closing, average daily and lowest balance and days overdrawn, per customer and month.
+
+    Months run from the customer's first to the table's last, and every
+    calendar day counts. Transactions shrink to one row per customer and day; between
+    those days the balance stands still, so a month is summed over such spans.
+    """
+    kind = F.col("txn_type")
+    amount = F.when(kind.isin("deposit", *SPEND_TYPES), signed_amount("txn_type", "txn_amount")).otherwise(0)
+    daily = txns.groupBy("customer_id", "txn_date").agg(F.sum(amount).alias("_net"))
+    order = Window.partitionBy("customer_id").orderBy("txn_date")
+    month_end = F.last_day(_last_month(txns))
+    spans = daily.select(
+        "customer_id", F.col("txn_date").alias("_from"), "_net",
+        F.sum("_net").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("_balance"),
+        F.coalesce(F.date_sub(F.lead("txn_date").over(order), 1), month_end).alias("_to"),
+        (F.row_number().over(order) == 1).alias("_first"))
+    months = F.explode(F.sequence(F.trunc("_from", "month"), F.trunc("_to", "month"), F.expr("INTERVAL 1 MONTH")))
+    spans = spans.withColumn("month_start", months)
+    begin = F.greatest("_from", "month_start")
+    days = F.datediff(F.least("_to", F.last_day("month_start")), begin) + 1
+    # The days before a customer's first transaction have balance 0.
+    idle = F.max(F.col("_first") & (F.col("_from") > F.col("month_start")) & (begin == F.col("_from")))
+    before = F.when(F.col("_from") < F.col("month_start"), F.col("_balance")).otherwise(F.col("_balance") - F.col("_net"))
+    lowest = F.min("_balance")
+    return spans.groupBy("customer_id", "month_start").agg(
+        F.min_by(before, begin).cast("bigint").alias("opening_balance"),
+        F.max_by("_balance", begin).cast("bigint").alias("closing_balance"),
+        (F.sum(F.col("_balance") * days) / F.day(F.last_day("month_start"))).cast("double").alias("average_balance"),
+        F.when(idle, F.least(lowest, F.lit(0))).otherwise(lowest).cast("bigint").alias("lowest_balance"),
+        F.coalesce(F.sum(F.when(F.col("_balance") < 0, days)), F.lit(0)).cast("bigint").alias("overdrawn_days"))

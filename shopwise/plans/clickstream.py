@@ -152,6 +152,32 @@ SELECT o.user_id, COUNT(DISTINCT o.cookie_id) AS cookies, COUNT(DISTINCT w.visit
 FROM o LEFT JOIN w ON w.cookie_id = o.cookie_id
 GROUP BY 1"""
 
+PROMO_EFFECT_SQL = """
+WITH v AS (
+  SELECT w.visit_id, COALESCE(bool_or(i.event_name = 'Purchase'), false) AS buy,
+         CASE WHEN bool_or(i.event_name = 'Promo Click') THEN 'clicked'
+              WHEN bool_or(i.event_name = 'Promo Impression') THEN 'seen' ELSE 'none' END AS g
+  FROM web_events w LEFT JOIN event_identifier i USING (event_type) WHERE w.visit_id IS NOT NULL GROUP BY 1),
+r AS (
+  SELECT g, COUNT(v.visit_id) AS n, COUNT(*) FILTER (WHERE buy) AS b,
+         COUNT(*) FILTER (WHERE buy) / NULLIF(COUNT(v.visit_id), 0) AS p
+  FROM (VALUES ('clicked'), ('seen'), ('none')) AS t(g) LEFT JOIN v USING (g) GROUP BY 1),
+d AS (
+  SELECT r.*, r.p - z.p AS d, 1.96 * sqrt(r.p * (1 - r.p) / r.n + z.p * (1 - z.p) / z.n) AS m
+  FROM r LEFT JOIN r z ON z.g = 'none' AND r.g <> 'none')
+SELECT g AS promo_group, n AS visits, b AS purchasing_visits, p AS purchase_rate, d AS difference,
+       d - m AS difference_low, d + m AS difference_high FROM d"""
+
+ACTIVE_VISITORS_SQL = """
+WITH a AS (SELECT DISTINCT cookie_id, CAST(event_time AS DATE) AS d FROM web_events),
+c AS (SELECT CAST(unnest(generate_series(MIN(d), MAX(d), INTERVAL 1 DAY)) AS DATE) AS active_day FROM a),
+f AS (SELECT d, COUNT(*) AS n FROM (SELECT MIN(d) AS d FROM a GROUP BY cookie_id) GROUP BY 1)
+SELECT active_day, COUNT(DISTINCT cookie_id) FILTER (WHERE a.d = active_day) AS visitors_1d,
+       COUNT(DISTINCT cookie_id) FILTER (WHERE a.d > active_day - 7) AS visitors_7d,
+       COUNT(DISTINCT cookie_id) AS visitors_30d, CAST(COALESCE(MIN(f.n), 0) AS BIGINT) AS new_visitors
+FROM c LEFT JOIN a ON a.d BETWEEN active_day - 29 AND active_day LEFT JOIN f ON f.d = active_day
+GROUP BY 1"""
+
 def enrich_web_events(spark: SparkSession, folder: str) -> DataFrame:
     """Every event with a known type and page, with names and page details."""
     return enriched(spark, folder)
@@ -271,3 +297,15 @@ def user_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Visits, purchases and activity span of every user over all their cookies."""
     users, web_events, event_identifier = read_tables(spark, folder, "users", "web_events", "event_identifier")
     return ops.user_activity(users, web_events, event_identifier)
+
+
+def promo_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase rates of visits with and without promotions."""
+    web_events, event_identifier = read_tables(spark, folder, "web_events", "event_identifier")
+    return ops.promo_effect(web_events, event_identifier)
+
+
+def active_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    """New and distinct visitors per day and over the 7 and 30 days up to it."""
+    (web_events,) = read_tables(spark, folder, "web_events")
+    return ops.active_visitors(web_events)

@@ -147,6 +147,26 @@ FROM m LEFT JOIN regions x ON x.region_id = m.f LEFT JOIN regions y ON y.region_
 WHERE m.f <> m.t
 GROUP BY 1, 2, 3, 4, 5"""
 
+# Every customer's balance on every calendar day, summed by month.
+MONTHLY_BALANCE_STATEMENTS_SQL = """
+WITH t AS (
+  SELECT customer_id, txn_date AS d,
+         SUM(CASE WHEN txn_type = 'deposit' THEN 1 WHEN txn_type IN ('purchase', 'withdrawal') THEN -1 ELSE 0 END
+             * COALESCE(txn_amount, 0)) AS v
+  FROM customer_transactions GROUP BY 1, 2),
+e AS (SELECT last_day(MAX(d)) AS d FROM t),
+c AS (
+  SELECT customer_id, CAST(unnest(generate_series(date_trunc('month', MIN(t.d)), MIN(e.d), INTERVAL 1 DAY)) AS DATE) AS d
+  FROM t, e GROUP BY 1),
+b AS (
+  SELECT c.customer_id, c.d, COALESCE(t.v, 0) AS v,
+         SUM(COALESCE(t.v, 0)) OVER (PARTITION BY c.customer_id ORDER BY c.d) AS b
+  FROM c LEFT JOIN t ON t.customer_id = c.customer_id AND t.d = c.d)
+SELECT customer_id, CAST(date_trunc('month', d) AS DATE) AS month_start, CAST(arg_min(b - v, d) AS BIGINT) AS opening_balance,
+       CAST(arg_max(b, d) AS BIGINT) AS closing_balance, CAST(SUM(b) AS DOUBLE) / COUNT(*) AS average_balance,
+       CAST(MIN(b) AS BIGINT) AS lowest_balance, COUNT(*) FILTER (WHERE b < 0) AS overdrawn_days
+FROM b GROUP BY 1, 2"""
+
 def _pct(cond: str) -> str:
     return round_sql(f"COUNT(*) FILTER (WHERE {cond})", "COUNT(*)", 2, 100)
 
@@ -277,3 +297,9 @@ def region_moves(spark: SparkSession, folder: str) -> DataFrame:
     """Customers who changed region, per month and pair of regions."""
     nodes, regions = read_tables(spark, folder, "customer_nodes", "regions")
     return ops.region_moves(nodes, regions)
+
+
+def monthly_balance_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer's balances and days overdrawn in every month."""
+    (txns,) = read_tables(spark, folder, "customer_transactions")
+    return ops.monthly_balance_statements(txns)

@@ -22,6 +22,7 @@ CASES = [
     (lg.ledger_month_end_report, lg.LEDGER_MONTH_END_REPORT_SQL),
     (lg.region_cash_flow, lg.REGION_CASH_FLOW_SQL),
     (lg.region_moves, lg.REGION_MOVES_SQL),
+    (lg.monthly_balance_statements, lg.MONTHLY_BALANCE_STATEMENTS_SQL),
 ]
 
 

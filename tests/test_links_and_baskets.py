@@ -1,4 +1,4 @@
-"""Hand-worked cases of regions by day, baskets, cohorts, users and buying times."""
+"""Hand-worked cases of regions by day, statements, baskets, cohorts, scores, visitors and buying times."""
 
 import datetime as dt
 import random
@@ -67,6 +67,34 @@ def test_cohorts_list_months_without_buyers(spark):
     assert ly.purchase_cohorts(purchases.limit(0)).count() == 0
 
 
+def test_scores_count_the_fifths_below(spark):
+    menu = spark.createDataFrame([(1, "dal", 5), (2, "tacos", None)], "product_id long, product_name string, price int")
+    bought = [("A", day(1, 1), 1), ("A", day(1, 1), 1), ("B", day(1, 2), 2), ("C", day(1, 2), None), ("C", day(1, 3), 1),
+              ("D", day(1, 4), 9), ("E", day(1, 5), 1), ("E", day(1, 4), 1), ("E", day(1, 3), 1)]
+    scores = ly.customer_value_scores(spark.createDataFrame(bought, "customer_id string, order_date date, product_id long"), menu)
+    assert rows(scores) == [
+        ("A", day(1, 1), 1, 10, 1, 1, 4), ("B", day(1, 2), 1, 0, 2, 1, 1), ("C", day(1, 3), 2, 5, 3, 4, 3),
+        ("D", day(1, 4), 1, 0, 4, 1, 1), ("E", day(1, 5), 3, 15, 5, 5, 5)]
+
+
+def test_statement_of_a_customer_without_transactions_for_a_month(spark):
+    txns = spark.createDataFrame(
+        [(1, day(1, 11), "deposit", 31), (1, day(1, 31), "withdrawal", 41), (1, day(1, 31), "bonus", 99), (1, day(3, 1), "deposit", 10),
+         (2, day(3, 31), "deposit", None)], "customer_id long, txn_date date, txn_type string, txn_amount int")
+    assert rows(lg.monthly_balance_statements(txns)) == [
+        (1, day(1, 1), 0, -10, 610 / 31, -10, 1), (1, day(2, 1), -10, -10, -10.0, -10, 29), (1, day(3, 1), -10, 0, 0.0, 0, 0),
+        (2, day(3, 1), 0, 0, 0.0, 0, 0)]
+
+
+def test_visitors_count_once_in_each_period(spark):
+    seen = [("a", 1), ("a", 1), ("a", 3), ("b", 3), ("b", 12), (None, 14)]
+    events = spark.createDataFrame([(c, dt.datetime(2023, 1, d, 9)) for c, d in seen], "cookie_id string, event_time timestamp_ntz")
+    got = {r["active_day"].day: tuple(r)[1:] for r in cs.active_visitors(events).collect()}
+    assert [got[d] for d in (1, 2, 3, 8, 9, 10, 12, 14)] == [
+        (1, 1, 1, 1), (0, 1, 1, 0), (2, 2, 2, 1), (0, 2, 2, 0), (0, 2, 2, 0), (0, 0, 2, 0), (1, 1, 2, 0), (0, 1, 2, 0)]
+    assert len(got) == 14
+
+
 @pytest.fixture(scope="module")
 def shop(spark):
     """Made-up visits: v1 to v3 buy, v4 does not; v1 adds kelp twice and is seen with two cookies."""
