@@ -311,6 +311,43 @@ def promo_effect(web_events: DataFrame, event_identifier: DataFrame) -> DataFram
                         (difference - margin).alias("difference_low"), (difference + margin).alias("difference_high"))
 
 
+def ordered_visit_funnel(ev: DataFrame, block: int = 1000) -> DataFrame:
+    """Visits that view a product, add one to the cart, check out and buy, in this order.
+
+    A visit reaches a step if events of all steps up to it have strictly rising
+    sequence numbers; other events may lie between. Each visit is cut into
+    blocks of ``block`` sequence numbers. A block states where it leads from every
+    step, so that its visit only has to follow its blocks in order, and no task
+    sorts the events of a very long visit.
+    """
+    on_product = F.col("product_id").isNotNull()
+    steps = (("Product view", _is(PAGE_VIEW) & on_product), ("Cart add", _is(ADD_TO_CART) & on_product),
+             ("Checkout", _is(PAGE_VIEW) & (F.col("page_name") == CHECKOUT)), ("Purchase", _is(PURCHASE)))
+    last = len(steps)
+    # Later steps come first at one sequence number, so that no event there follows another.
+    taken = F.array_compact(F.array(*[F.when(holds, F.struct("sequence_number", F.lit(-n).alias("step")))
+                                      for n, (_, holds) in enumerate(steps, 1)]))
+    places = (ev.where(F.col("visit_id").isNotNull() & F.col("sequence_number").isNotNull())
+              .select("visit_id", F.floor(F.col("sequence_number") / block).alias("block"), F.inline(taken))
+              .groupBy("visit_id", "block")
+              .agg(F.array_sort(F.collect_set(F.struct("sequence_number", "step"))).alias("places")))
+
+    def follow(start: int):
+        return F.aggregate("places", F.lit(start), lambda reached, place:
+                           F.when(place["step"] == -1 - reached, reached + 1).otherwise(reached))
+
+    leads = F.array(*map(follow, range(last)), F.lit(last))
+    visits = (places.select("visit_id", F.struct("block", leads.alias("leads")).alias("part"))
+              .groupBy("visit_id").agg(F.array_sort(F.collect_list("part")).alias("parts"))
+              .select(F.aggregate("parts", F.lit(0), lambda reached, part: F.get(part["leads"], reached)).alias("reached")))
+    counts = visits.agg(*[F.count_if(F.col("reached") >= n).alias(f"reached_{n}") for n in range(1, last + 1)])
+    rows = [F.struct(F.lit(n).alias("step"), F.lit(name).alias("step_name"), F.col(f"reached_{n}").alias("visits"),
+                     (rounded_ratio(f"reached_{n}", f"reached_{n - 1}", 2, times=100) if n > 1
+                      else F.lit(None).cast("double")).alias("pct_of_previous"))
+            for n, (name, _) in enumerate(steps, 1)]
+    return counts.select(F.inline(F.array(*rows)))
+
+
 def active_visitors(web_events: DataFrame) -> DataFrame:
     """New visitors per day, and distinct visitors on it and over the 7 and 30 days up to it, idle days included.
 

@@ -1,4 +1,4 @@
-"""Modelling jobs over the tables of a folder: page rank, purchase model, forecast, segments.
+"""Modelling jobs over the tables of a folder: page rank, purchase model, suggestions, forecast, segments.
 
 These have no single fixed answer to state in SQL; the tests check them
 against brute-force computations and held-out accuracy instead.
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopwise.operators import forecast, graph, model, segments
+from shopwise.operators import forecast, graph, model, recommend, segments
 from shopwise.plans.clickstream import enriched
 from shopwise.plans.weekly_sales import cleaned
 from shopwise.plans.sqltext import ENRICHED_EVENTS_CTE
@@ -52,6 +52,12 @@ def visit_purchase_model(spark: SparkSession, folder: str) -> DataFrame:
     return model.visit_purchase_model(enriched(spark, folder), page_hierarchy)
 
 
+def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Three products that each buying visitor has not bought yet."""
+    (page_hierarchy,) = read_tables(spark, folder, "page_hierarchy")
+    return recommend.recommend_products(enriched(spark, folder), page_hierarchy)
+
+
 def weekly_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Counterfactual weekly sales per region and platform after 2020-06-15."""
     return forecast.weekly_sales_forecast(cleaned(spark, folder))

@@ -168,6 +168,24 @@ d AS (
 SELECT g AS promo_group, n AS visits, b AS purchasing_visits, p AS purchase_rate, d AS difference,
        d - m AS difference_low, d + m AS difference_high FROM d"""
 
+# The earliest event of each step after the earliest of the step before.
+ORDERED_VISIT_FUNNEL_SQL = f"""
+WITH {_E},
+s1 AS (SELECT visit_id, MIN(sequence_number) AS n FROM e
+       WHERE event_name = 'Page View' AND product_id IS NOT NULL AND visit_id IS NOT NULL GROUP BY 1),
+s2 AS (SELECT visit_id, MIN(sequence_number) AS n FROM e JOIN s1 USING (visit_id)
+       WHERE event_name = 'Add to Cart' AND product_id IS NOT NULL AND sequence_number > s1.n GROUP BY 1),
+s3 AS (SELECT visit_id, MIN(sequence_number) AS n FROM e JOIN s2 USING (visit_id)
+       WHERE event_name = 'Page View' AND page_name = 'Checkout' AND sequence_number > s2.n GROUP BY 1),
+s4 AS (SELECT DISTINCT visit_id FROM e JOIN s3 USING (visit_id)
+       WHERE event_name = 'Purchase' AND sequence_number > s3.n),
+c AS (SELECT 1 AS step, 'Product view' AS step_name, COUNT(*) AS visits FROM s1
+      UNION ALL SELECT 2, 'Cart add', COUNT(*) FROM s2
+      UNION ALL SELECT 3, 'Checkout', COUNT(*) FROM s3
+      UNION ALL SELECT 4, 'Purchase', COUNT(*) FROM s4),
+p AS (SELECT *, LAG(visits) OVER (ORDER BY step) AS previous FROM c)
+SELECT step, step_name, visits, {round_sql('visits', 'previous', 2, 100)} AS pct_of_previous FROM p"""
+
 ACTIVE_VISITORS_SQL = """
 WITH a AS (SELECT DISTINCT cookie_id, CAST(event_time AS DATE) AS d FROM web_events),
 c AS (SELECT CAST(unnest(generate_series(MIN(d), MAX(d), INTERVAL 1 DAY)) AS DATE) AS active_day FROM a),
@@ -305,6 +323,11 @@ def promo_effect(spark: SparkSession, folder: str) -> DataFrame:
     return ops.promo_effect(web_events, event_identifier)
 
 
+def ordered_visit_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits that go from a product view to cart, checkout and purchase in this order."""
+    return ops.ordered_visit_funnel(enriched(spark, folder))
+
+
 def active_visitors(spark: SparkSession, folder: str) -> DataFrame:
     """New and distinct visitors per day and over the 7 and 30 days up to it."""
     (web_events,) = read_tables(spark, folder, "web_events")

@@ -28,6 +28,7 @@ CASES = [
     (cs.products_bought_together, cs.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (cs.user_activity, cs.USER_ACTIVITY_SQL),
     (cs.promo_effect, cs.PROMO_EFFECT_SQL),
+    (cs.ordered_visit_funnel, cs.ORDERED_VISIT_FUNNEL_SQL),
     (cs.active_visitors, cs.ACTIVE_VISITORS_SQL),
     (fn.product_views, fn.PRODUCT_VIEWS_SQL),
     (fn.product_cart_adds, fn.PRODUCT_CART_ADDS_SQL),

@@ -18,7 +18,8 @@ JOBS = [loyalty.customer_spend, loyalty.first_after_joining, loyalty.customer_lo
         weekly_sales.before_after_by_year, weekly_sales.before_after_by_dimension,
         funnel.product_funnel_complete, funnel.monthly_product_funnel, clickstream.purchasing_visits,
         clickstream.purchased_cart_adds, clickstream.visit_summary, clickstream.user_activity,
-        clickstream.products_bought_together, ledger.region_cash_flow, ledger.region_moves, loyalty.purchase_cohorts]
+        clickstream.products_bought_together, clickstream.ordered_visit_funnel,
+        ledger.region_cash_flow, ledger.region_moves, loyalty.purchase_cohorts]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
