@@ -37,22 +37,25 @@ def bought_pages(ev: DataFrame, exclude=NON_PRODUCT_PAGES) -> DataFrame:
 def related_pages(bought: DataFrame, closest: int = 20, smoothing: float = 10.0) -> DataFrame:
     """The ``closest`` pages to each page: ``page_id``, ``other_id`` and ``closeness``.
 
-    Closeness is the logarithm of how many times more visitors bought both than
-    if they chose them independently. ``smoothing`` imagined visitors
-    who chose by chance keep rare pairs from standing out. Only pairs above chance count.
+    Closeness is the logarithm of how many times more often buyers of the page chose the other
+    than all buyers do. It compares choices and not visitors: else all pages would be close,
+    because some visitors buy more of everything. ``smoothing`` imagined choices by
+    chance keep rare pairs from standing out. Only pairs above chance count.
     """
     baskets = bought.groupBy("cookie_id").agg(F.collect_set("page_id").alias("pages"))
     pairs = (baskets.select("pages", F.explode("pages").alias("page_id"))
              .select("page_id", F.explode("pages").alias("other_id"))
              .groupBy("page_id", "other_id").agg(F.count(F.lit(1)).alias("both")))
     # A page's pair with itself counts its buyers.
-    buyers = pairs.where("page_id = other_id")
-    expected = (F.col("page_buyers").cast("double") * F.col("other_buyers")
-                / baskets.agg(F.count(F.lit(1))).scalar())
+    choices = pairs.groupBy("page_id").agg(F.sum("both").alias("_all"),
+                                           F.max(F.when(F.expr("page_id = other_id"), F.col("both"))).alias("buyers"))
+    buys = choices.agg(F.sum("buyers")).scalar()
+    expected = ((F.col("_all") - F.col("page_buyers")).cast("double") * F.col("other_buyers")
+                / (buys - F.col("page_buyers")))
     best = Window.partitionBy("page_id").orderBy(F.desc("closeness"), "other_id")
     return (pairs.where("page_id <> other_id")
-            .join(buyers.select("page_id", F.col("both").alias("page_buyers")), "page_id")
-            .join(buyers.select("other_id", F.col("both").alias("other_buyers")), "other_id")
+            .join(choices.withColumnRenamed("buyers", "page_buyers"), "page_id")
+            .join(choices.select(F.col("page_id").alias("other_id"), F.col("buyers").alias("other_buyers")), "other_id")
             .withColumn("closeness", F.log((F.col("both") + smoothing) / (expected + smoothing)))
             .where("closeness > 0").withColumn("_place", F.row_number().over(best))
             .where(F.col("_place") <= closest).select("page_id", "other_id", "closeness"))
