@@ -4,8 +4,10 @@ Plain patterns find the clear cases. Looser patterns propose more candidates,
 such as a phone number directly followed by other digits. Labelers vote for or
 against every candidate: its shape, lists of known prefixes and endings, the
 words before it, and its digits. Expectation maximisation over all votes in
-the corpus estimates how reliable each labeler is, and a logistic classifier
-trained on the resulting chances decides which candidates join the clear cases.
+the corpus estimates how reliable each labeler is. The resulting chances train a
+logistic classifier that sees the candidate's form and surroundings instead of the votes. So it
+also learns words that no labeler knows, in any language, and decides which
+candidates join the clear cases.
 """
 
 from __future__ import annotations
@@ -14,11 +16,12 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import accumulate
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
@@ -43,6 +46,14 @@ _FOR = tuple(re.compile(rf"\b(?:{words})\b", re.I) for words in (
 _AGAINST = re.compile(r"\b(?:version|release|isbn|invoice|order|serial|section|figure|part no)\b", re.I)
 _ENDINGS = frozenset("com org net edu gov info io co uk de fr es eu us ca au ch at nl it se no pl br in jp".split())
 _ISSUERS = re.compile(r"4|5[1-5]|2[2-7]|3[47]|6011|65|35|62")
+_LAST_WORD = re.compile(r"(\w+)\W*\Z")
+#: How many values each feature of the classifier has: a constant, the form, the word before,
+#: what follows, whether a known word speaks for or against the candidate, and the check of the digits.
+_SIZES = (1, 32, 64, 4, 3, 2)
+_FIRST = (0, *accumulate(_SIZES))
+_WIDTH = _FIRST[-1]
+#: Votes from here on include a passed check of the digits.
+_SOUND = 54
 
 
 def passes_luhn(digits: str) -> bool:
@@ -105,8 +116,19 @@ def _votes(text: str, kind: int, start: int, end: int, clear: bool) -> int:
     return (2 if clear else 1) + 3 * (2 * known) + 9 * context + 27 * (2 * sound)
 
 
-def candidates(text: str | None) -> list[tuple[int, int, int, bool, int]]:
-    """(kind, start, end, clear, votes) of every clear case and further candidate, by kind and start."""
+def _features(text: str, kind: int, start: int, end: int, votes: int) -> list[int]:
+    """The places in the classifier's weights that speak for this candidate, one for each feature."""
+    form = re.sub("[0-9]+", "9", re.sub(r"[^\W\d_]+", "a", text[start:end]))
+    word = _LAST_WORD.search(text[max(0, start - 40):start])
+    after = text[end:end + 1]
+    follows = 3 if after.isalnum() else 0 if not after or after in "\r\n" else 1 if after.isspace() else 2
+    values = (0, crc32(form.encode()) % _SIZES[1], crc32(word[1].lower().encode()) % _SIZES[2] if word else 0,
+              follows, votes // 9 % 3, int(votes >= _SOUND))
+    return [kind * _WIDTH + first + value for first, value in zip(_FIRST, values)]
+
+
+def candidates(text: str | None) -> list[tuple[int, int, int, bool, int, list[int]]]:
+    """(kind, start, end, clear, votes, features) of every clear case and further candidate, by kind and start."""
     text = text or ""
     clear = clear_spans(text)
     taken = sorted((start, end) for _, start, end in clear)
@@ -121,7 +143,8 @@ def candidates(text: str | None) -> list[tuple[int, int, int, bool, int]]:
             before = bisect_left(starts, end)
             if not before or reach[before - 1] <= start:
                 found.append((kind, start, end, False))
-    return [(*span, _votes(text, *span)) for span in sorted(found)]
+    voted = [(*span, _votes(text, *span)) for span in sorted(found)]
+    return [(*span, _features(text, *span[:3], span[4])) for span in voted]
 
 
 def _estimate(counts: np.ndarray, votes: np.ndarray, rounds: int = 200) -> np.ndarray:
@@ -148,42 +171,54 @@ def _estimate(counts: np.ndarray, votes: np.ndarray, rounds: int = 200) -> np.nd
     return chance
 
 
-def accepted_patterns(patterns: list[tuple[int, int, int]], threshold: float = 0.5) -> list[int]:
-    """The (kind, votes) pairs, as ``100 * kind + votes``, that the trained classifier accepts.
+def label_chances(patterns: list[tuple[int, int, int]]) -> list[tuple[int, int, float]]:
+    """(kind, votes, chance to be real) from the kind, votes and number of candidates of every vote pattern."""
+    chances = []
+    for kind in range(len(KINDS)):
+        own = sorted((votes, n) for k, votes, n in patterns if k == kind)
+        if own:
+            codes, counts = np.array(own).T
+            chance = _estimate(counts.astype(float), codes[:, None] // np.array([1, 3, 9, 27]) % 3)
+            chances += [(kind, int(code), float(c)) for code, c in zip(codes, chance)]
+    return chances
 
-    ``patterns`` lists kind, votes and how many candidates have them.
+
+def train(examples: list[tuple[list[int], int, float]]) -> list[float]:
+    """The classifier's weights from (features, candidates, how many of them are real by their chances).
+
+    A candidate's weights add up to the logarithm of its odds. Kinds without examples are never accepted.
     """
-    accepted = []
+    weights = np.zeros(len(KINDS) * _WIDTH)
     for kind in range(len(KINDS)):
-        own = sorted((votes, n) for k, votes, n in patterns if k == kind)
+        first = kind * _WIDTH
+        weights[first] = -1
+        own = [example for example in examples if example[0][0] == first]
         if not own:
             continue
-        codes, counts = np.array(own, float).T
-        votes = codes.astype(int)[:, None] // np.array([1, 3, 9, 27]) % 3
-        chance = _estimate(counts, votes)
-        x = np.concatenate([np.ones((len(own), 1)), votes - 1.0, votes == 1], axis=1)
-        weights = np.zeros(x.shape[1])
+        places = np.array([features for features, _, _ in own]) - first
+        counts, real = np.array([example[1:] for example in own], float).T
+        x = np.zeros((len(own), _WIDTH))
+        np.put_along_axis(x, places, 1, axis=1)
+        fit = np.zeros(_WIDTH)
         for _ in range(50):  # Newton steps of a ridge-penalised logistic regression
-            fitted = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-            slope = x.T @ (counts * (chance - fitted)) - weights
-            curve = (x * (counts * fitted * (1 - fitted))[:, None]).T @ x + np.eye(len(weights))
+            fitted = 1 / (1 + np.exp(-np.clip(x @ fit, -30, 30)))
+            slope = x.T @ (real - counts * fitted) - fit
+            curve = (x * (counts * fitted * (1 - fitted))[:, None]).T @ x + np.eye(_WIDTH)
             step = np.linalg.solve(curve, slope)
-            weights += np.clip(step, -2, 2)
+            fit += np.clip(step, -2, 2)
             if np.abs(step).max() < 1e-6:
                 break
-        # A failed check of the digits is never outvoted.
-        good = (x @ weights >= np.log(threshold / (1 - threshold))) & (votes[:, 3] == 2)
-        accepted += [100 * kind + int(code) for code in codes[good]]
-    return accepted
+        weights[first:first + _WIDTH] = fit
+    return weights.tolist()
 
 
-_SPANS = "array<struct<kind:int,start:int,end:int,clear:boolean,votes:int>>"
+_SPANS = "array<struct<kind:int,start:int,end:int,clear:boolean,votes:int,features:array<int>>>"
 
 
 def scan(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``found`` (all candidates with their votes) of every row of ``docs`` (``doc_id``, ``text``)."""
     kind = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32()),
-                               ("clear", pa.bool_()), ("votes", pa.int32())]))
+                               ("clear", pa.bool_()), ("votes", pa.int32()), ("features", pa.list_(pa.int32()))]))
     names = [field.name for field in kind.value_type]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,26 +229,41 @@ def scan(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, f"doc_id long, found {_SPANS}")
 
 
-def learn(scanned: DataFrame) -> list[int]:
-    """The vote patterns to accept, from all candidates of a corpus (at most 81 patterns a kind)."""
-    counts = scanned.select(F.inline("found")).groupBy("kind", "votes").count()
-    return accepted_patterns([tuple(row) for row in counts.collect()])
+def learn(scanned: DataFrame) -> list[float]:
+    """The classifier's weights, learned from all candidates of a corpus.
+
+    Candidates are counted by votes and features first. At most 81 vote patterns and 49,152
+    combinations of features a kind reach Spark's driver, however large the corpus.
+    """
+    counts = scanned.select(F.inline("found")).groupBy("kind", "votes", "features").count().checkpoint()
+    patterns = counts.groupBy("kind", "votes").agg(F.sum("count")).collect()
+    chances = scanned.sparkSession.createDataFrame(
+        label_chances([tuple(row) for row in patterns]), "kind int, votes int, chance double")
+    examples = (counts.join(chances, ["kind", "votes"]).groupBy("features")
+                .agg(F.sum("count"), F.sum(F.col("count") * F.col("chance"))))
+    return train(sorted(tuple(row) for row in examples.collect()))
+
+
+def accepted_spans(scanned: DataFrame, weights: list[float]) -> DataFrame:
+    """``doc_id`` and ``spans``: the clear cases and the accepted candidates, by kind and start.
+
+    A failed check of the digits is never outvoted.
+    """
+    known = F.array(*map(F.lit, weights))
 
+    def accepted(span: Column) -> Column:
+        odds = F.aggregate(span["features"], F.lit(0.0), lambda total, place: total + F.get(known, place))
+        return span["clear"] | ((span["votes"] >= _SOUND) & (odds >= 0))
 
-def accepted_spans(scanned: DataFrame, accepted: list[int]) -> DataFrame:
-    """``doc_id`` and ``spans``: the clear cases and the accepted candidates, by kind and start."""
-    known = F.array(*map(F.lit, accepted)).cast("array<int>")
-    return scanned.select("doc_id", F.filter(
-        "found", lambda s: s["clear"] | F.array_contains(known, s["kind"] * 100 + s["votes"])).alias("spans"))
+    return scanned.select("doc_id", F.filter("found", accepted).alias("spans"))
 
 
-def redact(docs: DataFrame, accepted: list[int]) -> DataFrame:
+def redact(docs: DataFrame, weights: list[float]) -> DataFrame:
     """``docs`` with each span in ``text`` replaced by its kind in brackets; null texts stay null."""
-    known = frozenset(accepted)
 
     def clean(text: str | None) -> str | None:
-        spans = sorted((start, end, kind) for kind, start, end, clear, votes in candidates(text)
-                       if clear or 100 * kind + votes in known)
+        spans = sorted((start, end, kind) for kind, start, end, clear, votes, features in candidates(text)
+                       if clear or votes >= _SOUND and sum(weights[place] for place in features) >= 0)
         out, at = [], 0
         for start, end, kind in spans:
             if start >= at:

@@ -130,6 +130,28 @@ def test_candidates_join_the_clear_cases(spark):
     assert clean == {"call [phone] or pay [card]", "call [phone] [card]", None, ""}
 
 
+def test_surroundings_decide_where_votes_are_equal(spark):
+    # Made-up numbers: "joindre" stands before phone numbers, "lot" before numbers that start with 0.
+    texts = [f"joindre +1 269 555-{1000 + i}" for i in range(60)] + [f"lot 045 123-{1000 + i}" for i in range(60)]
+    asked = ["joindre 269 555-3296", "lot 269 555-3296"]
+    one, two = (personal.candidates(text)[0] for text in asked)
+    assert one[4] == two[4] and not one[3] and not two[3]
+    docs = spark.createDataFrame(list(enumerate(texts + asked)), "doc_id long, text string")
+    scanned = personal.scan(docs)
+    weights = personal.learn(scanned)
+    found = {r["doc_id"]: len(r["spans"]) for r in personal.accepted_spans(scanned, weights).collect()}
+    assert (found[120], found[121]) == (1, 0)
+    clean = {r["doc_id"]: r["text"] for r in personal.redact(docs, weights).collect()}
+    assert (clean[120], clean[121]) == ("joindre [phone]", asked[1])
+
+
+def test_nothing_is_learned_from_an_empty_corpus(spark):
+    none = spark.createDataFrame([], "doc_id long, text string")
+    weights = personal.learn(personal.scan(none))
+    one = spark.createDataFrame([(1, "call 269 555-3296 or a@b.org")], "doc_id long, text string")
+    assert personal.redact(one, weights).first()["text"] == "call 269 555-3296 or [email]"
+
+
 def test_repeated_lines_go_but_the_first_copy_stays(spark, odd):
     passage = "\n".join(" ".join(f"{line}{i}" for i in range(20)) for line in "abc")  # 60 words in three lines
     short = " ".join(f"s{i}" for i in range(30))
