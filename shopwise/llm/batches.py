@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 #: Bytes of one Arrow batch between Spark and its Python workers.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[np.ndarray]:
