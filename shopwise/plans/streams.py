@@ -88,12 +88,14 @@ def stream_abandoned_carts(spark: SparkSession, folder: str) -> DataFrame:
                                 f"{base}/table", f"{base}/checkpoint")
 
 
-def compact_stream_results(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+def compact_stream_results(spark: SparkSession, folder: str, base: str | None = None,
+                           files_per_batch: dict[str, int] | None = None) -> DataFrame:
     """Bring all five streamed results up to date, then merge the stored batches of each into one version.
 
     The results live below ``base``, by default a fresh folder; given the same
     folder again, the streams resume where they stopped. Every part file of a
-    table is a batch of its own. Returns one row per result: ``result_name``,
+    table is a batch of its own, unless ``files_per_batch`` names a larger
+    number for the table. Returns one row per result: ``result_name``,
     ``total_rows`` read after the compaction, and the stored parts that a reader
     needed before and after it (``batches_before``, ``batches_after``).
     """
@@ -112,7 +114,8 @@ def compact_stream_results(spark: SparkSession, folder: str, base: str | None =
         path, checkpoint = f"{base}/{name}/table", f"{base}/{name}/checkpoint"
 
         def update() -> DataFrame:
-            return job(jobs.stream_table(spark, folder, table, max_files_per_trigger=1), *tables, path, checkpoint)
+            files = (files_per_batch or {}).get(table, 1)
+            return job(jobs.stream_table(spark, folder, table, max_files_per_trigger=files), *tables, path, checkpoint)
 
         update()
         before = _parts(spark, path)
