@@ -35,6 +35,9 @@ NON_PRODUCT_PAGES = ("Home Page", "All Products", "Checkout")
 # Pages left out of the per-page event counts.
 NAVIGATION_PAGES = ("Home Page", "All Products")
 
+# Events of one visit from which on a join deals them out over several tasks.
+BUSY_VISIT = 100_000
+
 EVENT_COLUMNS = ["visit_id", "cookie_id", "page_id", "event_type", "sequence_number", "event_time"]
 ENRICHED_COLUMNS = EVENT_COLUMNS + ["event_name", "page_name", "product_category", "product_id"]
 
@@ -145,6 +148,24 @@ def purchasing_visit_ids(ev: DataFrame) -> DataFrame:
             .select("visit_id").distinct())
 
 
+def join_visits(ev: DataFrame, visits: DataFrame, how: str, most: int = BUSY_VISIT) -> DataFrame:
+    """Join events with ``visits``, one row per visit, without a whole busy visit in one task.
+
+    A visit with more than ``most`` events is dealt out over several parts, each
+    of which meets its own copy of the visit's row. Few visits can be that
+    busy, so the list of them is broadcast. Tasks keep their part of ``visits``
+    in memory and pass the events by it, instead of sorting these.
+    """
+    busy = F.broadcast(ev.where(F.col("visit_id").isNotNull()).groupBy("visit_id")
+                       .agg(F.ceil(F.count(F.lit(1)) / most).alias("_parts")).where(F.col("_parts") > 1))
+    parts = F.coalesce("_parts", F.lit(1))
+    dealt = (ev.join(busy, "visit_id", "left")
+             .withColumn("_part", F.monotonically_increasing_id() % parts).drop("_parts"))
+    copies = (visits.join(busy, "visit_id", "left")
+              .withColumn("_part", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1))).drop("_parts"))
+    return dealt.join(copies.hint("shuffle_hash"), ["visit_id", "_part"], how).drop("_part")
+
+
 def top_purchased_products(ev: DataFrame, k: int | None = 3, exclude=NON_PRODUCT_PAGES,
                            attribution: str = "visit") -> DataFrame:
     """The ``k`` most bought products, ties by name (all of them when ``k`` is None).
@@ -385,11 +406,10 @@ def cart_or_purchase_events(ev: DataFrame) -> DataFrame:
 def purchased_cart_adds(ev: DataFrame) -> DataFrame:
     """Cart-add events of visits that purchase.
 
-    A semi join against the purchasing visits; adaptive execution splits a
-    skewed visit's partition of cart adds across several tasks.
+    A semi join of the cart adds with the purchasing visits, in which a busy
+    visit's cart adds are dealt out over several tasks.
     """
-    return ev.where(_is(ADD_TO_CART)).join(purchasing_visit_ids(ev), "visit_id", "left_semi") \
-        .select(*ENRICHED_COLUMNS)
+    return join_visits(ev.where(_is(ADD_TO_CART)), purchasing_visit_ids(ev), "left_semi").select(*ENRICHED_COLUMNS)
 
 
 def purchase_events(ev: DataFrame) -> DataFrame:
