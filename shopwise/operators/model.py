@@ -10,9 +10,10 @@ A logistic regression (Spark ML, trained with distributed L-BFGS) learns
 from a deterministic 80 % of visits, chosen by a hash of the visit id, and
 scores every visit. The held-out 20 % measure how well it generalises.
 
-Scale notes. Features are one grouped aggregation per visit (map-side
-partial aggregation, so a crawler's huge visit costs one row per task); the
-per-page columns come from the page lookup table, whose size is fixed.
+Scale notes. Events meet their visit's first checkout in a join that deals a
+crawler's huge visit out over several tasks. Features are one grouped
+aggregation per visit, to which each task adds one row a visit; the per-page
+columns come from the page lookup table, whose size is fixed.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwise.operators.clickstream import ADD_TO_CART, PAGE_VIEW, PURCHASE
+from shopwise.operators.clickstream import ADD_TO_CART, PAGE_VIEW, PURCHASE, join_visits
 from shopwise.session import ensure_checkpoint_dir
 
 # Pages at or after the checkout: their events are not browsing.
@@ -38,9 +39,9 @@ def visit_features(ev: DataFrame, page_ids: list[int]) -> DataFrame:
     name = F.col("event_name")
     # Only what comes before a visit's first checkout event can help to foresee a purchase.
     ends = F.col("page_name").isin(*CHECKOUT_PAGES) | (name == PURCHASE)
-    first = (ev.where(ends & F.col("visit_id").isNotNull()).groupBy("visit_id")
-             .agg(F.min("sequence_number").alias("_end")))
-    ev = ev.join(first, "visit_id", "left")
+    ev = ev.where(F.col("visit_id").isNotNull())
+    first = ev.where(ends).groupBy("visit_id").agg(F.min("sequence_number").alias("_end"))
+    ev = join_visits(ev, first, "left")
     browsing = F.col("_end").isNull() | (F.col("sequence_number") < F.col("_end"))
     aggs = [F.max(F.coalesce(name == PURCHASE, F.lit(False))).alias("purchased"),
             F.count_if(browsing).alias("f_events")]
@@ -50,7 +51,7 @@ def visit_features(ev: DataFrame, page_ids: list[int]) -> DataFrame:
         on_page = browsing & (F.col("page_id") == pid)
         aggs.append(F.count_if(on_page & (name == PAGE_VIEW)).alias(f"f_view_{pid}"))
         aggs.append(F.count_if(on_page & (name == ADD_TO_CART)).alias(f"f_add_{pid}"))
-    per_visit = ev.where(F.col("visit_id").isNotNull()).groupBy("visit_id").agg(*aggs)
+    per_visit = ev.groupBy("visit_id").agg(*aggs)
     bucket = F.pmod(F.xxhash64("visit_id"), F.lit(HOLDOUT_BUCKETS))
     return per_visit.withColumn("split", F.when(bucket == 0, "test").otherwise("train"))
 

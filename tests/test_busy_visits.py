@@ -1,9 +1,12 @@
 """A visit with very many events, such as a crawler's, is dealt out over several tasks."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from shopwise.operators import clickstream as cs
+from shopwise.operators import model
 
 ADDS = 250_000
 
@@ -35,3 +38,11 @@ def test_cart_adds_of_a_busy_visit_spread(busy):
     assert {r.visit_id for r in tasks} == {"busy"}
     assert sum(r.n for r in tasks) == sum(r.places for r in tasks) == ADDS
     assert max(r.n for r in tasks) < ADDS
+
+
+def test_features_of_a_busy_visit_spread(busy):
+    features = model.visit_features(busy, [3])
+    rows = {r.visit_id: (r.purchased, r.f_events, r.f_add_3) for r in features.collect()}
+    assert rows == {"busy": (True, ADDS, ADDS), "other": (False, 1, 1)}
+    plan = features._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Join \[visit_id#\w+, _part#\w+\]", plan)  # events meet by visit and part of it
